@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from clubhouse.functions.sql import render
-from clubhouse.operators import billing, identity, renewals, reports, topics
+from clubhouse.operators import billing, identity, renewals, reports, rules, topics
 from clubhouse.sources.club import read_club
 
 # Standing parameters.
@@ -151,6 +151,59 @@ def assign_identity(spark, path) -> DataFrame:
     return identity.assign_identity(_club(spark, path))
 
 
+# ---------------------------------------------------------------- rules
+
+EXPIRED_SINCE = dt.date(2025, 1, 1)
+
+
+def check_not_null(spark, path) -> DataFrame:
+    return rules.check_not_null(_club(spark, path))
+
+
+def check_value_bounds(spark, path) -> DataFrame:
+    return rules.check_value_bounds(_club(spark, path))
+
+
+def check_primary_keys(spark, path) -> DataFrame:
+    return rules.check_primary_keys(_club(spark, path))
+
+
+def check_foreign_keys(spark, path) -> DataFrame:
+    return rules.check_foreign_keys(_club(spark, path))
+
+
+def check_domains(spark, path) -> DataFrame:
+    return rules.check_domains(_club(spark, path))
+
+
+def check_member_dates(spark, path, as_of=AS_OF) -> DataFrame:
+    return rules.check_member_dates(_club(spark, path), as_of)
+
+
+def check_stated_invariants(spark, path) -> DataFrame:
+    return rules.check_stated_invariants(_club(spark, path))
+
+
+def check_online_accounts(spark, path) -> DataFrame:
+    return rules.check_online_accounts(_club(spark, path))
+
+
+def check_bank_accounts(spark, path) -> DataFrame:
+    return rules.check_bank_accounts(_club(spark, path))
+
+
+def check_charge_accounts(spark, path) -> DataFrame:
+    return rules.check_charge_accounts(_club(spark, path))
+
+
+def check_expired_cards(spark, path, as_of=AS_OF, since=EXPIRED_SINCE) -> DataFrame:
+    return rules.check_expired_cards(_club(spark, path), as_of, since)
+
+
+def check_series_admins(spark, path) -> DataFrame:
+    return rules.check_series_admins(_club(spark, path))
+
+
 # ---------------------------------------------------------------- SQL twins
 
 _LEVELS = {
@@ -193,6 +246,18 @@ def reference_sql() -> dict[str, str]:
         "bill_transactions": render(billing.BILL_TRANSACTIONS_SQL, as_of=AS_OF),
         "bill_charges": render(billing.BILL_CHARGES_SQL, as_of=AS_OF),
         "assign_identity": identity.ASSIGN_IDENTITY_SQL,
+        "check_not_null": rules.CHECK_NOT_NULL_SQL,
+        "check_value_bounds": rules.CHECK_VALUE_BOUNDS_SQL,
+        "check_primary_keys": rules.CHECK_PRIMARY_KEYS_SQL,
+        "check_foreign_keys": rules.CHECK_FOREIGN_KEYS_SQL,
+        "check_domains": rules.CHECK_DOMAINS_SQL,
+        "check_member_dates": render(rules.CHECK_MEMBER_DATES_SQL, as_of=AS_OF),
+        "check_stated_invariants": rules.CHECK_STATED_INVARIANTS_SQL,
+        "check_online_accounts": rules.CHECK_ONLINE_ACCOUNTS_SQL,
+        "check_bank_accounts": rules.CHECK_BANK_ACCOUNTS_SQL,
+        "check_charge_accounts": rules.CHECK_CHARGE_ACCOUNTS_SQL,
+        "check_expired_cards": render(rules.CHECK_EXPIRED_CARDS_SQL, as_of=AS_OF, since=EXPIRED_SINCE),
+        "check_series_admins": rules.CHECK_SERIES_ADMINS_SQL,
     }
     for name, levels in _LEVELS.items():
         out[name] = render(renewals.RENEWAL_LIST_SQL, as_of=AS_OF, levels=levels)
