@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from clubhouse.functions.sql import render
-from clubhouse.operators import billing, identity, renewals, reports, rules, topics
+from clubhouse.operators import analytics, billing, identity, renewals, reports, rules, topics
 from clubhouse.sources.club import read_club
 
 # Standing parameters.
@@ -204,6 +204,99 @@ def check_series_admins(spark, path) -> DataFrame:
     return rules.check_series_admins(_club(spark, path))
 
 
+# ---------------------------------------------------------------- analytics
+
+DUNNING_DAYS = 30
+PENDING_MIN_DAYS = 7
+EXPIRY_WINDOW_DAYS = 60
+TOP_ACCOUNTS = 10
+TOP_EVENTS = 20
+
+
+def result_charge_mismatch(spark, path) -> DataFrame:
+    return analytics.result_charge_mismatch(_club(spark, path))
+
+
+def double_billed_members(spark, path) -> DataFrame:
+    return analytics.double_billed_members(_club(spark, path))
+
+
+def charge_retry_profile(spark, path) -> DataFrame:
+    return analytics.charge_retry_profile(_club(spark, path))
+
+
+def member_lifetime_value(spark, path) -> DataFrame:
+    return analytics.member_lifetime_value(_club(spark, path))
+
+
+def revenue_by_plan_month(spark, path) -> DataFrame:
+    return analytics.revenue_by_plan_month(_club(spark, path))
+
+
+def cohort_retention(spark, path) -> DataFrame:
+    return analytics.cohort_retention(_club(spark, path))
+
+
+def decline_rate_by_card_type(spark, path) -> DataFrame:
+    return analytics.decline_rate_by_card_type(_club(spark, path))
+
+
+def duplicate_successful_charges(spark, path) -> DataFrame:
+    return analytics.duplicate_successful_charges(_club(spark, path))
+
+
+def members_without_payment_method(spark, path) -> DataFrame:
+    return analytics.members_without_payment_method(_club(spark, path))
+
+
+def email_case_collisions(spark, path) -> DataFrame:
+    return analytics.email_case_collisions(_club(spark, path))
+
+
+def membership_by_plan(spark, path) -> DataFrame:
+    return analytics.membership_by_plan(_club(spark, path))
+
+
+def duplicate_member_candidates(spark, path) -> DataFrame:
+    return analytics.duplicate_member_candidates(_club(spark, path))
+
+
+def staff_event_load(spark, path) -> DataFrame:
+    return analytics.staff_event_load(_club(spark, path))
+
+
+def series_summary(spark, path) -> DataFrame:
+    return analytics.series_summary(_club(spark, path))
+
+
+def member_activity_summary(spark, path) -> DataFrame:
+    return analytics.member_activity_summary(_club(spark, path))
+
+
+def attendance_before_join(spark, path) -> DataFrame:
+    return analytics.attendance_before_join(_club(spark, path))
+
+
+def pending_aging(spark, path, as_of=AS_OF, min_days=PENDING_MIN_DAYS) -> DataFrame:
+    return analytics.pending_aging(_club(spark, path), as_of, min_days)
+
+
+def dunning_list(spark, path, as_of=AS_OF, days=DUNNING_DAYS) -> DataFrame:
+    return analytics.dunning_list(_club(spark, path), as_of, days)
+
+
+def cards_expiring_soon(spark, path, as_of=AS_OF, days=EXPIRY_WINDOW_DAYS) -> DataFrame:
+    return analytics.cards_expiring_soon(_club(spark, path), as_of, days)
+
+
+def top_accounts_by_charges(spark, path, k=TOP_ACCOUNTS) -> DataFrame:
+    return analytics.top_accounts_by_charges(_club(spark, path), k)
+
+
+def top_events_by_attendance(spark, path, k=TOP_EVENTS) -> DataFrame:
+    return analytics.top_events_by_attendance(_club(spark, path), k)
+
+
 # ---------------------------------------------------------------- SQL twins
 
 _LEVELS = {
@@ -258,6 +351,35 @@ def reference_sql() -> dict[str, str]:
         "check_charge_accounts": rules.CHECK_CHARGE_ACCOUNTS_SQL,
         "check_expired_cards": render(rules.CHECK_EXPIRED_CARDS_SQL, as_of=AS_OF, since=EXPIRED_SINCE),
         "check_series_admins": rules.CHECK_SERIES_ADMINS_SQL,
+        "result_charge_mismatch": analytics.RESULT_CHARGE_MISMATCH_SQL,
+        "double_billed_members": analytics.DOUBLE_BILLED_MEMBERS_SQL,
+        "charge_retry_profile": analytics.CHARGE_RETRY_PROFILE_SQL,
+        "member_lifetime_value": analytics.MEMBER_LIFETIME_VALUE_SQL,
+        "revenue_by_plan_month": analytics.REVENUE_BY_PLAN_MONTH_SQL,
+        "cohort_retention": analytics.COHORT_RETENTION_SQL,
+        "decline_rate_by_card_type": analytics.DECLINE_RATE_BY_CARD_TYPE_SQL,
+        "duplicate_successful_charges": analytics.DUPLICATE_SUCCESSFUL_CHARGES_SQL,
+        "members_without_payment_method": analytics.MEMBERS_WITHOUT_PAYMENT_METHOD_SQL,
+        "email_case_collisions": analytics.EMAIL_CASE_COLLISIONS_SQL,
+        "membership_by_plan": analytics.MEMBERSHIP_BY_PLAN_SQL,
+        "duplicate_member_candidates": analytics.DUPLICATE_MEMBER_CANDIDATES_SQL,
+        "staff_event_load": analytics.STAFF_EVENT_LOAD_SQL,
+        "series_summary": analytics.SERIES_SUMMARY_SQL,
+        "member_activity_summary": analytics.MEMBER_ACTIVITY_SUMMARY_SQL,
+        "attendance_before_join": analytics.ATTENDANCE_BEFORE_JOIN_SQL,
+        "pending_aging": render(
+            analytics.PENDING_AGING_SQL, as_of=AS_OF,
+            cutoff=AS_OF - dt.timedelta(days=PENDING_MIN_DAYS),
+        ),
+        "dunning_list": render(
+            analytics.DUNNING_LIST_SQL, as_of=AS_OF, start=AS_OF - dt.timedelta(days=DUNNING_DAYS)
+        ),
+        "cards_expiring_soon": render(
+            analytics.CARDS_EXPIRING_SOON_SQL, as_of=AS_OF,
+            until=AS_OF + dt.timedelta(days=EXPIRY_WINDOW_DAYS),
+        ),
+        "top_accounts_by_charges": render(analytics.TOP_ACCOUNTS_BY_CHARGES_SQL, k=TOP_ACCOUNTS),
+        "top_events_by_attendance": render(analytics.TOP_EVENTS_BY_ATTENDANCE_SQL, k=TOP_EVENTS),
     }
     for name, levels in _LEVELS.items():
         out[name] = render(renewals.RENEWAL_LIST_SQL, as_of=AS_OF, levels=levels)
