@@ -13,7 +13,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from clubhouse.functions.sql import render
-from clubhouse.operators import analytics, billing, identity, renewals, reports, rules, topics
+from clubhouse.operators import (
+    analytics,
+    billing,
+    households,
+    identity,
+    renewals,
+    reports,
+    rules,
+    sketches,
+    topics,
+)
 from clubhouse.sources.club import read_club
 
 # Standing parameters.
@@ -297,6 +307,27 @@ def top_events_by_attendance(spark, path, k=TOP_EVENTS) -> DataFrame:
     return analytics.top_events_by_attendance(_club(spark, path), k)
 
 
+# ---------------------------------------------------------------- graphs and sketches
+
+HEAVY_SHARE = 0.01
+
+
+def contact_households(spark, path) -> DataFrame:
+    return households.contact_households(_club(spark, path))
+
+
+def approx_attendees_by_month(spark, path) -> DataFrame:
+    return sketches.approx_attendees_by_month(_club(spark, path))
+
+
+def approx_charge_quantiles(spark, path) -> DataFrame:
+    return sketches.approx_charge_quantiles(_club(spark, path))
+
+
+def approx_heavy_accounts(spark, path, phi=HEAVY_SHARE) -> DataFrame:
+    return sketches.approx_heavy_accounts(_club(spark, path), phi)
+
+
 # ---------------------------------------------------------------- SQL twins
 
 _LEVELS = {
