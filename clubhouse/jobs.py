@@ -24,7 +24,10 @@ from clubhouse.operators import (
     sketches,
     topics,
 )
-from clubhouse.sources.club import read_club
+from clubhouse.operators import updates
+from clubhouse.plans import loads
+from clubhouse.sources import ingest
+from clubhouse.sources.club import read_club, scratch_path
 
 # Standing parameters.
 HISTORY_BEGIN = dt.date(2014, 1, 1)
@@ -328,6 +331,58 @@ def approx_heavy_accounts(spark, path, phi=HEAVY_SHARE) -> DataFrame:
     return sketches.approx_heavy_accounts(_club(spark, path), phi)
 
 
+# ---------------------------------------------------------------- loads and changes
+
+INSERT_DAY = dt.date(2025, 6, 6)
+UPGRADE_JOINED_BEFORE = dt.date(2016, 1, 1)
+
+
+def scan_typed_tables(spark, path) -> DataFrame:
+    return ingest.scan_typed_tables(spark, path)
+
+
+def ingest_members(spark, path, as_of=AS_OF) -> DataFrame:
+    return ingest.ingest_members(_club(spark, path), as_of)
+
+
+def ingest_charge_feed(spark, path) -> DataFrame:
+    return ingest.ingest_charge_feed(_club(spark, path))
+
+
+def validated_insert_charges(spark, path, day=INSERT_DAY) -> DataFrame:
+    return updates.validated_insert_charges(_club(spark, path), day)
+
+
+def settle_pending_transactions(spark, path) -> DataFrame:
+    return updates.settle_pending_transactions(_club(spark, path))
+
+
+def lapse_inactive_members(spark, path, as_of=AS_OF) -> DataFrame:
+    return updates.lapse_inactive_members(_club(spark, path), as_of)
+
+
+def update_paid_members(spark, path, where=None, values=None) -> DataFrame:
+    """Report rows changed by an update through the current-paid-members report.
+
+    By default: monthly members who joined before 2016 move to the yearly
+    plan (a move between paid plans, which the report allows).
+    """
+    from pyspark.sql import functions as F
+
+    if where is None:
+        where = (F.col("subscription_level") == 4) & (F.col("join_date") < F.lit(UPGRADE_JOINED_BEFORE))
+    if values is None:
+        values = {"subscription_level": F.lit(2)}
+    _, _, changed = updates.update_paid_members(_club(spark, path), where, values)
+    return changed
+
+
+def load_warehouse(spark, path, root=None) -> DataFrame:
+    """Load every raw table into a warehouse (by default a fresh one under the checkpoint folder)."""
+    root = root or scratch_path(spark, "warehouse")
+    return loads.load_warehouse(spark, path, root)
+
+
 # ---------------------------------------------------------------- SQL twins
 
 _LEVELS = {
@@ -410,6 +465,12 @@ def reference_sql() -> dict[str, str]:
             until=AS_OF + dt.timedelta(days=EXPIRY_WINDOW_DAYS),
         ),
         "top_accounts_by_charges": render(analytics.TOP_ACCOUNTS_BY_CHARGES_SQL, k=TOP_ACCOUNTS),
+        "scan_typed_tables": ingest.SCAN_TYPED_TABLES_SQL,
+        "ingest_members": render(ingest.INGEST_MEMBERS_SQL, as_of=AS_OF),
+        "ingest_charge_feed": ingest.INGEST_CHARGE_FEED_SQL,
+        "validated_insert_charges": render(updates.VALIDATED_INSERT_CHARGES_SQL, day=INSERT_DAY),
+        "settle_pending_transactions": updates.SETTLE_PENDING_TRANSACTIONS_SQL,
+        "lapse_inactive_members": render(updates.LAPSE_INACTIVE_MEMBERS_SQL, as_of=AS_OF),
         "top_events_by_attendance": render(analytics.TOP_EVENTS_BY_ATTENDANCE_SQL, k=TOP_EVENTS),
     }
     for name, levels in _LEVELS.items():
