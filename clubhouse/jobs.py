@@ -27,6 +27,7 @@ from clubhouse.operators import (
 from clubhouse.operators import updates
 from clubhouse.plans import loads
 from clubhouse.sources import ingest
+from clubhouse.streaming import feeds
 from clubhouse.sources.club import read_club, scratch_path
 
 # Standing parameters.
@@ -383,6 +384,33 @@ def load_warehouse(spark, path, root=None) -> DataFrame:
     return loads.load_warehouse(spark, path, root)
 
 
+# ---------------------------------------------------------------- streams
+
+
+def _stream_folders(spark, label):
+    base = scratch_path(spark, label)
+    return f"{base}/sink", f"{base}/checkpoint"
+
+
+def charge_feed_stream(spark, path, sink=None, checkpoint=None) -> DataFrame:
+    """Stream the charge feed into a sink (by default a fresh one) and return its rows."""
+    if sink is None:
+        sink, checkpoint = _stream_folders(spark, "charge-feed")
+    return feeds.charge_feed_stream(spark, path, sink, checkpoint)
+
+
+def monthly_income_stream(spark, path, sink=None, checkpoint=None) -> DataFrame:
+    if sink is None:
+        sink, checkpoint = _stream_folders(spark, "monthly-income")
+    return feeds.monthly_income_stream(spark, path, sink, checkpoint)
+
+
+def attendance_stream(spark, path, sink=None, checkpoint=None) -> DataFrame:
+    if sink is None:
+        sink, checkpoint = _stream_folders(spark, "attendance")
+    return feeds.attendance_stream(spark, path, sink, checkpoint)
+
+
 # ---------------------------------------------------------------- SQL twins
 
 _LEVELS = {
@@ -466,6 +494,9 @@ def reference_sql() -> dict[str, str]:
         ),
         "top_accounts_by_charges": render(analytics.TOP_ACCOUNTS_BY_CHARGES_SQL, k=TOP_ACCOUNTS),
         "scan_typed_tables": ingest.SCAN_TYPED_TABLES_SQL,
+        "charge_feed_stream": feeds.CHARGE_FEED_STREAM_SQL,
+        "monthly_income_stream": feeds.MONTHLY_INCOME_STREAM_SQL,
+        "attendance_stream": feeds.ATTENDANCE_STREAM_SQL,
         "ingest_members": render(ingest.INGEST_MEMBERS_SQL, as_of=AS_OF),
         "ingest_charge_feed": ingest.INGEST_CHARGE_FEED_SQL,
         "validated_insert_charges": render(updates.VALIDATED_INSERT_CHARGES_SQL, day=INSERT_DAY),
