@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from clubhouse.functions.sql import render
 from clubhouse.operators import (
     analytics,
+    lapse_model,
+    recommendations,
     billing,
     households,
     identity,
@@ -411,6 +413,25 @@ def attendance_stream(spark, path, sink=None, checkpoint=None) -> DataFrame:
     return feeds.attendance_stream(spark, path, sink, checkpoint)
 
 
+# ---------------------------------------------------------------- models and forecasts
+
+RECOMMENDATIONS_PER_MEMBER = 3
+FORECAST_DAYS = 90
+
+
+def lapse_risk_model(spark, path, as_of=AS_OF) -> DataFrame:
+    return lapse_model.lapse_risk_model(_club(spark, path), as_of)
+
+
+def event_recommendations(spark, path, as_of=AS_OF, k=RECOMMENDATIONS_PER_MEMBER) -> DataFrame:
+    return recommendations.event_recommendations(_club(spark, path), as_of, k)
+
+
+def renewal_forecast(spark, path, as_of=AS_OF, days=FORECAST_DAYS) -> DataFrame:
+    first = as_of + dt.timedelta(days=1)
+    return billing.renewal_forecast(_club(spark, path), first, as_of + dt.timedelta(days=days))
+
+
 # ---------------------------------------------------------------- SQL twins
 
 _LEVELS = {

@@ -222,3 +222,60 @@ SELECT charge_id, tran_id, $as_of AS charge_date, plan_price AS charge_total,
          ('0', '1', '2', '3', '4', '5', '6', '7') AS success
 FROM keyed WHERE status = 'billed'
 """
+
+
+# ---------------------------------------------------------------- forecast
+
+
+def member_success_rates(db: Tables, prior_successes: float = 1.0, prior_failures: float = 1.0) -> DataFrame:
+    """Per member (`_mk`): smoothed share of successful charge attempts."""
+    tx = db["member_transactions"].select("tran_id", member_key("member_id").alias("_mk"))
+    attempts = db["account_charges"].select("tran_id", "charge_id", "success").dropDuplicates(
+        ["tran_id", "charge_id"]
+    )
+    return (
+        attempts.join(tx, "tran_id")
+        .groupBy("_mk")
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.count(F.when(F.col("success"), 1)).alias("_ok"),
+        )
+        .select(
+            "_mk",
+            ((F.col("_ok") + prior_successes) / (F.col("_n") + prior_successes + prior_failures)).alias(
+                "success_rate"
+            ),
+        )
+    )
+
+
+def renewal_forecast(db: Tables, first: dt.date, last: dt.date) -> DataFrame:
+    """Expected billing per day of [first, last] under the renewal rules.
+
+    Per day: members due, members billable (a usable account, card not
+    expired by that day), the nominal amount (plan prices of all due
+    members), and the expected amount: plan price x the member's smoothed
+    historical success rate, for billable members.
+    """
+    due = due_on_days(db, first, last)
+    members = due.select("_mk", "member_id", "subscription_level").dropDuplicates(["_mk"])
+    routed = rn.routed_members(db, members).drop("member_id")
+    prior = 0.5
+    plan = (
+        due.join(routed, "_mk")
+        .join(member_success_rates(db), "_mk", "left")
+        .withColumn(
+            "_billable",
+            (F.col("method") != "none")
+            & ~((F.col("method") == "card") & (F.col("card_expiration") <= F.col("billing_date"))),
+        )
+    )
+    expected = F.when(
+        F.col("_billable"), F.col("plan_price").cast("double") * F.coalesce("success_rate", F.lit(prior))
+    ).otherwise(F.lit(0.0))
+    return plan.groupBy("billing_date").agg(
+        F.count(F.lit(1)).alias("due_members"),
+        F.count(F.when(F.col("_billable"), 1)).alias("billable_members"),
+        F.sum("plan_price").alias("nominal_amount"),
+        F.round(F.sum(expected), 4).alias("expected_amount"),
+    )
