@@ -16,7 +16,7 @@ from collections.abc import Mapping
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -86,11 +86,12 @@ def member_features(db: Tables, as_of: dt.date) -> DataFrame:
 
 
 def fit_lapse_model(features: DataFrame) -> PipelineModel:
-    """Fit the scaled logistic regression on labelled member features."""
+    """Fit logistic regression (features standardised internally) on labelled rows."""
     pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=list(FEATURES), outputCol="_raw"),
-        StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01),
+        VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
+        LogisticRegression(
+            featuresCol="features", labelCol="label", maxIter=50, regParam=0.01, standardization=True
+        ),
     ])
     return pipeline.fit(features)
 

@@ -12,8 +12,10 @@ Two rules are offered:
 
 The due test is one filter over one scan of `members` (the four plan branches
 are disjoint, so their bag union equals a single OR-ed filter). Payment rows
-are first reduced to the due members with a semi join, so the large payment
-tables are filtered before they are shuffled for the left joins.
+are first reduced to the due members with a semi join. The due members are
+materialised and counted first, and broadcast when they fit the broadcast
+threshold, so the payment tables are filtered where they are scanned
+instead of being shuffled whole.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from pyspark.sql import functions as F
 
 from clubhouse.functions import sql as q
 from clubhouse.functions.columns import club_date, member_key, month_index
+from clubhouse.operators.sizing import measured_side
 
 Tables = Mapping[str, DataFrame]
 
@@ -100,7 +103,7 @@ def _accounts_of(table: DataFrame, due: DataFrame, *cols: str) -> DataFrame:
 
 def with_accounts(db: Tables, due: DataFrame) -> DataFrame:
     """Due members x their cards x their other accounts (nulls where absent)."""
-    priced = _priced(db, due)
+    priced = measured_side(_priced(db, due))
     cards = _accounts_of(db["card_payment"], priced, "card_number")
     other = _accounts_of(db["other_payment"], priced, "account_number", "account_email")
     return (
@@ -198,9 +201,14 @@ def route(accounts: DataFrame) -> tuple[Column, Column]:
     return method, account
 
 
-def routed_members(db: Tables, due: DataFrame) -> DataFrame:
-    """Due members with plan_price, method, account_identification, card_expiration."""
+def routed_members(db: Tables, due: DataFrame, measure: bool = True) -> DataFrame:
+    """Due members with plan_price, method, account_identification, card_expiration.
+
+    The due members are measured and broadcast when small, so the payment
+    tables are filtered where they are read instead of being shuffled.
+    """
     priced = _priced(db, due)
+    priced = measured_side(priced) if measure else priced
     accounts = usable_accounts(db, priced)
     method, account = route(accounts)
     picked = accounts.select(

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from clubhouse.functions import sql as q
 from clubhouse.functions.columns import club_date, is_code, member_key, month_start
+from clubhouse.operators.sizing import measured_side
 
 Tables = Mapping[str, DataFrame]
 
@@ -204,7 +205,7 @@ def member_ledger(db: Tables, members: Iterable[str] | DataFrame) -> DataFrame:
     """
     tx = db["member_transactions"].withColumn("_mk", member_key("member_id"))
     if isinstance(members, DataFrame):
-        chosen = members.select(member_key("member_id").alias("_mk"))
+        chosen = measured_side(members.select(member_key("member_id").alias("_mk")).distinct())
         tx = tx.join(chosen, "_mk", "left_semi")
     else:
         ids = sorted({i.strip().upper() for i in members if i is not None})
@@ -258,9 +259,10 @@ FROM member_events GROUP BY event_id
 
 def event_attendance(db: Tables, begin: dt.date, end: dt.date) -> DataFrame:
     """Head count of each attended event dated within [begin, end]."""
-    events = db["club_events"].where(
-        F.col("event_date").between(F.lit(begin), F.lit(end))
-    ).select("event_id", "event_title")
+    events = measured_side(
+        db["club_events"].where(F.col("event_date").between(F.lit(begin), F.lit(end)))
+        .select("event_id", "event_title")
+    )
     seen = db["member_events"].join(events.select("event_id"), "event_id", "left_semi")
     counts = seen.groupBy("event_id").agg(
         F.count_distinct(member_key("member_id")).alias("attendance")

@@ -9,8 +9,8 @@ column, declared bound, coded domain, duplicate key, or a reference to a
 parent that was not loaded) are quarantined with the rules they broke,
 not dropped silently. Exact repeated rows are loaded once.
 
-Each table is tagged in one pass, checkpointed, and both the loaded and
-the quarantined parts are written from the checkpoint.
+Each table is tagged and written in one pass, partitioned by load status,
+so the loaded rows and the quarantined rows come from the same evaluation.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from clubhouse.operators.rules import bound_tests
 from clubhouse.sources.club import checkpoint_root, read_club
 from clubhouse.sources.ingest import ingest_charge_feed, ingest_members, loaded_members
 from clubhouse.sources.schema import LOAD_ORDER, TABLES, TableSpec
-from clubhouse.sources.warehouse import Warehouse
+from clubhouse.sources.warehouse import Warehouse, new_version
 
 MEMBER_ID_COLUMNS = {"member_id"}
 
@@ -85,31 +85,45 @@ def _tag(spec: TableSpec, df: DataFrame, loaded: dict[str, DataFrame]) -> DataFr
 def load_warehouse(spark: SparkSession, source: str, root: str, as_of: dt.date | None = None) -> DataFrame:
     """Rebuild all club tables from `source` into the warehouse at `root`.
 
-    Returns one row per table: rows loaded and rows quarantined.
+    Each table is tagged and written in one job, partitioned by load status:
+    the loaded part becomes the table's new version, the rest its
+    quarantine (with the rules each row broke). All versions are published
+    together at the end. Returns one row per table with rows loaded and
+    quarantined (counted from the written files when the result is read).
     """
-    checkpoint_root(spark)
     raw = read_club(spark, source)
     wh = Warehouse(spark, root)
     loaded: dict[str, DataFrame] = {}
     staged: dict[str, str] = {}
-    summary = []
     for name in LOAD_ORDER:
         spec = TABLES[name]
-        tagged = _tag(spec, raw[name], loaded).checkpoint()
-        good = tagged.where(F.size("_rules") == 0).select(*spec.columns)
-        bad = tagged.where(F.size("_rules") > 0)
-        staged[name] = wh.stage(name, good)
-        loaded[name] = spark.read.parquet(wh.path(name, staged[name]))
-        wh.quarantine(name, bad)
-        counts = tagged.agg(
-            F.count(F.when(F.size("_rules") == 0, 1)).alias("loaded"),
-            F.count(F.when(F.size("_rules") > 0, 1)).alias("quarantined"),
-        ).first()
-        summary.append((name, staged[name], int(counts["loaded"]), int(counts["quarantined"])))
+        base = new_version()
+        status = F.when(F.size("_rules") == 0, F.lit("loaded")).otherwise(F.lit("quarantined"))
+        (
+            _tag(spec, raw[name], loaded)
+            .withColumn("_status", status)
+            .write.partitionBy("_status")
+            .parquet(wh.path(name, base))
+        )
+        staged[name] = f"{base}/_status=loaded"
+        loaded[name] = spark.read.schema(spec.schema).parquet(wh.path(name, staged[name]))
     wh.publish(staged)
-    return spark.createDataFrame(
-        summary, "table_name string, version string, loaded bigint, quarantined bigint"
-    )
+    counts = []
+    for name, version in staged.items():
+        folder = wh.path(name, version.split("/")[0])
+        tagged = (
+            spark.read.schema("_status string").option("basePath", folder).parquet(f"{folder}/_status=*")
+        )
+        counts.append(
+            tagged.agg(
+                F.count(F.when(F.col("_status") == "loaded", 1)).alias("loaded"),
+                F.count(F.when(F.col("_status") == "quarantined", 1)).alias("quarantined"),
+            ).select(F.lit(name).alias("table_name"), F.lit(version).alias("version"), "loaded", "quarantined")
+        )
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
 
 
 def publish_member_sheet(spark: SparkSession, source: str, root: str, as_of: dt.date) -> DataFrame:

@@ -50,13 +50,23 @@ def schema_differences(stored: T.StructType, declared: T.StructType) -> list[str
     return out
 
 
+# Paths whose stored schema was already checked in this process, per session.
+_CHECKED: set[tuple[str, str]] = set()
+
+
 def read_table(spark: SparkSession, root: str, spec: TableSpec, check: bool = True) -> DataFrame:
-    """Read one table with its declared schema; fail if the files disagree."""
+    """Read one table with its declared schema; fail if the files disagree.
+
+    Inferring a stored schema costs a small Spark job, so each path is
+    checked once per session; inputs and warehouse versions are immutable.
+    """
     path = table_path(root, spec.name)
-    if check:
+    seen = (spark.sparkContext.applicationId, path)
+    if check and seen not in _CHECKED:
         diffs = schema_differences(spark.read.parquet(path).schema, spec.schema)
         if diffs:
             raise SchemaMismatch(f"{path}: " + "; ".join(diffs))
+        _CHECKED.add(seen)
     return spark.read.schema(spec.schema).parquet(path)
 
 

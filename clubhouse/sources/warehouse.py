@@ -2,7 +2,9 @@
 
 Layout under a warehouse root:
 
-    <root>/<table>/v-<stamp>-<id>/     Parquet files of one version of a table
+    <root>/<table>/v-<stamp>-<id>/     Parquet files of one version of a table (a full load
+                                       writes _status=loaded and _status=quarantined below it;
+                                       the loaded folder is the version)
     <root>/_published/                 append-only markers: (table, version, published_at)
     <root>/_quarantine/<table>/v-.../  rows a load refused, with the rules they broke
     <root>/_runs/<job>/...             staged frames and progress markers of jobs
