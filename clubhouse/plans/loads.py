@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clubhouse.functions.columns import member_key, text_key
+from clubhouse.operators import topics
 from clubhouse.operators.rules import bound_tests
 from clubhouse.sources.club import checkpoint_root, read_club
 from clubhouse.sources.ingest import ingest_charge_feed, ingest_members, loaded_members
@@ -135,9 +136,10 @@ def publish_member_sheet(spark: SparkSession, source: str, root: str, as_of: dt.
     raw = read_club(spark, source)
     result = ingest_members(raw, as_of).checkpoint()
     wh = Warehouse(spark, root)
-    version = wh.stage("members", loaded_members(result, raw["members"]))
-    wh.quarantine("members", result.where(F.col("status") == "quarantined"))
-    wh.publish({"members": version})
+    wh.replace({
+        "members": loaded_members(result, raw["members"]),
+        "members_quarantine": result.where(F.col("status") == "quarantined"),
+    })
     return result
 
 
@@ -155,6 +157,26 @@ def publish_charge_feed(spark: SparkSession, source: str, root: str) -> DataFram
     good = charges.join(result.where(F.col("status") == "loaded").select("charge_id"), "charge_id", "left_semi")
     present = wh.club()["account_charges"].select("charge_id")
     wh.append("account_charges", good.join(present, "charge_id", "left_anti"))
-    bad = result.where(F.col("status") == "quarantined")
+    bad = charges.join(
+        result.where(F.col("status") == "quarantined").select("charge_id", "reason"), "charge_id"
+    )
     wh.quarantine("account_charges", bad)
     return result
+
+
+class DuplicateTopics(ValueError):
+    """A catalogue holds two topics that are equal ignoring case."""
+
+
+def publish_interest_catalog(spark: SparkSession, source: str, root: str) -> DataFrame:
+    """Build the topic catalogue from the raw tables and publish it as `interests`.
+
+    A catalogue with two topics equal ignoring case is refused.
+    """
+    checkpoint_root(spark)
+    catalog = topics.interest_catalog(read_club(spark, source)).checkpoint()
+    clashes = catalog.groupBy(F.lower("interest")).count().where(F.col("count") > 1)
+    if not clashes.isEmpty():
+        raise DuplicateTopics("two catalogue topics are equal ignoring case")
+    Warehouse(spark, root).replace({"interests": catalog})
+    return catalog

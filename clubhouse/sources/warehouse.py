@@ -73,14 +73,22 @@ class Warehouse:
         return self.path(table, versions[table])
 
     def club(self) -> Club:
-        """The current version of every published table, with declared schemas."""
+        """The current version of every published club table, with declared schemas."""
         versions = self.versions()
         frames = {
             t: self.spark.read.schema(TABLES[t].schema).parquet(self.path(t, v))
             for t, v in versions.items()
+            if t in TABLES
         }
         return Club(self.spark, None, frames)
 
+    def read(self, table: str) -> DataFrame:
+        """The current version of any published table (club tables with their schema)."""
+        path = self.current_path(table)
+        if table in TABLES:
+            return self.spark.read.schema(TABLES[table].schema).parquet(path)
+        return self.spark.read.parquet(path)
+
     # -- writing --------------------------------------------------------
 
     def stage(self, table: str, rows: DataFrame) -> str:
