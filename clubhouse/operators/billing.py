@@ -35,9 +35,6 @@ from clubhouse.operators.sizing import measured_side
 
 Tables = Mapping[str, DataFrame]
 
-STATUS_ORDER = ("already_billed", "no_payment_method", "expired_card", "billed")
-
-
 def due_on_days(db: Tables, first: dt.date, last: dt.date) -> DataFrame:
     """(billing_date, member columns, _mk) for members due on each day (literal rule)."""
     m = db["members"].select(
@@ -111,7 +108,10 @@ def billing_plan(db: Tables, first: dt.date, last: dt.date | None = None) -> Dat
         .withColumn("status", _status(F.col("_already").isNotNull()))
         .withColumn(
             "_method_rank",
-            F.when(F.col("method") == "card", 1).when(F.col("method") == "bank", 2).otherwise(3),
+            F.coalesce(
+                *[F.when(F.col("method") == m, F.lit(r)) for m, r in rn.METHOD_ORDER.items()],
+                F.lit(len(rn.METHOD_ORDER) + 1),
+            ),
         )
         .withColumn("_later", (F.col("status") != "billed").cast("int"))
         .drop("_already")

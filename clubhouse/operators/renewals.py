@@ -32,7 +32,7 @@ from clubhouse.operators.sizing import measured_side
 
 Tables = Mapping[str, DataFrame]
 
-MONTHLY, QUARTERLY, YEARLY, TWO_YEAR, FREE = 4, 3, 2, 1, 5
+MONTHLY, QUARTERLY, YEARLY, TWO_YEAR = 4, 3, 2, 1
 PERIOD_MONTHS = {TWO_YEAR: 24, YEARLY: 12, QUARTERLY: 3, MONTHLY: 1}
 
 RENEWAL_COLUMNS = (
@@ -58,10 +58,9 @@ def literal_due(level: Column, joined: Column, as_of: dt.date) -> Column:
 def calendar_due(level: Column, joined: Column, as_of: dt.date) -> Column:
     """Due every period months after joining, clamped to the month end."""
     n = F.lit(as_of.year * 12 + as_of.month - 1) - month_index(joined)
-    period = (
-        F.when(level == MONTHLY, 1).when(level == QUARTERLY, 3)
-        .when(level == YEARLY, 12).when(level == TWO_YEAR, 24)
-    )
+    period = F.lit(None).cast("int")
+    for plan, months in PERIOD_MONTHS.items():
+        period = F.when(level == plan, F.lit(months)).otherwise(period)
     return (F.pmod(n, period) == 0) & (F.add_months(joined, n) == F.lit(as_of))
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from clubhouse.functions.columns import member_key, text_key
 from clubhouse.operators import topics
-from clubhouse.operators.rules import bound_tests
+from clubhouse.operators.rules import bound_tests, domain_tests
 from clubhouse.sources.club import checkpoint_root, read_club
 from clubhouse.sources.ingest import ingest_charge_feed, ingest_members, loaded_members
 from clubhouse.sources.schema import LOAD_ORDER, TABLES, TableSpec
@@ -50,10 +50,7 @@ def _canonical(spec: TableSpec, df: DataFrame) -> DataFrame:
 def _rule_flags(spec: TableSpec) -> list[Column]:
     flags = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in spec.required]
     flags += [F.when(cond, F.lit(name)) for name, cond in bound_tests(spec)]
-    flags += [
-        F.when(~text_key(c).isin([v.lower() for v in vals]), F.lit(f"domain:{c}"))
-        for c, vals in spec.domains.items()
-    ]
+    flags += [F.when(cond, F.lit(name)) for name, cond in domain_tests(spec)]
     return flags
 
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clubhouse.functions import sql as q
@@ -66,9 +66,6 @@ SCAN_TYPED_TABLES_SQL = scan_typed_tables_sql()
 
 # ---------------------------------------------------------------- members
 
-MEMBER_REASONS = ("unreadable_date", "future_date", "bad_name", "bad_gender", "unknown_plan", "duplicate_id")
-
-
 def ingest_members(db: Tables, as_of: dt.date) -> DataFrame:
     """Typed member rows, each tagged loaded or quarantined with its first failing rule."""
     m = db["members"].select(
@@ -88,7 +85,7 @@ def ingest_members(db: Tables, as_of: dt.date) -> DataFrame:
     )
     tagged = m.join(plans, "subscription_level", "left").join(ids, "member_id", "left")
 
-    def too_long(c: str) -> F.Column:
+    def too_long(c: str) -> Column:
         return F.col(c).isNull() | (F.length(c) > 20)
 
     reason = (
@@ -186,9 +183,3 @@ SELECT charge_id, tran_id, CASE WHEN reason IS NULL THEN 'loaded' ELSE 'quaranti
        reason, copies
 FROM r
 """
-
-
-def first_received(charges: DataFrame) -> DataFrame:
-    """Each charge once, as first received."""
-    w = Window.partitionBy("charge_id").orderBy("received_at")
-    return charges.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n")

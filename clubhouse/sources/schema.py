@@ -213,6 +213,3 @@ _add(TableSpec(
 
 # Parents before children: the order in which a load must publish tables.
 LOAD_ORDER = tuple(TABLES)
-
-def spec(name: str) -> TableSpec:
-    return TABLES[name]
