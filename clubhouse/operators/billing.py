@@ -171,8 +171,9 @@ def bill_transactions(db: Tables, as_of: dt.date) -> DataFrame:
     return new_transactions(billing_plan(db, as_of))
 
 
-def bill_charges(db: Tables, as_of: dt.date) -> DataFrame:
-    return new_charges(billing_plan(db, as_of))
+def bill_charges(db: Tables, as_of: dt.date, outcome: Column | None = None) -> DataFrame:
+    """New charge rows of the run; `outcome` (a Column over the plan) decides success."""
+    return new_charges(billing_plan(db, as_of), outcome)
 
 
 def daily_billing_backfill(db: Tables, first: dt.date, last: dt.date) -> DataFrame:

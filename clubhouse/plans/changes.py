@@ -11,10 +11,15 @@ import datetime as dt
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clubhouse.functions.columns import text_key
 
 from clubhouse.operators import updates
 from clubhouse.operators.updates import RefusedChange
+from clubhouse.plans.loads import canonical_rows, tag_rules
 from clubhouse.sources.club import checkpoint_root
+from clubhouse.sources.schema import TABLES
 from clubhouse.sources.warehouse import Warehouse
 
 
@@ -70,3 +75,68 @@ def update_paid_members(
     rows = rows.checkpoint()
     wh.replace({table: rows})
     return changed
+
+
+# ---------------------------------------------------------------- any table
+
+
+def _violations(spec, rows: DataFrame, db: Mapping[str, DataFrame]) -> DataFrame:
+    """Rule violations of a batch: row rules, repeated keys, missing parents."""
+    tagged = tag_rules(spec, rows, {t: db[t] for t in db})
+    return tagged.where(F.size("_rules") > 0)
+
+
+def validated_insert(spark: SparkSession, root: str, table: str, rows: DataFrame) -> DataFrame:
+    """Append a batch to any table only if every rule holds; one bad row refuses it.
+
+    Checked: required columns, declared bounds and domains, keys repeated in
+    the batch or already in the table, and references to parents. Member ids
+    and coded values are stored in canonical form.
+    """
+    spec = TABLES[table]
+    wh = Warehouse(spark, root)
+    db = wh.club()
+    checkpoint_root(spark)
+    batch = canonical_rows(spec, rows.select(*spec.columns)).distinct().checkpoint()
+
+    def keyed(df):
+        return df.select(*[
+            (text_key(c) if df.schema[c].dataType.simpleString() == "string" else F.col(c)).alias(f"_k{i}")
+            for i, c in enumerate(spec.key)
+        ])
+
+    taken = keyed(batch).join(keyed(db[table]), [f"_k{i}" for i in range(len(spec.key))], "left_semi")
+    if not taken.isEmpty() or not _violations(spec, batch, db).isEmpty():
+        raise RefusedChange(f"{table}: the batch breaks a rule and was not inserted")
+    wh.append(table, batch)
+    return batch
+
+
+def validated_update(
+    spark: SparkSession, root: str, table: str, where: Column, values: Mapping[str, Column]
+) -> DataFrame:
+    """Set columns on the rows matching `where` and re-check them before publishing.
+
+    Key columns cannot be changed (identities and keys that children refer
+    to stay fixed). Returns the changed rows.
+    """
+    spec = TABLES[table]
+    if set(values) & set(spec.key):
+        raise RefusedChange(f"{table}: key columns {sorted(set(values) & set(spec.key))} cannot change")
+    wh = Warehouse(spark, root)
+    db = wh.club()
+    checkpoint_root(spark)
+    hit = db[table].withColumn("_hit", where)
+    updated = hit.select(
+        *[F.when(F.col("_hit"), values[c]).otherwise(F.col(c)).alias(c) if c in values else F.col(c)
+          for c in spec.columns],
+        "_hit",
+    ).checkpoint()
+    changed = updated.where(F.col("_hit")).drop("_hit")
+    others = {t: db[t] for t in db if t != table}
+    if not _violations(spec, changed, others).where(
+        ~F.exists("_rules", lambda r: r == F.lit("primary_key"))
+    ).isEmpty():
+        raise RefusedChange(f"{table}: the update breaks a rule and was not applied")
+    wh.replace({table: updated.drop("_hit")})
+    return changed

@@ -31,7 +31,7 @@ from clubhouse.sources.warehouse import Warehouse, new_version
 MEMBER_ID_COLUMNS = {"member_id"}
 
 
-def _canonical(spec: TableSpec, df: DataFrame) -> DataFrame:
+def canonical_rows(spec: TableSpec, df: DataFrame) -> DataFrame:
     """Member ids trimmed and upper-cased; coded values in their declared spelling."""
     out = []
     for c in spec.columns:
@@ -54,9 +54,9 @@ def _rule_flags(spec: TableSpec) -> list[Column]:
     return flags
 
 
-def _tag(spec: TableSpec, df: DataFrame, loaded: dict[str, DataFrame]) -> DataFrame:
+def tag_rules(spec: TableSpec, df: DataFrame, loaded: dict[str, DataFrame]) -> DataFrame:
     """Rows with `_rules`, the array of rules each breaks (empty when clean)."""
-    rows = _canonical(spec, df).distinct()
+    rows = canonical_rows(spec, df).distinct()
     key_parts = [text_key(c) if rows.schema[c].dataType.simpleString() == "string" else F.col(c) for c in spec.key]
     counts = rows.groupBy(*[k.alias(f"_k{i}") for i, k in enumerate(key_parts)]).agg(
         F.count(F.lit(1)).alias("_copies")
@@ -98,7 +98,7 @@ def load_warehouse(spark: SparkSession, source: str, root: str, as_of: dt.date |
         base = new_version()
         status = F.when(F.size("_rules") == 0, F.lit("loaded")).otherwise(F.lit("quarantined"))
         (
-            _tag(spec, raw[name], loaded)
+            tag_rules(spec, raw[name], loaded)
             .withColumn("_status", status)
             .write.partitionBy("_status")
             .parquet(wh.path(name, base))

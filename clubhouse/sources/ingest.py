@@ -7,6 +7,8 @@
   quarantined with the first rule it breaks.
 - `ingest_charge_feed` collapses repeated gateway sends and checks each
   charge's references.
+- `ingest_rows` binds any raw batch to a table's declared columns (by name
+  or position) and converts it, reporting rows that do not convert.
 
 These return DataFrames only; `clubhouse.plans.loads` writes them.
 """
@@ -18,6 +20,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clubhouse.functions import sql as q
 from clubhouse.functions.columns import club_date, member_key
@@ -183,3 +186,61 @@ SELECT charge_id, tran_id, CASE WHEN reason IS NULL THEN 'loaded' ELSE 'quaranti
        reason, copies
 FROM r
 """
+
+
+# ---------------------------------------------------------------- generic rows
+
+
+def _convert(value: Column, source: T.DataType, target: T.DataType) -> Column:
+    if source == target:
+        return value
+    if isinstance(target, T.DateType) and isinstance(source, T.StringType):
+        return club_date(value)
+    return value.try_cast(target)
+
+
+def ingest_rows(raw: DataFrame, table: str, by: str = "name") -> tuple[DataFrame, DataFrame]:
+    """Bind raw columns to a table's declared columns and convert them to its types.
+
+    `by="name"` binds columns by name; `by="position"` binds them in order,
+    and a row one column short is taken to omit the table's identity (first)
+    column, which stays null until keys are assigned. Text dates are read
+    strictly (MM-dd-yyyy or yyyy-MM-dd), other values with `try_cast`.
+
+    Returns (typed rows, rejects). A reject is a row where a non-null raw
+    value did not convert; it carries the failing column names and the raw
+    row as JSON. Typed rows hold only the rows that converted completely.
+    """
+    spec = TABLES[table]
+    cols = spec.columns
+    if by == "position":
+        names = cols if len(raw.columns) == len(cols) else cols[1:]
+        if len(raw.columns) != len(names):
+            raise ValueError(f"{table}: {len(raw.columns)} raw columns for {len(cols)} declared")
+        bound = raw.toDF(*names)
+    elif by == "name":
+        missing = [c for c in raw.columns if c not in cols]
+        if missing:
+            raise ValueError(f"{table}: unknown columns {missing}")
+        bound = raw
+    else:
+        raise ValueError("by must be 'name' or 'position'")
+    types = {f.name: f.dataType for f in spec.schema.fields}
+    present = set(bound.columns)
+    converted = [
+        (_convert(F.col(c), bound.schema[c].dataType, types[c]) if c in present else F.lit(None).cast(types[c])).alias(c)
+        for c in cols
+    ]
+    failed = F.filter(
+        F.array(*[
+            F.when(F.col(c).isNotNull() & _convert(F.col(c), bound.schema[c].dataType, types[c]).isNull(), F.lit(c))
+            for c in cols if c in present
+        ]),
+        lambda x: x.isNotNull(),
+    )
+    tagged = bound.select(*converted, failed.alias("_failed"), F.to_json(F.struct(*bound.columns)).alias("_raw"))
+    typed = tagged.where(F.size("_failed") == 0).select(*cols)
+    rejects = tagged.where(F.size("_failed") > 0).select(
+        F.col("_failed").alias("columns"), F.col("_raw").alias("raw_row")
+    )
+    return typed, rejects
