@@ -606,7 +606,7 @@ SERIES_SUMMARY_SQL = """
 WITH a AS (SELECT event_id, count(DISTINCT upper(trim(member_id))) AS n
            FROM member_events GROUP BY 1)
 SELECT e.series.series_id AS series_id, max(e.series.series_title) AS series_title,
-       count(*) AS events, coalesce(sum(a.n), 0) AS attendance,
+       count(*) AS events, CAST(coalesce(sum(a.n), 0) AS BIGINT) AS attendance,
        min(e.event_date) AS first_event, max(e.event_date) AS last_event
 FROM club_events e LEFT JOIN a ON a.event_id = e.event_id
 WHERE e.series IS NOT NULL
