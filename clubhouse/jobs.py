@@ -11,26 +11,27 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clubhouse.functions.sql import render
 from clubhouse.operators import (
     analytics,
-    lapse_model,
-    recommendations,
     billing,
     households,
     identity,
+    lapse_model,
+    recommendations,
     renewals,
     reports,
     rules,
     sketches,
     topics,
+    updates,
 )
-from clubhouse.operators import updates
 from clubhouse.plans import loads
 from clubhouse.sources import ingest
-from clubhouse.streaming import feeds
 from clubhouse.sources.club import read_club, scratch_path
+from clubhouse.streaming import feeds
 
 # Standing parameters.
 HISTORY_BEGIN = dt.date(2014, 1, 1)
@@ -370,8 +371,6 @@ def update_paid_members(spark, path, where=None, values=None) -> DataFrame:
     By default: monthly members who joined before 2016 move to the yearly
     plan (a move between paid plans, which the report allows).
     """
-    from pyspark.sql import functions as F
-
     if where is None:
         where = (F.col("subscription_level") == 4) & (F.col("join_date") < F.lit(UPGRADE_JOINED_BEFORE))
     if values is None:

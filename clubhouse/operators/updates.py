@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from clubhouse.functions import sql as q
 from clubhouse.functions.columns import TRANSACTION_RESULTS, club_date, is_code, member_key
-from clubhouse.operators.reports import PAID_MEMBER_COLUMNS, paid_member_filter
+from clubhouse.operators.reports import PAID_MEMBER_COLUMNS, current_paid_members, paid_member_filter
 from clubhouse.sources.schema import TABLES
 
 Tables = Mapping[str, DataFrame]
@@ -234,8 +234,6 @@ def update_paid_members(
         table, key = "addresses", "address_id"
     else:
         raise RefusedChange("an update may change member columns or address columns, not both")
-    from clubhouse.operators.reports import current_paid_members
-
     visible = current_paid_members(db).where(where)
     keys = visible.select(key).distinct().withColumn("_hit", F.lit(True))
     base = db[table]
