@@ -76,3 +76,31 @@ def test_assign_identity_law(spark):
     top = tx.agg(F.max("tran_id")).first()[0]
     ids = sorted(r["tran_id"] for r in out.collect())
     assert ids == list(range(top + 1, top + 1 + len(ids)))
+
+
+SKEW_SETTINGS = {
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
+
+@pytest.mark.parametrize("name", ["member_lifetime_value", "revenue_by_plan_month", "check_charge_accounts",
+                                  "check_foreign_keys", "attendance_by_topic", "decline_rate_by_card_type"])
+def test_results_survive_forced_skew_splitting(spark, name):
+    # Hot keys (the house account and card, busy events) are split across tasks here.
+    expected = rows_of_spark(getattr(jobs, name)(spark, ODD))
+    old = {k: spark.conf.get(k, None) for k in SKEW_SETTINGS}
+    try:
+        for k, v in SKEW_SETTINGS.items():
+            spark.conf.set(k, v)
+        got = rows_of_spark(getattr(jobs, name)(spark, ODD))
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert got == expected

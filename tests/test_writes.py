@@ -171,3 +171,27 @@ def test_settle_and_lapse_rewrite_only_their_rows(spark):
         old = members_before[r["member_id"]]
         assert r["is_current"] == (False if r["member_id"] in lapsed else old["is_current"])
         assert r.asDict() | {"is_current": None} == old.asDict() | {"is_current": None}
+
+
+def test_backfill_resumes_from_first_day_not_written(spark):
+    root = fresh_root()
+    loads.load_warehouse(spark, SMALL, root)
+    wh = Warehouse(spark, root)
+    first, last = dt.date(2025, 6, 5), dt.date(2025, 6, 7)
+    run = wh.run_folder("billing", f"{first.isoformat()}_{last.isoformat()}")
+    plan = billing.billing_plan(wh.club(), first, last)
+    plan.write.parquet(f"{run}/plan")
+    staged = spark.read.parquet(f"{run}/plan")
+    # The first day was written completely before the stop.
+    day1 = staged.where(F.col("billing_date") == F.lit(first))
+    wh.append("account_charges", billing.new_charges(day1).withColumn(
+        "received_at", F.col("charge_date").cast("timestamp_ntz")))
+    wh.append("member_transactions", billing.new_transactions(day1))
+    spark.createDataFrame([(first,)], "billing_date date").write.parquet(f"{run}/done")
+    statuses = run_billing(spark, root, first, last)
+    db = wh.club()
+    billed = staged.where("status = 'billed'")
+    assert db["member_transactions"].join(billed.select("tran_id"), "tran_id", "left_semi").count() == billed.count()
+    assert db["account_charges"].groupBy("charge_id").count().where("count > 1").isEmpty()
+    assert db["member_transactions"].groupBy("tran_id").count().where("count > 1").isEmpty()
+    assert statuses.count() == staged.count()
