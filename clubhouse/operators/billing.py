@@ -31,7 +31,6 @@ from clubhouse.functions import sql as q
 from clubhouse.functions.columns import club_date, coin, member_key
 from clubhouse.operators import renewals as rn
 from clubhouse.operators.identity import max_key, number_rows
-from clubhouse.operators.sizing import measured_side
 
 Tables = Mapping[str, DataFrame]
 
@@ -92,7 +91,9 @@ def billing_plan(db: Tables, first: dt.date, last: dt.date | None = None) -> Dat
     executor.
     """
     last = last or first
-    due = measured_side(due_on_days(db, first, last))
+    if last < first:
+        raise ValueError(f"billing range ends ({last}) before it starts ({first})")
+    due = due_on_days(db, first, last)
     members = due.select("_mk", "member_id", "subscription_level").dropDuplicates(["_mk"])
     routed = rn.routed_members(db, members).drop("member_id")
     billed_days = (

@@ -119,3 +119,22 @@ def test_nobody_due_bills_nothing(spark):
     db = club(spark, [("A", "2024-01-05", 4, True)])
     assert billing.bill_renewals(db, D(2025, 3, 6)).count() == 0
     assert billing.bill_transactions(db, D(2025, 3, 6)).count() == 0
+
+
+def test_income_bounds_and_month_split(spark):
+    from clubhouse.operators import reports
+    from clubhouse.sources.club import read_club
+    from tests.compare import rows_of_spark
+    from tests.conftest import ODD
+
+    db = read_club(spark, ODD)
+    assert reports.monthly_income(db, D(2020, 12, 31), D(2020, 1, 1)).isEmpty()
+    assert reports.monthly_income(db, None, D(2020, 1, 1)).isEmpty()
+    whole = rows_of_spark(reports.monthly_income(db, D(2019, 1, 1), D(2019, 12, 31)))
+    months = []
+    for m in range(1, 13):
+        end = (D(2019, m + 1, 1) if m < 12 else D(2020, 1, 1)) - dt.timedelta(days=1)
+        months += rows_of_spark(reports.monthly_income(db, D(2019, m, 1), end))
+    assert sorted(months) == whole
+    with pytest.raises(ValueError):
+        billing.billing_plan(db, D(2025, 6, 2), D(2025, 6, 1))
