@@ -8,6 +8,7 @@ exact types and prunes columns and pushes filters into each scan.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 
@@ -113,8 +114,16 @@ def read_club(spark: SparkSession, root: str, check_schema: bool = True) -> Club
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and staged tables."""
+    """The shared folder the cluster names for checkpoints and staged tables.
+
+    On a cluster it must be set (spark.checkpoint.dir). A local session
+    without it, where driver and executors share one machine, gets a fresh
+    temporary folder.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="clubhouse-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
