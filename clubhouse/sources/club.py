@@ -123,7 +123,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root and spark.sparkContext.master.startswith("local"):
         root = tempfile.mkdtemp(prefix="clubhouse-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
