@@ -702,3 +702,36 @@ SELECT CAST(row_number() OVER (ORDER BY c.attendance DESC, c.event_id) AS INTEGE
 FROM c JOIN club_events e ON e.event_id = c.event_id
 ORDER BY c.attendance DESC, e.event_id LIMIT $k
 """
+
+
+def series_retention(db: Tables) -> DataFrame:
+    """Per lecture series: attendees, and those who came back to another of its events.
+
+    A member returns when they attended at least two distinct events of the
+    series; return_rate is returning / attendees.
+    """
+    events = db["club_events"].where(F.col("series").isNotNull()).select(
+        "event_id", F.col("series.series_id").alias("series_id")
+    )
+    per_member = (
+        distinct_attendance(db).join(events, "event_id")
+        .groupBy("series_id", "member_key").agg(F.count(F.lit(1)).alias("_events"))
+    )
+    return per_member.groupBy("series_id").agg(
+        F.count(F.lit(1)).alias("attendees"),
+        F.count(F.when(F.col("_events") >= 2, 1)).alias("returning"),
+    ).select(
+        "series_id", "attendees", "returning",
+        (F.col("returning") / F.col("attendees")).alias("return_rate"),
+    )
+
+
+SERIES_RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT upper(trim(member_id)) AS mk, event_id FROM member_events),
+per AS (SELECT e.series.series_id AS series_id, a.mk, count(*) AS n
+        FROM a JOIN club_events e ON e.event_id = a.event_id
+        WHERE e.series IS NOT NULL GROUP BY 1, 2)
+SELECT series_id, count(*) AS attendees, count(CASE WHEN n >= 2 THEN 1 END) AS returning,
+       count(CASE WHEN n >= 2 THEN 1 END) / count(*) AS return_rate
+FROM per GROUP BY series_id
+"""
