@@ -56,12 +56,17 @@ def row_width(df: DataFrame) -> int:
     return max(8, sum(_width(f.dataType) for f in df.schema.fields))
 
 
-def measured_side(df: DataFrame) -> DataFrame:
-    """Materialise `df`; hint a broadcast if its measured size fits the threshold."""
+def measure(df: DataFrame) -> tuple[DataFrame, bool]:
+    """Materialise `df`; report whether its measured size fits the broadcast threshold."""
     checkpoint_root(df.sparkSession)
     fixed = df.checkpoint(eager=True)
     limit = _threshold(fixed)
     if limit <= 0:
-        return fixed
-    rows = fixed.count()
-    return F.broadcast(fixed) if rows * row_width(fixed) <= limit else fixed
+        return fixed, False
+    return fixed, fixed.count() * row_width(fixed) <= limit
+
+
+def measured_side(df: DataFrame) -> DataFrame:
+    """Materialise `df`; hint a broadcast if its measured size fits the threshold."""
+    fixed, small = measure(df)
+    return F.broadcast(fixed) if small else fixed
