@@ -183,19 +183,24 @@ def dunning_list(db: Tables, as_of: dt.date, days: int = 30) -> DataFrame:
     tx = db["member_transactions"].where(
         (F.col("transaction_date") > F.lit(start)) & (F.col("transaction_date") <= F.lit(as_of))
     ).select(member_key("member_id").alias("_mk"), "tran_id", "transaction_date", "result")
-    latest = tx.groupBy("_mk").agg(F.max("transaction_date").alias("transaction_date"))
     failed = in_codes("result", FAILED_RESULTS)
-    last_day = tx.join(latest, ["_mk", "transaction_date"]).groupBy("_mk", "transaction_date").agg(
+    # Two aggregations, no join: per (member, day), then the member's latest day.
+    per_day = tx.groupBy("_mk", "transaction_date").agg(
         F.max(is_code("result", "approved").cast("int")).alias("_approved"),
-        F.max_by(F.col("result"), F.when(failed, F.col("tran_id"))).alias("result"),
+        F.max_by(F.col("result"), F.when(failed, F.col("tran_id"))).alias("_failed"),
     )
+    last_day = per_day.groupBy("_mk").agg(
+        F.max_by(F.struct("transaction_date", "_approved", "_failed"), "transaction_date").alias("_d")
+    ).select("_mk", "_d.*")
     current = db["members"].where(F.col("is_current")).select(
         member_key("member_id").alias("_mk"), "member_id"
     )
     return (
-        last_day.where((F.col("_approved") == 0) & F.col("result").isNotNull())
+        last_day.where((F.col("_approved") == 0) & F.col("_failed").isNotNull())
         .join(current, "_mk")
-        .select("member_id", F.col("transaction_date").alias("last_failure"), "result")
+        .select(
+            "member_id", F.col("transaction_date").alias("last_failure"), F.col("_failed").alias("result")
+        )
     )
 
 

@@ -8,9 +8,11 @@ then resolve raw text to catalogue ids.
 
 Scale: exploding the lists is linear; the per-topic aggregation combines
 map-side, so a topic held by a third of all members costs one partial row
-per task. The catalogue is as large as the number of distinct topics; joins
-against it are left to the planner, which broadcasts it only when its
-measured size is under the broadcast threshold.
+per task. The catalogue is as large as the number of distinct topics; it is
+materialised, counted, and broadcast to the joins that resolve raw topics
+when it fits the broadcast threshold, so a hot topic never meets a shuffle
+join. The event-topic list is measured the same way before it meets
+attendance.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 from clubhouse.functions import sql as q
 from clubhouse.functions.columns import member_key, topic_key, topic_spelling
 from clubhouse.operators.identity import number_rows
+from clubhouse.operators.sizing import measured_side
 
 Tables = Mapping[str, DataFrame]
 
@@ -43,8 +46,8 @@ def catalog_with_keys(db: Tables) -> DataFrame:
     best = counts.groupBy(F.lower("spelling").alias("topic")).agg(
         F.min_by("spelling", F.struct(-F.col("n"), F.col("spelling"))).alias("interest")
     )
-    return number_rows(best, ["topic"], name="interest_id").select(
-        "interest_id", "interest", "topic"
+    return measured_side(
+        number_rows(best, ["topic"], name="interest_id").select("interest_id", "interest", "topic")
     )
 
 
@@ -114,9 +117,9 @@ def attendance_by_topic(db: Tables) -> DataFrame:
         F.count_distinct("event_id").alias("events")
     )
     seen = db["member_events"].select(member_key("member_id").alias("mk"), "event_id")
+    # Events x topics is small next to attendance: measured, and broadcast when it fits.
     attendees = (
-        topics.select("interest_id", "event_id")
-        .join(seen, "event_id")
+        seen.join(measured_side(topics.select("interest_id", "event_id")), "event_id")
         .groupBy("interest_id")
         .agg(F.count_distinct("mk").alias("attendees"))
     )
