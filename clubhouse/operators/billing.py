@@ -31,6 +31,7 @@ from clubhouse.functions import sql as q
 from clubhouse.functions.columns import club_date, coin, member_key
 from clubhouse.operators import renewals as rn
 from clubhouse.operators.identity import max_key, number_rows
+from clubhouse.sources.club import table_location
 
 Tables = Mapping[str, DataFrame]
 
@@ -117,8 +118,8 @@ def billing_plan(db: Tables, first: dt.date, last: dt.date | None = None) -> Dat
         .withColumn("_later", (F.col("status") != "billed").cast("int"))
         .drop("_already")
     )
-    max_tran = max_key(db["member_transactions"], "tran_id")
-    max_charge = max_key(db["account_charges"], "charge_id")
+    max_tran = max_key(db["member_transactions"], "tran_id", table_location(db, "member_transactions"))
+    max_charge = max_key(db["account_charges"], "charge_id", table_location(db, "account_charges"))
     numbered = number_rows(
         plan, ["_later", "billing_date", "_method_rank", "member_id"], name="_seq"
     )

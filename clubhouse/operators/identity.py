@@ -13,12 +13,13 @@ even if an executor is lost and a partition is recomputed.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clubhouse.functions.columns import member_key
-from clubhouse.sources.club import checkpoint_root
+from clubhouse.sources.club import checkpoint_root, table_location
 
 # Local positions come from monotonically_increasing_id, whose upper bits hold
 # the partition index and lower 33 bits the row's position in the partition.
@@ -70,9 +71,42 @@ def number_rows(
     )
 
 
-def max_key(df: DataFrame, column: str) -> int:
-    """Greatest existing key, 0 for an empty table (one scalar to the driver)."""
-    row = df.agg(F.max(column).alias("m")).first()
+@contextmanager
+def _footer_aggregates(spark: SparkSession):
+    """Read Parquet through the source that answers MIN/MAX/COUNT from file footers."""
+    conf = spark.conf
+    names = ("spark.sql.sources.useV1SourceList", "spark.sql.parquet.aggregatePushdown")
+    old = {n: conf.get(n, None) for n in names}
+    v1 = [s for s in (old[names[0]] or "").split(",") if s.strip().lower() != "parquet"]
+    conf.set(names[0], ",".join(v1))
+    conf.set(names[1], "true")
+    try:
+        yield
+    finally:
+        for n, v in old.items():
+            if v is None:
+                conf.unset(n)
+            else:
+                conf.set(n, v)
+
+
+def max_key(df: DataFrame, column: str, path: str | None = None) -> int:
+    """Greatest existing key, 0 for an empty table (one scalar to the driver).
+
+    With the Parquet `path` the table is read from, the maximum comes from
+    the files' footer statistics without reading any rows; otherwise (or if
+    a file lacks statistics) the column is aggregated.
+    """
+    row = None
+    if path is not None:
+        spark = df.sparkSession
+        try:
+            with _footer_aggregates(spark):
+                row = spark.read.parquet(path).agg(F.max(column).alias("m")).first()
+        except Exception:  # files without usable statistics: aggregate the column instead
+            row = None
+    if row is None:
+        row = df.agg(F.max(column).alias("m")).first()
     return int(row["m"]) if row and row["m"] is not None else 0
 
 
@@ -86,7 +120,7 @@ def assign_identity(db: Mapping[str, DataFrame]) -> DataFrame:
     members = db["members"].select("member_id", member_key("member_id").alias("_mk"))
     seen = tx.select(member_key("member_id").alias("_mk"))
     batch = members.join(seen, "_mk", "left_anti").drop("_mk")
-    start = max_key(tx, "tran_id")
+    start = max_key(tx, "tran_id", table_location(db, "member_transactions"))
     return number_rows(batch, ["member_id"], start=start, name="tran_id").select(
         "member_id", "tran_id"
     )

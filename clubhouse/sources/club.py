@@ -84,17 +84,22 @@ class Club(Mapping[str, DataFrame]):
         root: str | None,
         overrides: Mapping[str, DataFrame] | None = None,
         check_schema: bool = True,
+        paths: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.root = root
         self.check_schema = check_schema
         self._frames: dict[str, DataFrame] = dict(overrides or {})
+        self._paths: dict[str, str] = dict(paths or {})
+        self._read_cache: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
             if name not in TABLES or self.root is None:
                 raise KeyError(name)
-            self._frames[name] = read_table(self.spark, self.root, TABLES[name], self.check_schema)
+            frame = read_table(self.spark, self.root, TABLES[name], self.check_schema)
+            self._frames[name] = frame
+            self._read_cache[name] = frame
         return self._frames[name]
 
     def __iter__(self) -> Iterator[str]:
@@ -106,7 +111,18 @@ class Club(Mapping[str, DataFrame]):
     def with_tables(self, **frames: DataFrame) -> Club:
         """A copy of this club with some tables replaced."""
         merged = {**self._frames, **frames}
-        return Club(self.spark, self.root, merged, self.check_schema)
+        paths = {t: p for t, p in self._paths.items() if t not in frames}
+        return Club(self.spark, self.root, merged, self.check_schema, paths)
+
+    def location(self, name: str) -> str | None:
+        """The Parquet path a table is read from, when it is read from files as is."""
+        if name in self._paths:
+            return self._paths[name]
+        if self.root is not None and name in TABLES and (
+            name not in self._frames or self._frames[name] is self._read_cache.get(name)
+        ):
+            return table_path(self.root, name)
+        return None
 
 
 def read_club(spark: SparkSession, root: str, check_schema: bool = True) -> Club:
@@ -136,3 +152,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
+def table_location(db: Mapping[str, DataFrame], name: str) -> str | None:
+    """Where a table's files are, if `db` knows and the table is read unchanged."""
+    return db.location(name) if isinstance(db, Club) else None

@@ -75,12 +75,9 @@ class Warehouse:
     def club(self) -> Club:
         """The current version of every published club table, with declared schemas."""
         versions = self.versions()
-        frames = {
-            t: self.spark.read.schema(TABLES[t].schema).parquet(self.path(t, v))
-            for t, v in versions.items()
-            if t in TABLES
-        }
-        return Club(self.spark, None, frames)
+        paths = {t: self.path(t, v) for t, v in versions.items() if t in TABLES}
+        frames = {t: self.spark.read.schema(TABLES[t].schema).parquet(p) for t, p in paths.items()}
+        return Club(self.spark, None, frames, paths=paths)
 
     def read(self, table: str) -> DataFrame:
         """The current version of any published table (club tables with their schema)."""

@@ -104,3 +104,25 @@ def test_results_survive_forced_skew_splitting(spark, name):
             else:
                 spark.conf.set(k, v)
     assert got == expected
+
+
+def test_max_key_from_footers_matches_a_scan(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from clubhouse.operators.identity import max_key
+    from clubhouse.sources.club import read_club, table_location
+
+    db = read_club(spark, ODD)
+    path = table_location(db, "account_charges")
+    assert path is not None
+    scanned = db["account_charges"].agg(F.max("charge_id")).first()[0]
+    assert max_key(db["account_charges"], "charge_id", path) == scanned
+    assert spark.conf.get("spark.sql.sources.useV1SourceList").count("parquet") == 1
+    # Made-up file written without statistics: the maximum falls back to a scan.
+    bare = tmp_path / "bare"
+    bare.mkdir()
+    pq.write_table(pa.table({"k": [3, 11, 7]}), bare / "part.parquet", write_statistics=False)
+    frame = spark.read.parquet(str(bare))
+    assert max_key(frame, "k", str(bare)) == 11
+    assert table_location(db.with_tables(account_charges=frame), "account_charges") is None
