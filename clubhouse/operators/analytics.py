@@ -32,6 +32,7 @@ from clubhouse.functions.columns import (
 )
 from clubhouse.operators import renewals as rn
 from clubhouse.operators.reports import distinct_attendance
+from clubhouse.sources.club import checkpoint_root
 
 Tables = Mapping[str, DataFrame]
 
@@ -376,9 +377,11 @@ GROUP BY 1, 2, 3 HAVING count(DISTINCT charge_id) >= 2
 
 def top_accounts_by_charges(db: Tables, k: int = 10) -> DataFrame:
     """The k accounts with the most charge attempts (distributed top-k)."""
+    checkpoint_root(db["account_charges"].sparkSession)
+    # Counted once and kept: the total and the top k both come from these counts.
     per = unique_charges(db, "account_identification").groupBy(
         F.rtrim("account_identification").alias("account_identification")
-    ).agg(F.count(F.lit(1)).alias("attempts"))
+    ).agg(F.count(F.lit(1)).alias("attempts")).checkpoint()
     total = per.agg(F.sum("attempts")).first()[0] or 0
     top = per.orderBy(F.col("attempts").desc(), F.col("account_identification").asc()).limit(k)
     return _ranked(top, ["attempts"], ["account_identification"]).select(
