@@ -17,6 +17,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clubhouse.functions.columns import member_key
 from clubhouse.sources.club import checkpoint_root, table_location
@@ -72,8 +73,12 @@ def number_rows(
 
 
 @contextmanager
-def _footer_aggregates(spark: SparkSession):
-    """Read Parquet through the source that answers MIN/MAX/COUNT from file footers."""
+def footer_aggregates(spark: SparkSession):
+    """Read Parquet through the source that answers MIN/MAX/COUNT from file footers.
+
+    Switches the session to the DataSource V2 Parquet reader with aggregate
+    pushdown for the duration of the block, then restores both settings.
+    """
     conf = spark.conf
     names = ("spark.sql.sources.useV1SourceList", "spark.sql.parquet.aggregatePushdown")
     old = {n: conf.get(n, None) for n in names}
@@ -90,18 +95,28 @@ def _footer_aggregates(spark: SparkSession):
                 conf.set(n, v)
 
 
+def flat_schema(schema: T.StructType) -> bool:
+    """True when no column is a struct, list or map.
+
+    Footer aggregates are only used on such tables: with a nested column
+    earlier in the file, the pushed-down count of a later column was seen to
+    read another column's statistics.
+    """
+    return not any(isinstance(f.dataType, (T.StructType, T.ArrayType, T.MapType)) for f in schema.fields)
+
+
 def max_key(df: DataFrame, column: str, path: str | None = None) -> int:
     """Greatest existing key, 0 for an empty table (one scalar to the driver).
 
-    With the Parquet `path` the table is read from, the maximum comes from
-    the files' footer statistics without reading any rows; otherwise (or if
-    a file lacks statistics) the column is aggregated.
+    With the Parquet `path` of a flat table, the maximum comes from the
+    files' footer statistics without reading any rows; otherwise (or if a
+    file lacks statistics) the column is aggregated.
     """
     row = None
-    if path is not None:
+    if path is not None and flat_schema(df.schema):
         spark = df.sparkSession
         try:
-            with _footer_aggregates(spark):
+            with footer_aggregates(spark):
                 row = spark.read.parquet(path).agg(F.max(column).alias("m")).first()
         except Exception:  # files without usable statistics: aggregate the column instead
             row = None

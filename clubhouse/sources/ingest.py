@@ -1,8 +1,8 @@
 """Reading raw feeds into typed rows, and deciding which rows to keep.
 
-- `scan_typed_tables` reads every raw table with its declared schema (a file
-  whose schema differs is refused) and profiles rows and nulls per column,
-  one scan per table.
+- `scan_typed_tables` checks every raw table against its declared schema (a
+  file whose schema differs is refused) and profiles rows and nulls per
+  column, from the Parquet footers where the files keep those counts.
 - `ingest_members` types the member sheet and tags each row loaded or
   quarantined with the first rule it breaks.
 - `ingest_charge_feed` collapses repeated gateway sends and checks each
@@ -24,33 +24,48 @@ from pyspark.sql import types as T
 
 from clubhouse.functions import sql as q
 from clubhouse.functions.columns import club_date, member_key
-from clubhouse.sources.club import read_table
+from clubhouse.sources.club import read_table, table_path
 from clubhouse.sources.schema import TABLES
 
 Tables = Mapping[str, DataFrame]
 
 
 def scan_typed_tables(spark: SparkSession, path: str, tables: Iterable[str] = tuple(TABLES)) -> DataFrame:
-    """Row and null counts per column of every table, read with declared schemas."""
+    """Row and null counts per column of every table, read with declared schemas.
+
+    For tables without nested columns the counts come from the Parquet
+    footers (row and null counts kept per row group), so no rows are read;
+    tables with lists or structs are aggregated in one scan.
+    """
+    from clubhouse.operators.identity import flat_schema, footer_aggregates
+
     parts = []
     for name in tables:
         spec = TABLES[name]
         df = read_table(spark, path, spec, check=True)
-        aggs = [F.count(F.lit(1)).alias("row_count")] + [
-            F.count(F.when(F.col(c).isNull(), 1)).alias(f"n{i}") for i, c in enumerate(spec.columns)
+        aggs = [F.count(F.lit(1)).alias("_rows")] + [
+            F.count(F.when(F.col(c).isNull(), 1)).alias(c) for c in spec.columns
         ]
-        stats = df.agg(*aggs)
-        pairs = ", ".join(f"'{c}', n{i}" for i, c in enumerate(spec.columns))
-        parts.append(
-            stats.selectExpr(
-                f"'{name}' AS table_name", "row_count",
-                f"stack({len(spec.columns)}, {pairs}) AS (column_name, null_count)",
-            ).select("table_name", "column_name", "row_count", "null_count")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        row = None
+        if flat_schema(spec.schema):
+            try:
+                with footer_aggregates(spark):
+                    row = spark.read.parquet(table_path(path, name)).agg(
+                        F.count(F.lit(1)).alias("_rows"), *[F.count(c).alias(c) for c in spec.columns]
+                    ).first()
+            except Exception:  # files without usable statistics: count by scanning
+                row = None
+        if row is not None:
+            rows = int(row["_rows"])
+            counts = {c: rows - int(row[c]) for c in spec.columns}
+        else:
+            row = df.agg(*aggs).first()
+            rows = int(row["_rows"])
+            counts = {c: int(row[c]) for c in spec.columns}
+        parts.extend((name, c, rows, counts[c]) for c in spec.columns)
+    return spark.createDataFrame(
+        parts, "table_name string, column_name string, row_count bigint, null_count bigint"
+    )
 
 
 def scan_typed_tables_sql(tables: Iterable[str] = tuple(TABLES)) -> str:
