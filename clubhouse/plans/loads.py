@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from clubhouse.functions.columns import member_key, text_key
 from clubhouse.operators import topics
 from clubhouse.operators.rules import bound_tests, domain_tests
+from clubhouse.operators.sizing import measure
 from clubhouse.sources.club import checkpoint_root, read_club
 from clubhouse.sources.ingest import ingest_charge_feed, ingest_members, loaded_members
 from clubhouse.sources.schema import LOAD_ORDER, TABLES, TableSpec
@@ -65,18 +66,31 @@ def tag_rules(spec: TableSpec, df: DataFrame, loaded: dict[str, DataFrame]) -> D
         counts, [f"_k{i}" for i in range(len(key_parts))]
     )
     flags = _rule_flags(spec) + [F.when(F.col("_copies") > 1, F.lit("primary_key"))]
-    for fk in spec.foreign_keys:
-        if fk.parent not in loaded:
-            continue
-        parent = loaded[fk.parent].select(F.col(fk.parent_column).alias(f"_p_{fk.parent_column}")).distinct()
-        ref = F.col(fk.column)
-        marker = f"_fk_{len(flags)}"
-        keyed = keyed.join(
-            parent.withColumn(marker, F.lit(True)),
-            ref == F.col(f"_p_{fk.parent_column}"),
-            "left",
-        ).drop(f"_p_{fk.parent_column}")
-        flags.append(F.when(ref.isNotNull() & F.col(marker).isNull(), F.lit(f"foreign_key:{fk.column}")))
+    fks = [fk for fk in spec.foreign_keys if fk.parent in loaded]
+    if fks:
+        # References are checked on their distinct values; the missing ones (few)
+        # are measured and broadcast back, so the child rows are never shuffled
+        # to meet their parents.
+        gone_parts = []
+        for i, fk in enumerate(fks):
+            refs = rows.select(F.col(fk.column).cast("string").alias("_ref")).where(
+                F.col("_ref").isNotNull()
+            ).distinct()
+            parent = loaded[fk.parent].select(F.col(fk.parent_column).cast("string").alias("_ref"))
+            gone_parts.append(refs.join(parent, "_ref", "left_anti").select(F.lit(i).alias("_fk"), "_ref"))
+        gone = gone_parts[0]
+        for part in gone_parts[1:]:
+            gone = gone.unionByName(part)
+        gone, small = measure(gone)
+        for i, fk in enumerate(fks):
+            side = gone.where(F.col("_fk") == i).select(
+                F.col("_ref").alias(f"_gone{i}"), F.lit(True).alias(f"_miss{i}")
+            )
+            side = F.broadcast(side) if small else side
+            keyed = keyed.join(side, F.col(fk.column).cast("string") == F.col(f"_gone{i}"), "left").drop(
+                f"_gone{i}"
+            )
+            flags.append(F.when(F.col(f"_miss{i}").isNotNull(), F.lit(f"foreign_key:{fk.column}")))
     return keyed.select(*spec.columns, F.filter(F.array(*flags), lambda x: x.isNotNull()).alias("_rules"))
 
 

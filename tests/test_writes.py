@@ -195,3 +195,14 @@ def test_backfill_resumes_from_first_day_not_written(spark):
     assert db["account_charges"].groupBy("charge_id").count().where("count > 1").isEmpty()
     assert db["member_transactions"].groupBy("tran_id").count().where("count > 1").isEmpty()
     assert statuses.count() == staged.count()
+
+
+def test_loaded_tables_break_no_rule(spark, loaded_root):
+    from clubhouse.operators import rules
+
+    db = Warehouse(spark, loaded_root).club()
+    assert rules.check_not_null(db).isEmpty()
+    assert rules.check_value_bounds(db).isEmpty()
+    assert rules.check_domains(db).isEmpty()
+    assert rules.check_primary_keys(db).isEmpty()
+    assert rules.check_foreign_keys(db).isEmpty()
