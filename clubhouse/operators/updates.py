@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from clubhouse.functions import sql as q
 from clubhouse.functions.columns import TRANSACTION_RESULTS, club_date, is_code, member_key
 from clubhouse.operators.reports import PAID_MEMBER_COLUMNS, current_paid_members, paid_member_filter
+from clubhouse.operators.sizing import measure
 from clubhouse.sources.schema import TABLES
 
 Tables = Mapping[str, DataFrame]
@@ -42,29 +43,44 @@ def _id_key(c: str) -> Column:
 
 
 def charge_batch_violations(db: Tables, batch: DataFrame, existing: DataFrame) -> DataFrame:
-    """(charge_id, rule) for each batch row breaking a rule; the batch is distinct rows."""
-    batch = batch.distinct()
+    """(charge_id, rule) for each batch row breaking a rule; the batch is distinct rows.
+
+    A batch (one day of charges) is small next to the tables it is checked
+    against. It is measured once and, when it fits, broadcast: the existing
+    charges, transactions and accounts are then only filtered by the batch's
+    keys as they are scanned, never shuffled.
+    """
     cols = TABLES["account_charges"].columns
+    batch, small = measure(
+        batch.distinct().select(*cols, _id_key("account_identification").alias("_id"))
+    )
+
+    def keys(*names: str) -> DataFrame:
+        side = batch.select(*names).distinct()
+        return F.broadcast(side) if small else side
+
     repeated = batch.groupBy("charge_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-    dup = batch.join(existing.select("charge_id").distinct(), "charge_id", "left_semi").unionByName(
+    taken = existing.select("charge_id").join(keys("charge_id"), "charge_id", "left_semi").distinct()
+    dup = batch.join(taken, "charge_id", "left_semi").unionByName(
         batch.join(repeated.select("charge_id"), "charge_id", "left_semi")
     ).select("charge_id", F.lit("duplicate_key").alias("rule"))
-    unknown_tx = batch.join(db["member_transactions"].select("tran_id"), "tran_id", "left_anti").select(
+    known_tx = db["member_transactions"].select("tran_id").join(keys("tran_id"), "tran_id", "left_semi")
+    unknown_tx = batch.join(known_tx, "tran_id", "left_anti").select(
         "charge_id", F.lit("unknown_transaction").alias("rule")
     )
     known = (
         db["card_payment"].select(_id_key("card_number").alias("_id"))
         .unionByName(db["other_payment"].select(_id_key("account_number").alias("_id")))
         .unionByName(db["other_payment"].select(_id_key("account_email").alias("_id")))
-        .where(F.col("_id").isNotNull())
-        .distinct()
+        .join(keys("_id"), "_id", "left_semi")
     )
-    keyed = batch.select(*cols, _id_key("account_identification").alias("_id"))
-    unknown_acct = keyed.join(known, "_id", "left_anti").select(
+    unknown_acct = batch.join(known, "_id", "left_anti").select(
         "charge_id", F.lit("unknown_account").alias("rule")
     )
-    cards = db["card_payment"].select(_id_key("card_number").alias("_id"), "expiration_date")
-    expired = keyed.join(cards, "_id").where(F.col("expiration_date") <= F.col("charge_date")).select(
+    cards = db["card_payment"].select(_id_key("card_number").alias("_id"), "expiration_date").join(
+        keys("_id"), "_id", "left_semi"
+    )
+    expired = batch.join(cards, "_id").where(F.col("expiration_date") <= F.col("charge_date")).select(
         "charge_id", F.lit("expired_card").alias("rule")
     )
     return dup.unionByName(unknown_tx).unionByName(unknown_acct).unionByName(expired).distinct()
