@@ -31,7 +31,7 @@ from clubhouse.functions.columns import (
     month_start,
 )
 from clubhouse.operators import renewals as rn
-from clubhouse.operators.reports import distinct_attendance
+from clubhouse.operators.reports import distinct_attendance, event_lookup
 from clubhouse.sources.club import checkpoint_root
 
 Tables = Mapping[str, DataFrame]
@@ -622,7 +622,7 @@ GROUP BY 1
 
 def member_activity_summary(db: Tables) -> DataFrame:
     """One profile row per member: attendance and payments."""
-    events = db["club_events"].select("event_id", "event_date")
+    events = event_lookup(db, "event_date")
     attended = (
         distinct_attendance(db).join(events, "event_id")
         .groupBy(F.col("member_key").alias("_mk"))
@@ -663,7 +663,7 @@ def attendance_before_join(db: Tables) -> DataFrame:
     joined = db["members"].select(
         member_key("member_id").alias("member_key"), club_date("join_date").alias("join_date")
     ).where(F.col("join_date").isNotNull())
-    events = db["club_events"].select("event_id", "event_date")
+    events = event_lookup(db, "event_date")
     return (
         distinct_attendance(db)
         .join(events, "event_id")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from clubhouse.functions.columns import club_date, member_key
 from clubhouse.operators import renewals as rn
 from clubhouse.operators.analytics import counted_payments
-from clubhouse.operators.reports import distinct_attendance
+from clubhouse.operators.reports import distinct_attendance, event_lookup
 
 Tables = Mapping[str, DataFrame]
 
@@ -53,7 +53,7 @@ def member_features(db: Tables, as_of: dt.date) -> DataFrame:
         .join(tx, "tran_id")
         .groupBy("_mk").agg(F.count(F.lit(1)).alias("failed_attempts"))
     )
-    events = db["club_events"].select("event_id", "event_date").where(F.col("event_date") <= today)
+    events = event_lookup(db, "event_date", where=F.col("event_date") <= today)
     seen = (
         distinct_attendance(db).join(events, "event_id")
         .groupBy(F.col("member_key").alias("_mk"))

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clubhouse.functions.columns import member_key
-from clubhouse.operators.reports import distinct_attendance
+from clubhouse.operators.reports import distinct_attendance, event_lookup
 from clubhouse.operators.topics import catalog_with_keys, event_topic_list, member_interest_list
 
 Tables = Mapping[str, DataFrame]
@@ -40,7 +40,7 @@ def member_affinity(db: Tables, as_of: dt.date, catalog: DataFrame) -> DataFrame
     listed = member_interest_list(db, catalog).select(
         "member_id", "interest_id", F.lit(1.0).alias("w")
     )
-    past = db["club_events"].where(F.col("event_date") <= F.lit(as_of)).select("event_id")
+    past = event_lookup(db, where=F.col("event_date") <= F.lit(as_of))
     attended = distinct_attendance(db).join(past, "event_id").withColumnRenamed("member_key", "member_id")
     totals = attended.groupBy("member_id").agg(F.count(F.lit(1)).alias("_total"))
     topics = event_topic_list(db, catalog).select("event_id", "interest_id")

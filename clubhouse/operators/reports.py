@@ -244,6 +244,19 @@ def distinct_attendance(db: Tables) -> DataFrame:
     ).distinct()
 
 
+def event_lookup(db: Tables, *cols: str, where=None) -> DataFrame:
+    """Event columns for joining to attendance, measured and broadcast when small.
+
+    Events are far fewer than attendance rows; broadcasting them keeps the
+    attendance where it is instead of shuffling it by event, which would put
+    a busy event's rows in one task.
+    """
+    events = db["club_events"]
+    if where is not None:
+        events = events.where(where)
+    return measured_side(events.select("event_id", *cols))
+
+
 def attendance_counts(db: Tables) -> DataFrame:
     """All-time head count per event id in the attendance table."""
     return db["member_events"].groupBy("event_id").agg(

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clubhouse.functions.columns import member_key, month_start
+from clubhouse.operators.reports import event_lookup
 from clubhouse.sources.club import checkpoint_root
 
 Tables = Mapping[str, DataFrame]
@@ -30,7 +31,7 @@ Tables = Mapping[str, DataFrame]
 
 def approx_attendees_by_month(db: Tables, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct attendees per month of known events' dates."""
-    events = db["club_events"].select("event_id", month_start("event_date").alias("month"))
+    events = event_lookup(db, "event_date").select("event_id", month_start("event_date").alias("month"))
     seen = db["member_events"].select("event_id", member_key("member_id").alias("mk"))
     return seen.join(events, "event_id").groupBy("month").agg(
         F.approx_count_distinct("mk", rsd).alias("attendees")
