@@ -35,36 +35,46 @@ def scan_typed_tables(spark: SparkSession, path: str, tables: Iterable[str] = tu
 
     For tables without nested columns the counts come from the Parquet
     footers (row and null counts kept per row group), so no rows are read;
-    tables with lists or structs are aggregated in one scan.
+    tables with lists or structs are counted by scanning them. All tables
+    are profiled in one job.
     """
     from clubhouse.operators.identity import flat_schema, footer_aggregates
 
-    parts = []
-    for name in tables:
+    def profile(name: str, flat: bool) -> DataFrame:
         spec = TABLES[name]
-        df = read_table(spark, path, spec, check=True)
-        aggs = [F.count(F.lit(1)).alias("_rows")] + [
-            F.count(F.when(F.col(c).isNull(), 1)).alias(c) for c in spec.columns
-        ]
-        row = None
-        if flat_schema(spec.schema):
-            try:
-                with footer_aggregates(spark):
-                    row = spark.read.parquet(table_path(path, name)).agg(
-                        F.count(F.lit(1)).alias("_rows"), *[F.count(c).alias(c) for c in spec.columns]
-                    ).first()
-            except Exception:  # files without usable statistics: count by scanning
-                row = None
-        if row is not None:
-            rows = int(row["_rows"])
-            counts = {c: rows - int(row[c]) for c in spec.columns}
+        if flat:
+            # COUNT(*) and COUNT(col) alone: answerable from footer statistics.
+            df = spark.read.schema(spec.schema).parquet(table_path(path, name))
+            nulls = [(F.count(F.lit(1)) - F.count(c)).alias(f"n{i}") for i, c in enumerate(spec.columns)]
         else:
-            row = df.agg(*aggs).first()
-            rows = int(row["_rows"])
-            counts = {c: int(row[c]) for c in spec.columns}
-        parts.extend((name, c, rows, counts[c]) for c in spec.columns)
+            df = read_table(spark, path, spec, check=False)
+            nulls = [F.count(F.when(F.col(c).isNull(), 1)).alias(f"n{i}") for i, c in enumerate(spec.columns)]
+        stats = df.agg(F.count(F.lit(1)).alias("row_count"), *nulls)
+        pairs = ", ".join(f"'{c}', n{i}" for i, c in enumerate(spec.columns))
+        return stats.selectExpr(
+            f"'{name}' AS table_name", "row_count",
+            f"stack({len(spec.columns)}, {pairs}) AS (column_name, null_count)",
+        ).select("table_name", "column_name", "row_count", F.col("null_count").cast("bigint"))
+
+    names = list(tables)
+    for name in names:
+        read_table(spark, path, TABLES[name], check=True)  # refuse a file with another schema
+    flat = {n: flat_schema(TABLES[n].schema) for n in names}
+
+    def collect_all(use_footers: bool) -> list:
+        parts = [profile(n, flat[n] and use_footers) for n in names]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out.collect()
+
+    try:
+        with footer_aggregates(spark):
+            rows = collect_all(use_footers=True)
+    except Exception:  # files without usable statistics: count every table by scanning
+        rows = collect_all(use_footers=False)
     return spark.createDataFrame(
-        parts, "table_name string, column_name string, row_count bigint, null_count bigint"
+        [tuple(r) for r in rows], "table_name string, column_name string, row_count bigint, null_count bigint"
     )
 
 
