@@ -377,6 +377,8 @@ GROUP BY 1, 2, 3 HAVING count(DISTINCT charge_id) >= 2
 
 def top_accounts_by_charges(db: Tables, k: int = 10) -> DataFrame:
     """The k accounts with the most charge attempts (distributed top-k)."""
+    if k < 0:
+        raise ValueError(f"k must not be negative, not {k}")
     checkpoint_root(db["account_charges"].sparkSession)
     # Counted once and kept: the total and the top k both come from these counts.
     per = unique_charges(db, "account_identification").groupBy(
@@ -688,6 +690,8 @@ WHERE m.jd IS NOT NULL AND e.event_date < m.jd
 
 def top_events_by_attendance(db: Tables, k: int = 20) -> DataFrame:
     """The k best-attended known events of all time."""
+    if k < 0:
+        raise ValueError(f"k must not be negative, not {k}")
     counts = db["member_events"].groupBy("event_id").agg(
         F.count_distinct(member_key("member_id")).alias("attendance")
     )

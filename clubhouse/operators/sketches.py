@@ -80,6 +80,8 @@ def _misra_gries(k: int):
 
 def approx_heavy_accounts(db: Tables, phi: float = 0.01) -> DataFrame:
     """Accounts carrying at least `phi` of all charge rows, found in one pass."""
+    if not 0 < phi <= 1:
+        raise ValueError(f"phi must lie in (0, 1], not {phi}")
     k = math.ceil(2 / phi)
     keys = db["account_charges"].select(F.rtrim("account_identification").alias("key"))
     summaries = keys.mapInPandas(_misra_gries(k), "key string, n long")

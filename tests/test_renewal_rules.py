@@ -138,3 +138,21 @@ def test_income_bounds_and_month_split(spark):
     assert sorted(months) == whole
     with pytest.raises(ValueError):
         billing.billing_plan(db, D(2025, 6, 2), D(2025, 6, 1))
+
+
+def test_edge_parameters(spark):
+    from clubhouse.operators import analytics, reports, sketches
+    from clubhouse.sources.club import read_club
+    from tests.conftest import TINY
+
+    db = read_club(spark, TINY)
+    assert reports.member_ledger(db, []).isEmpty()
+    assert reports.member_ledger(db, ["  no-such-member "]).isEmpty()
+    assert reports.new_signups(db, D(2020, 1, 1), D(2019, 1, 1)).isEmpty()
+    assert reports.event_attendance(db, D(2020, 1, 1), D(2019, 1, 1)).isEmpty()
+    assert analytics.top_accounts_by_charges(db, 0).isEmpty()
+    assert analytics.top_events_by_attendance(db, 3).count() <= 3
+    with pytest.raises(ValueError):
+        sketches.approx_heavy_accounts(db, 0)
+    with pytest.raises(ValueError):
+        analytics.top_events_by_attendance(db, -1)
