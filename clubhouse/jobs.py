@@ -290,6 +290,13 @@ def member_activity_summary(spark, path) -> DataFrame:
     return analytics.member_activity_summary(_club(spark, path))
 
 
+RECOVERY_DAYS = 30
+
+
+def failed_payment_recovery(spark, path, days=RECOVERY_DAYS) -> DataFrame:
+    return analytics.failed_payment_recovery(_club(spark, path), days)
+
+
 def series_retention(spark, path) -> DataFrame:
     return analytics.series_retention(_club(spark, path))
 
@@ -519,6 +526,7 @@ def reference_sql() -> dict[str, str]:
         "top_accounts_by_charges": render(analytics.TOP_ACCOUNTS_BY_CHARGES_SQL, k=TOP_ACCOUNTS),
         "scan_typed_tables": ingest.SCAN_TYPED_TABLES_SQL,
         "series_retention": analytics.SERIES_RETENTION_SQL,
+        "failed_payment_recovery": render(analytics.FAILED_PAYMENT_RECOVERY_SQL, days=RECOVERY_DAYS),
         "charge_feed_stream": feeds.CHARGE_FEED_STREAM_SQL,
         "monthly_income_stream": feeds.MONTHLY_INCOME_STREAM_SQL,
         "attendance_stream": feeds.ATTENDANCE_STREAM_SQL,

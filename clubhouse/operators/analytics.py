@@ -747,3 +747,73 @@ SELECT series_id, count(*) AS attendees, count(CASE WHEN n >= 2 THEN 1 END) AS r
        count(CASE WHEN n >= 2 THEN 1 END) / count(*) AS return_rate
 FROM per GROUP BY series_id
 """
+
+
+def failed_payment_recovery(db: Tables, days: int = 30) -> DataFrame:
+    """Per month: failed billings, and how many the member made good within `days`.
+
+    A failed billing is a transaction whose result is Declined, Invalid Card
+    or Invalid Account. It is recovered when the same member (ids trimmed
+    and upper-cased) has a successful charge dated in (d, d + days], d
+    being the transaction date.
+
+    Success dates are kept per member and `days`-long bucket (distinct
+    days, so at most `days` dates per bucket), and each failure meets only
+    its own bucket and the next one, tested with an array predicate: no
+    member-wide window and no failure x success pairs.
+    """
+    if days < 1:
+        raise ValueError(f"days must be at least 1, not {days}")
+    epoch = F.lit(dt.date(1970, 1, 1))
+    tx = db["member_transactions"].select("tran_id", member_key("member_id").alias("_mk"))
+    ok_days = (
+        db["account_charges"].where(F.col("success")).select("tran_id", "charge_date")
+        .join(tx, "tran_id")
+        .select("_mk", "charge_date")
+        .distinct()
+    )
+    buckets = ok_days.groupBy(
+        "_mk", F.floor(F.datediff("charge_date", epoch) / days).alias("_b")
+    ).agg(F.collect_set("charge_date").alias("_dates"))
+    failed = db["member_transactions"].where(in_codes("result", FAILED_RESULTS)).select(
+        "tran_id", member_key("member_id").alias("_mk"), "transaction_date",
+        F.floor(F.datediff("transaction_date", epoch) / days).alias("_b"),
+    )
+    this = buckets.select("_mk", "_b", F.col("_dates").alias("_this"))
+    after = buckets.select("_mk", (F.col("_b") - 1).alias("_b"), F.col("_dates").alias("_next"))
+    d = F.col("transaction_date")
+
+    def within(c):
+        return (c > d) & (c <= F.date_add(d, days))
+
+    recovered = F.coalesce(F.exists("_this", within), F.lit(False)) | F.coalesce(
+        F.exists("_next", within), F.lit(False)
+    )
+    return (
+        failed.join(this, ["_mk", "_b"], "left").join(after, ["_mk", "_b"], "left")
+        .groupBy(month_start("transaction_date").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("failed"),
+            F.count(F.when(recovered, 1)).alias("recovered"),
+        )
+        .select("month", "failed", "recovered", (F.col("recovered") / F.col("failed")).alias("recovery_rate"))
+    )
+
+
+FAILED_PAYMENT_RECOVERY_SQL = """
+WITH ok AS (SELECT DISTINCT upper(trim(t.member_id)) AS mk, c.charge_date
+            FROM account_charges c JOIN member_transactions t ON t.tran_id = c.tran_id
+            WHERE c.success),
+failed AS (SELECT tran_id, upper(trim(member_id)) AS mk, transaction_date FROM member_transactions
+           WHERE lower(trim(result)) IN ('declined', 'invalid card', 'invalid account'))
+SELECT CAST(date_trunc('month', f.transaction_date) AS DATE) AS month, count(*) AS failed,
+       count(CASE WHEN EXISTS (SELECT 1 FROM ok WHERE ok.mk = f.mk
+                                 AND ok.charge_date > f.transaction_date
+                                 AND ok.charge_date <= f.transaction_date + $days) THEN 1 END)
+         AS recovered,
+       count(CASE WHEN EXISTS (SELECT 1 FROM ok WHERE ok.mk = f.mk
+                                 AND ok.charge_date > f.transaction_date
+                                 AND ok.charge_date <= f.transaction_date + $days) THEN 1 END)
+         / count(*) AS recovery_rate
+FROM failed f GROUP BY 1
+"""
