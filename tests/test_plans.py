@@ -21,6 +21,7 @@ REPORTS = [
     "revenue_by_plan_month", "cohort_retention", "decline_rate_by_card_type", "staff_event_load",
     "series_summary", "member_activity_summary", "dunning_list", "approx_attendees_by_month",
     "approx_charge_quantiles", "top_accounts_by_charges", "top_events_by_attendance",
+    "series_retention", "failed_payment_recovery",
 ]
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
@@ -88,7 +89,8 @@ SKEW_SETTINGS = {
 
 
 @pytest.mark.parametrize("name", ["member_lifetime_value", "revenue_by_plan_month", "check_charge_accounts",
-                                  "check_foreign_keys", "attendance_by_topic", "decline_rate_by_card_type"])
+                                  "check_foreign_keys", "attendance_by_topic", "decline_rate_by_card_type",
+                                  "failed_payment_recovery"])
 def test_results_survive_forced_skew_splitting(spark, name):
     # Hot keys (the house account and card, busy events) are split across tasks here.
     expected = rows_of_spark(getattr(jobs, name)(spark, ODD))
