@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from clubhouse.operators import billing
+from clubhouse.operators import billing, reports
 from clubhouse.operators.updates import RefusedChange
 from clubhouse.plans import changes, loads
 from clubhouse.plans.billing_run import run_billing
@@ -206,3 +206,31 @@ def test_loaded_tables_break_no_rule(spark, loaded_root):
     assert rules.check_domains(db).isEmpty()
     assert rules.check_primary_keys(db).isEmpty()
     assert rules.check_foreign_keys(db).isEmpty()
+
+
+def test_address_change_through_the_report_touches_only_visible_rows(spark):
+    root = fresh_root()
+    loads.load_warehouse(spark, TINY, root)
+    wh = Warehouse(spark, root)
+    db = wh.club()
+    visible = {r["address_id"] for r in reports.current_paid_members(db).select("address_id").collect()}
+    hidden = db["addresses"].where(~F.col("address_id").isin(list(visible))).select("address_id", "city").collect()
+    assert visible and hidden
+    # Every report row moves to a made-up city; rows outside the report keep theirs.
+    changed = changes.update_paid_members(spark, root, F.lit(True), {"city": F.lit("Testville")})
+    assert {r["address_id"] for r in changed.collect()} == visible
+    after = {r["address_id"]: r["city"] for r in wh.club()["addresses"].collect()}
+    assert all(after[a] == "Testville" for a in visible)
+    assert all(after[r["address_id"]] == r["city"] for r in hidden)
+
+
+def test_error_paths(spark, loaded_root):
+    from clubhouse.sources.ingest import ingest_rows
+
+    raw = spark.createDataFrame([("1", "x")], "a string, b string")
+    with pytest.raises(ValueError):
+        ingest_rows(raw, "member_transactions", by="position")
+    with pytest.raises(ValueError):
+        ingest_rows(raw, "member_transactions", by="name")
+    with pytest.raises(KeyError):
+        Warehouse(spark, loaded_root).read("no_such_table")
