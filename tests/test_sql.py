@@ -51,3 +51,18 @@ def test_income_over_years_sums_to_the_whole_range(spark, db):
              LATERAL monthly_income(make_date(y.year, 1, 1), make_date(y.year, 12, 31)) i
     """)
     assert rows_of_spark(by_year) == rows_of_spark(reports.monthly_income(db, BEGIN, dt.date(2025, 12, 31)))
+
+
+def test_register_names_every_table_view_and_function(spark):
+    names = sql.register(spark, read_club(spark, ODD), AS_OF)
+    assert {"members", "account_charges", "renewal_list", "all_events"} <= set(names)
+    assert set(sql.TABLE_FUNCTIONS) <= set(names)
+    assert spark.sql("SELECT club_date('02-30-2024') IS NULL AS bad, member_key(' m1 ') AS mk").first() == (True, "M1")
+
+
+def test_job_parameters_override_by_keyword(spark):
+    from clubhouse import jobs
+
+    one_month = jobs.monthly_income(spark, ODD, begin=dt.date(2020, 3, 1), end=dt.date(2020, 3, 31))
+    months = {r["month"] for r in one_month.collect()}
+    assert months <= {dt.date(2020, 3, 1)}
