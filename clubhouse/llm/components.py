@@ -1,0 +1,39 @@
+"""Connected components of a graph too large for one machine."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from clubhouse.sources.club import checkpoint_root
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """(node, root) for every node of `links` (a long, b long); root is the least node of its component.
+
+    Every node points to its least neighbour if that is smaller, the pointers
+    are followed once more, and the links are redrawn between the nodes pointed
+    to. Each round at least halves the nodes that still have links, so a few
+    rounds do. Rounds are checkpointed, which cuts the plan and survives lost
+    executors. A node with many links costs one partial row a task.
+    """
+    checkpoint_root(links.sparkSession)
+    links = links.where(F.col("a") != F.col("b")).distinct().checkpoint()
+    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    labels = both.select(F.col("a").alias("node")).distinct().withColumn("root", F.col("node"))
+    while not links.isEmpty():
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        step = both.groupBy(F.col("a").alias("from")).agg(F.min("b").alias("least"))
+        step = step.select("from", F.least("from", "least").alias("to")).checkpoint()
+        ahead = step.select(F.col("from").alias("to"), F.col("to").alias("next"))
+        step = step.join(ahead, "to").select("from", F.col("next").alias("to")).checkpoint()
+        to = lambda column: step.select(F.col("from").alias(column), F.col("to").alias(f"{column}_to"))
+        links = (
+            links.join(to("a"), "a").join(to("b"), "b")
+            .select(F.col("a_to").alias("a"), F.col("b_to").alias("b"))
+            .where(F.col("a") != F.col("b")).distinct().checkpoint()
+        )
+        labels = labels.join(to("root"), "root", "left").select(
+            "node", F.coalesce("root_to", "root").alias("root")
+        ).checkpoint()
+    return labels
