@@ -266,7 +266,7 @@ def update_paid_members(
     )
     new_rows = updated.drop("_hit")
     if table == "members":
-        leaving = updated.where(hit & ~paid_member_filter())
+        leaving = updated.where(hit & ~F.coalesce(paid_member_filter(), F.lit(False)))
         if not leaving.limit(1).isEmpty():
             raise RefusedChange("the update would take members out of the current paid members")
     after = db.with_tables(**{table: new_rows}) if hasattr(db, "with_tables") else {**db, table: new_rows}

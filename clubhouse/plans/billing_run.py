@@ -3,17 +3,18 @@
 One run covers a range of days (one day for the daily run, many for a
 backfill):
 
-1. If a staged plan for the range exists from an interrupted run, it is
-   reused, so keys stay those first handed out. Otherwise the billing plan
-   is computed once and staged under `_runs/billing/<first>_<last>`.
-2. Days are published in date order. For each day not yet marked done:
-   the day's charges are appended first, then its transactions, then a
-   done marker. Rows already present (by key) are skipped, so a stop
-   between the two appends is finished by the restart without a second
-   bill.
-
-Readers that see a day's transactions therefore always see its charges.
-A rerun after completion finds every billed member already billed.
+1. The billing plan is computed once and staged in a folder of its own under
+   `_runs/billing/<first>_<last>`; a marker names it when it is complete. A
+   restart goes on with the last complete plan.
+2. A restart first compares the plan with what was written since. A member
+   whom another job billed that day is not billed again, and keys that
+   another job took are replaced by new ones, in a new staged plan.
+3. Days are published in date order: the day's transactions, then its
+   charges, then a done marker. Rows already present are skipped, so a stop
+   in between is finished by the restart without a second bill.
+
+Once every day is done, another run reports the members as already billed.
+One run at a time may write to a warehouse.
 """
 
 from __future__ import annotations
@@ -23,16 +24,78 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clubhouse.functions.columns import member_key
 from clubhouse.operators import billing
-from clubhouse.sources.warehouse import Warehouse
+from clubhouse.operators.identity import max_key, number_rows
+from clubhouse.sources.club import checkpoint_root, table_location
+from clubhouse.sources.warehouse import Warehouse, new_version
 
 
 def _days(first: dt.date, last: dt.date) -> list[dt.date]:
     return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
 
 
-def _missing(rows: DataFrame, present: DataFrame, key: str) -> DataFrame:
-    return rows.join(present.select(key), key, "left_anti")
+def _missing(rows: DataFrame, present: DataFrame, key: str, date: str, day: dt.date) -> DataFrame:
+    """Rows whose key the table lacks, looking only at the day's rows."""
+    return rows.join(present.where(F.col(date) == F.lit(day)).select(key), key, "left_anti")
+
+
+def stage_plan(wh: Warehouse, run: str, plan: DataFrame) -> DataFrame:
+    """Write a plan to a fresh folder, and name it once it is complete."""
+    attempt = new_version()
+    plan.write.parquet(f"{run}/{attempt}")
+    wh.spark.createDataFrame([(attempt,)], "attempt string").write.mode("append").parquet(f"{run}/staged")
+    return wh.spark.read.parquet(f"{run}/{attempt}")
+
+
+def staged_plan(wh: Warehouse, run: str) -> DataFrame | None:
+    """The last complete plan of a run, if there is one."""
+    if not wh.exists(f"{run}/staged"):
+        return None
+    attempt = wh.spark.read.parquet(f"{run}/staged").agg(F.max("attempt")).first()[0]
+    return wh.spark.read.parquet(f"{run}/{attempt}")
+
+
+def _reconciled(wh: Warehouse, run: str, plan: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """The plan with other jobs' bills and keys taken into account."""
+    db = wh.club()
+    ids = plan.agg(*[f(c).alias(f"{f.__name__}_{c}") for c in ("tran_id", "charge_id") for f in (F.min, F.max)]).first()
+    if ids["min_tran_id"] is None:
+        return plan
+    tx, charges = db["member_transactions"], db["account_charges"]
+    owners = tx.where(F.col("tran_id").between(ids["min_tran_id"], ids["max_tran_id"])).select(
+        "tran_id", F.struct(member_key("member_id").alias("m"), F.col("transaction_date").alias("d")).alias("_owner")
+    )
+    charged = charges.where(F.col("charge_id").between(ids["min_charge_id"], ids["max_charge_id"])).select(
+        "charge_id", F.col("tran_id").alias("_charged")
+    ).dropDuplicates(["charge_id"])
+    billed = tx.where(F.col("transaction_date").between(F.lit(first), F.lit(last))).select(
+        F.struct(member_key("member_id").alias("m"), F.col("transaction_date").alias("d")).alias("_bill"),
+        F.lit(True).alias("_elsewhere"),
+    ).distinct()
+    own = F.struct(member_key("member_id").alias("m"), F.col("billing_date").alias("d"))
+    state = (
+        plan.withColumn("_bill", own)
+        .join(owners, "tran_id", "left").join(charged, "charge_id", "left").join(billed, "_bill", "left")
+        .withColumn("_ours", F.coalesce(F.col("_owner") == F.col("_bill"), F.lit(False)))
+        .withColumn("_other", (F.col("status") == "billed") & ~F.col("_ours") & F.col("_elsewhere").isNotNull())
+        .withColumn("_tran", (F.col("status") == "billed") & F.col("_owner").isNotNull() & ~F.col("_ours"))
+        .withColumn("_charge", F.col("_tran") | F.coalesce(F.col("_charged") != F.col("tran_id"), F.lit(False)))
+        .checkpoint()
+    )
+    if state.where(F.col("_other") | F.col("_charge")).isEmpty():
+        return plan
+    next_tran = max(max_key(tx, "tran_id", table_location(db, "member_transactions")), ids["max_tran_id"])
+    next_charge = max(max_key(charges, "charge_id", table_location(db, "account_charges")), ids["max_charge_id"])
+    numbered = number_rows(state, [(~F.col("_charge")).cast("int"), "billing_date", "member_id"], name="_n")
+    tran = F.when(F.col("_tran"), F.col("_n") + next_tran).otherwise(F.col("tran_id"))
+    charge = F.when(F.col("_charge"), F.col("_n") + next_charge).otherwise(F.col("charge_id"))
+    fixed = numbered.withColumns({
+        "tran_id": F.when(~F.col("_other"), tran),
+        "charge_id": F.when(~F.col("_other"), charge),
+        "status": F.when(F.col("_other"), F.lit("already_billed")).otherwise(F.col("status")),
+    })
+    return stage_plan(wh, run, fixed.select(*plan.columns))
 
 
 def run_billing(
@@ -41,25 +104,24 @@ def run_billing(
     """Bill every day of [first, last] into the warehouse; return the statuses."""
     last = last or first
     wh = Warehouse(spark, root)
+    checkpoint_root(spark)
     run = wh.run_folder("billing", f"{first.isoformat()}_{last.isoformat()}")
-    plan_path, done_path = f"{run}/plan", f"{run}/done"
-    if not wh.exists(plan_path):
-        billing.billing_plan(wh.club(), first, last).write.parquet(plan_path)
-    plan = spark.read.parquet(plan_path)
-    done = set()
-    if wh.exists(done_path):
-        done = {r["billing_date"] for r in spark.read.parquet(done_path).collect()}
-    for day in _days(first, last):
-        if day in done:
-            continue
+    done_path = f"{run}/done"
+    done = {r["billing_date"] for r in spark.read.parquet(done_path).collect()} if wh.exists(done_path) else set()
+    to_do = [day for day in _days(first, last) if day not in done]
+    if not to_do:
+        return billing.daily_billing_backfill(wh.club(), first, last)
+    plan = staged_plan(wh, run)
+    if plan is None:
+        plan = stage_plan(wh, run, billing.billing_plan(wh.club(), first, last))
+    else:
+        plan = _reconciled(wh, run, plan, first, last)
+    for day in to_do:
         todays = plan.where(F.col("billing_date") == F.lit(day))
         db = wh.club()
-        charges = _missing(billing.new_charges(todays), db["account_charges"], "charge_id").withColumn(
-            "received_at", F.col("charge_date").cast("timestamp_ntz")
-        )
-        wh.append("account_charges", charges)
-        db = wh.club()
-        tx = _missing(billing.new_transactions(todays), db["member_transactions"], "tran_id")
-        wh.append("member_transactions", tx)
+        tx = billing.new_transactions(todays)
+        wh.append("member_transactions", _missing(tx, db["member_transactions"], "tran_id", "transaction_date", day))
+        charges = billing.new_charges(todays).withColumn("received_at", F.col("charge_date").cast("timestamp_ntz"))
+        wh.append("account_charges", _missing(charges, db["account_charges"], "charge_id", "charge_date", day))
         spark.createDataFrame([(day,)], "billing_date date").write.mode("append").parquet(done_path)
     return billing.statuses(plan, with_date=True)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clubhouse.functions.columns import text_key
 
-from clubhouse.operators import updates
+from clubhouse.operators import rules, updates
 from clubhouse.operators.updates import RefusedChange
 from clubhouse.plans.loads import canonical_rows, tag_rules
 from clubhouse.sources.club import checkpoint_root
@@ -70,9 +70,13 @@ def update_paid_members(
 ) -> DataFrame:
     """Update members or addresses through the current-paid-members report."""
     wh = Warehouse(spark, root)
-    table, rows, changed = updates.update_paid_members(wh.club(), where, values)
+    db = wh.club()
+    table, rows, changed = updates.update_paid_members(db, where, values)
     checkpoint_root(spark)
     rows = rows.checkpoint()
+    spec = TABLES[table]
+    if _breaks_rule(spec, rows.join(changed.select(*spec.key), list(spec.key), "left_semi"), db, own_keys=False):
+        raise RefusedChange(f"{table}: the update breaks a rule and was not applied")
     wh.replace({table: rows})
     return changed
 
@@ -80,18 +84,36 @@ def update_paid_members(
 # ---------------------------------------------------------------- any table
 
 
-def _violations(spec, rows: DataFrame, db: Mapping[str, DataFrame]) -> DataFrame:
-    """Rule violations of a batch: row rules, repeated keys, missing parents."""
-    tagged = tag_rules(spec, rows, {t: db[t] for t in db})
-    return tagged.where(F.size("_rules") > 0)
+def _breaks_rule(spec, rows: DataFrame, db, own_keys: bool = True) -> bool:
+    """Whether a batch breaks a row rule, repeats a key, lacks a parent, or breaks a rule across tables.
+
+    `own_keys` false leaves out repeated keys, which an update cannot cause.
+    """
+    tagged = tag_rules(spec, rows, {t: db[t] for t in db if t != spec.name or own_keys})
+    broken = F.col("_rules") if own_keys else F.array_remove("_rules", "primary_key")
+    if not tagged.where(F.size(broken) > 0).isEmpty():
+        return True
+    after = db.with_tables(**{spec.name: rows})
+    today = dt.date.today()
+    checks = {
+        "members": [lambda: rules.check_member_dates(after, today)],
+        "other_payment": [lambda: rules.check_online_accounts(after), lambda: rules.check_bank_accounts(after)],
+        "account_charges": [
+            lambda: rules.check_charge_accounts(after),
+            lambda: rules.check_expired_cards(after, today, dt.date(1900, 1, 1)),
+        ],
+        "club_events": [lambda: rules.check_series_admins(after)],
+    }
+    return any(not check().isEmpty() for check in checks.get(spec.name, []))
 
 
 def validated_insert(spark: SparkSession, root: str, table: str, rows: DataFrame) -> DataFrame:
     """Append a batch to any table only if every rule holds; one bad row refuses it.
 
     Checked: required columns, declared bounds and domains, keys repeated in
-    the batch or already in the table, and references to parents. Member ids
-    and coded values are stored in canonical form.
+    the batch or already in the table, references to parents, member dates,
+    payment account shapes, charge accounts, expired cards and series
+    administrators. Member ids and coded values are stored in canonical form.
     """
     spec = TABLES[table]
     wh = Warehouse(spark, root)
@@ -106,7 +128,7 @@ def validated_insert(spark: SparkSession, root: str, table: str, rows: DataFrame
         ])
 
     taken = keyed(batch).join(keyed(db[table]), [f"_k{i}" for i in range(len(spec.key))], "left_semi")
-    if not taken.isEmpty() or not _violations(spec, batch, db).isEmpty():
+    if not taken.isEmpty() or _breaks_rule(spec, batch, db):
         raise RefusedChange(f"{table}: the batch breaks a rule and was not inserted")
     wh.append(table, batch)
     return batch
@@ -133,10 +155,7 @@ def validated_update(
         "_hit",
     ).checkpoint()
     changed = updated.where(F.col("_hit")).drop("_hit")
-    others = {t: db[t] for t in db if t != table}
-    if not _violations(spec, changed, others).where(
-        ~F.exists("_rules", lambda r: r == F.lit("primary_key"))
-    ).isEmpty():
+    if _breaks_rule(spec, changed, db, own_keys=False):
         raise RefusedChange(f"{table}: the update breaks a rule and was not applied")
     wh.replace({table: updated.drop("_hit")})
     return changed

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from clubhouse.operators import billing, reports
 from clubhouse.operators.updates import RefusedChange
 from clubhouse.plans import changes, loads
-from clubhouse.plans.billing_run import run_billing
+from clubhouse.plans.billing_run import run_billing, stage_plan
 from clubhouse.sources.club import read_club
 from clubhouse.sources.warehouse import Warehouse
 from tests.conftest import SMALL, TINY
@@ -96,7 +96,10 @@ def test_billing_run_is_idempotent_and_complete(spark):
     new_ids = [r["tran_id"] for r in billed]
     per_tran = db["account_charges"].where(F.col("tran_id").isin(new_ids)).groupBy("tran_id").count()
     assert {r["count"] for r in per_tran.collect()} == {1}
-    # A second run for another range key sees them billed and writes nothing.
+    second = {r["member_id"]: r["status"] for r in run_billing(spark, root, AS_OF).collect()}
+    assert all(second[r["member_id"]] == "already_billed" for r in billed)
+    assert wh.club()["member_transactions"].count() == before_tx + len(billed)
+    # A run for another range key sees them billed and writes nothing.
     again = billing.bill_renewals(wh.club(), AS_OF).collect()
     assert {r["member_id"] for r in again if r["status"] == "already_billed"} >= {r["member_id"] for r in billed}
     assert all(r["status"] != "billed" for r in again)
@@ -109,8 +112,7 @@ def test_billing_restart_after_stop_adds_no_second_bill(spark):
     # Stop after staging the plan and appending the charges, before transactions.
     run = wh.run_folder("billing", f"{AS_OF.isoformat()}_{AS_OF.isoformat()}")
     plan = billing.billing_plan(wh.club(), AS_OF)
-    plan.write.parquet(f"{run}/plan")
-    staged = spark.read.parquet(f"{run}/plan")
+    staged = stage_plan(wh, run, plan)
     wh.append(
         "account_charges",
         billing.new_charges(staged).withColumn("received_at", F.col("charge_date").cast("timestamp_ntz")),
@@ -180,8 +182,7 @@ def test_backfill_resumes_from_first_day_not_written(spark):
     first, last = dt.date(2025, 6, 5), dt.date(2025, 6, 7)
     run = wh.run_folder("billing", f"{first.isoformat()}_{last.isoformat()}")
     plan = billing.billing_plan(wh.club(), first, last)
-    plan.write.parquet(f"{run}/plan")
-    staged = spark.read.parquet(f"{run}/plan")
+    staged = stage_plan(wh, run, plan)
     # The first day was written completely before the stop.
     day1 = staged.where(F.col("billing_date") == F.lit(first))
     wh.append("account_charges", billing.new_charges(day1).withColumn(
@@ -234,3 +235,62 @@ def test_error_paths(spark, loaded_root):
         ingest_rows(raw, "member_transactions", by="name")
     with pytest.raises(KeyError):
         Warehouse(spark, loaded_root).read("no_such_table")
+
+
+def test_billing_restart_after_other_jobs_wrote(spark):
+    root = fresh_root()
+    loads.load_warehouse(spark, SMALL, root)
+    wh = Warehouse(spark, root)
+    run = wh.run_folder("billing", f"{AS_OF.isoformat()}_{AS_OF.isoformat()}")
+    # A first attempt stopped while it was being staged; a second one was staged, and wrote one transaction.
+    billing.billing_plan(wh.club(), AS_OF).limit(1).write.parquet(f"{run}/v-0")
+    staged = stage_plan(wh, run, billing.billing_plan(wh.club(), AS_OF))
+    billed = sorted(staged.where("status = 'billed'").collect(), key=lambda r: r["tran_id"])
+    assert len(billed) > 3
+    first = staged.where(F.col("tran_id") == billed[0]["tran_id"])
+    wh.append("member_transactions", billing.new_transactions(first))
+    # Another job then took the second key for an unrelated day, and billed the last member itself.
+    schema = wh.club()["member_transactions"].schema
+    other = [
+        (billed[1]["tran_id"], dt.date(2025, 1, 1), billed[2]["member_id"], "Pending"),
+        (billed[-1]["tran_id"] + 50, AS_OF, billed[-1]["member_id"], "Pending"),
+    ]
+    wh.append("member_transactions", spark.createDataFrame(other, "tran_id long, transaction_date date, member_id string, result string").select(*schema.names))
+    statuses = {r["member_id"]: r for r in run_billing(spark, root, AS_OF).collect()}
+    assert statuses[billed[-1]["member_id"]]["status"] == "already_billed"
+    db = wh.club()
+    members = [r["member_id"] for r in billed]
+    todays = db["member_transactions"].where((F.col("transaction_date") == F.lit(AS_OF)) & F.col("member_id").isin(members))
+    assert sorted(r["member_id"] for r in todays.collect()) == sorted(members)
+    charged = db["account_charges"].join(todays.select("tran_id"), "tran_id", "left_semi").collect()
+    assert len({r["tran_id"] for r in charged}) == len(charged) == len(members) - 1
+    assert db["member_transactions"].groupBy("tran_id").count().where("count > 1").isEmpty()
+
+
+def test_every_rule_refuses_its_write(spark, loaded_root):
+    wh = Warehouse(spark, loaded_root)
+    db = wh.club()
+    member = db["members"].where("is_current AND subscription_level = 4").first()["member_id"]
+    pay = "account_id long, member_id string, account_type string, account_number string, account_email string"
+    bank = spark.createDataFrame([(10**12, member, "Bank", None, "made-up@example.com")], pay)
+    online = spark.createDataFrame([(10**12, member, "PayPal", "12345", None)], pay)
+    charge = db["account_charges"].limit(1).withColumn("charge_id", F.lit(10**12))
+    expired = db["card_payment"].where("expiration_date < DATE'2020-01-01'").first()["card_number"]
+    series = db["club_events"].where("series IS NOT NULL").limit(1).withColumn("event_id", F.lit(10**12)).withColumn(
+        "series", F.col("series").withField("admin_id", F.lit(db["event_staff"].where("staff_type = 'Organizer'").first()["staff_id"]))
+    )
+    refused = {
+        "other_payment": [bank, online],
+        "account_charges": [charge.withColumn("account_identification", F.lit(x)) for x in ("no-such-account", expired)],
+        "club_events": [series],
+        "members": [db["members"].limit(1).withColumns({"member_id": F.lit("M999999999"), "join_date": F.lit("02-30-2020")})],
+    }
+    for table, batches in refused.items():
+        before = db[table].count()
+        for batch in batches:
+            with pytest.raises(RefusedChange):
+                changes.validated_insert(spark, loaded_root, table, batch)
+        assert wh.club()[table].count() == before
+    for level in (F.lit(None).cast("int"), F.lit(99)):
+        with pytest.raises(RefusedChange):
+            changes.update_paid_members(spark, loaded_root, F.col("member_id") == member, {"subscription_level": level})
