@@ -353,9 +353,8 @@ FROM ch JOIN brands b ON b.num = ch.num GROUP BY b.card_type
 
 def duplicate_successful_charges(db: Tables) -> DataFrame:
     """Several successful charges to one account, for one amount, on one day."""
-    ok = unique_charges(db, "account_identification", "charge_date", "charge_total", "success").where(
-        F.col("success")
-    )
+    successful = {"account_charges": db["account_charges"].where(F.col("success"))}
+    ok = unique_charges(successful, "account_identification", "charge_date", "charge_total")
     return (
         ok.groupBy(
             F.rtrim("account_identification").alias("account_identification"),

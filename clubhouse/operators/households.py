@@ -29,8 +29,6 @@ from clubhouse.sources.club import checkpoint_root
 
 Tables = Mapping[str, DataFrame]
 
-MAX_ROUNDS = 64
-
 
 def contact_edges(db: Tables) -> DataFrame:
     """(mk, link) for every member's phone number and mailing address key."""
@@ -50,7 +48,7 @@ def contact_edges(db: Tables) -> DataFrame:
     return phones.unionByName(addresses).join(members, "mk", "left_semi").distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(mk, label) with label the least mk of the member's component.
 
     `edges` holds (mk, link); members appear only through their links.
@@ -58,12 +56,12 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     checkpoint_root(edges.sparkSession)
     edges = edges.checkpoint()
     labels = edges.select("mk").distinct().withColumn("label", F.col("mk")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         link_label = edges.join(labels, "mk").groupBy("link").agg(F.min("label").alias("ll"))
         proposed = edges.join(link_label, "link").groupBy("mk").agg(F.min("ll").alias("p"))
         stepped = labels.join(proposed, "mk", "left").select(
             "mk", F.least("label", F.coalesce("p", "label")).alias("label")
-        )
+        ).checkpoint()
         hop = stepped.select(F.col("mk").alias("label"), F.col("label").alias("hop"))
         jumped = stepped.join(hop, "label", "left").select(
             "mk", F.least("label", F.coalesce("hop", "label")).alias("label")
@@ -74,7 +72,6 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
         labels = jumped
         if changed == 0:
             return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
 def contact_households(db: Tables) -> DataFrame:

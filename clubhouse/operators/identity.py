@@ -13,7 +13,6 @@ even if an executor is lost and a partition is recomputed.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -72,27 +71,22 @@ def number_rows(
     )
 
 
-@contextmanager
-def footer_aggregates(spark: SparkSession):
-    """Read Parquet through the source that answers MIN/MAX/COUNT from file footers.
+def footer_session(spark: SparkSession) -> SparkSession:
+    """A session of its own that answers MIN/MAX/COUNT over Parquet from file footers.
 
-    Switches the session to the DataSource V2 Parquet reader with aggregate
-    pushdown for the duration of the block, then restores both settings.
+    It uses the DataSource V2 Parquet reader with aggregate pushdown; queries
+    planned in `spark` meanwhile keep the normal reader.
     """
-    conf = spark.conf
-    names = ("spark.sql.sources.useV1SourceList", "spark.sql.parquet.aggregatePushdown")
-    old = {n: conf.get(n, None) for n in names}
-    v1 = [s for s in (old[names[0]] or "").split(",") if s.strip().lower() != "parquet"]
-    conf.set(names[0], ",".join(v1))
-    conf.set(names[1], "true")
-    try:
-        yield
-    finally:
-        for n, v in old.items():
-            if v is None:
-                conf.unset(n)
-            else:
-                conf.set(n, v)
+    session = spark.newSession()
+    v1 = (spark.conf.get("spark.sql.sources.useV1SourceList", None) or "").split(",")
+    session.conf.set("spark.sql.sources.useV1SourceList", ",".join(s for s in v1 if s.strip().lower() != "parquet"))
+    session.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+    return session
+
+
+def lacks_statistics(error: Exception) -> bool:
+    """Whether a footer read failed because a file has no usable statistics."""
+    return "to false and execute again" in str(error)
 
 
 def flat_schema(schema: T.StructType) -> bool:
@@ -116,10 +110,10 @@ def max_key(df: DataFrame, column: str, path: str | None = None) -> int:
     if path is not None and flat_schema(df.schema):
         spark = df.sparkSession
         try:
-            with footer_aggregates(spark):
-                row = spark.read.parquet(path).agg(F.max(column).alias("m")).first()
-        except Exception:  # files without usable statistics: aggregate the column instead
-            row = None
+            row = footer_session(spark).read.parquet(path).agg(F.max(column).alias("m")).first()
+        except Exception as error:
+            if not lacks_statistics(error):
+                raise
     if row is None:
         row = df.agg(F.max(column).alias("m")).first()
     return int(row["m"]) if row and row["m"] is not None else 0
@@ -133,7 +127,7 @@ def assign_identity(db: Mapping[str, DataFrame]) -> DataFrame:
     """
     tx = db["member_transactions"]
     members = db["members"].select("member_id", member_key("member_id").alias("_mk"))
-    seen = tx.select(member_key("member_id").alias("_mk"))
+    seen = tx.select(member_key("member_id").alias("_mk")).distinct()  # a member may own most rows
     batch = members.join(seen, "_mk", "left_anti").drop("_mk")
     start = max_key(tx, "tran_id", table_location(db, "member_transactions"))
     return number_rows(batch, ["member_id"], start=start, name="tran_id").select(

@@ -38,16 +38,16 @@ def scan_typed_tables(spark: SparkSession, path: str, tables: Iterable[str] = tu
     tables with lists or structs are counted by scanning them. All tables
     are profiled in one job.
     """
-    from clubhouse.operators.identity import flat_schema, footer_aggregates
+    from clubhouse.operators.identity import flat_schema, footer_session, lacks_statistics
 
-    def profile(name: str, flat: bool) -> DataFrame:
+    def profile(session: SparkSession, name: str, flat: bool) -> DataFrame:
         spec = TABLES[name]
         if flat:
             # COUNT(*) and COUNT(col) alone: answerable from footer statistics.
-            df = spark.read.schema(spec.schema).parquet(table_path(path, name))
+            df = session.read.schema(spec.schema).parquet(table_path(path, name))
             nulls = [(F.count(F.lit(1)) - F.count(c)).alias(f"n{i}") for i, c in enumerate(spec.columns)]
         else:
-            df = read_table(spark, path, spec, check=False)
+            df = read_table(session, path, spec, check=False)
             nulls = [F.count(F.when(F.col(c).isNull(), 1)).alias(f"n{i}") for i, c in enumerate(spec.columns)]
         stats = df.agg(F.count(F.lit(1)).alias("row_count"), *nulls)
         pairs = ", ".join(f"'{c}', n{i}" for i, c in enumerate(spec.columns))
@@ -62,16 +62,18 @@ def scan_typed_tables(spark: SparkSession, path: str, tables: Iterable[str] = tu
     flat = {n: flat_schema(TABLES[n].schema) for n in names}
 
     def collect_all(use_footers: bool) -> list:
-        parts = [profile(n, flat[n] and use_footers) for n in names]
+        session = footer_session(spark) if use_footers else spark
+        parts = [profile(session, n, flat[n] and use_footers) for n in names]
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
         return out.collect()
 
     try:
-        with footer_aggregates(spark):
-            rows = collect_all(use_footers=True)
-    except Exception:  # files without usable statistics: count every table by scanning
+        rows = collect_all(use_footers=True)
+    except Exception as error:
+        if not lacks_statistics(error):
+            raise
         rows = collect_all(use_footers=False)
     return spark.createDataFrame(
         [tuple(r) for r in rows], "table_name string, column_name string, row_count bigint, null_count bigint"
