@@ -12,6 +12,7 @@ shuffled, added up in each task first.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -91,11 +92,12 @@ def bucket_weights(docs: DataFrame, trusted: DataFrame, number: int = BUCKETS) -
         marked.select(F.explode(_let(words(F.col("text")), lambda w: buckets(w, number))).alias("bucket"), "t")
         .groupBy("bucket").agg(F.count("t").alias("trusted"), F.count(F.lit(1)).alias("all"))
     )
-    frame = docs.sparkSession.range(number).select(F.col("id").cast("int").alias("bucket")).join(counts, "bucket", "left")
-    both = frame.select("bucket", *[(F.coalesce(c, F.lit(0)) + 1).alias(c) for c in ("trusted", "all")])
-    sums = both.agg(F.sum("trusted").alias("trusted"), F.sum("all").alias("all")).first()
-    weight = F.log(F.col("trusted") / sums["trusted"]) - F.log(F.col("all") / sums["all"])
-    return [r.w for r in both.select("bucket", weight.alias("w")).orderBy("bucket").collect()]
+    trusted_count, all_count = [1] * number, [1] * number
+    for r in counts.collect():  # one row a bucket
+        trusted_count[r.bucket] += r.trusted
+        all_count[r.bucket] += r["all"]
+    scale = math.log(sum(all_count) / sum(trusted_count))
+    return [scale + math.log(t / a) for t, a in zip(trusted_count, all_count)]
 
 
 def likelihood_ratio(w: Column, weights: list[float]) -> Column:
@@ -143,7 +145,7 @@ def judge_documents(docs: DataFrame, trusted: DataFrame, lost: float = 0.01) ->
         ).withColumn("base_failed", failed)
 
     sample = docs.join(F.broadcast(trusted.where(half == 1)), "doc_id", "left_semi")
-    least = measured(sample).where(~F.col("base_failed")).agg(F.percentile("m.ratio", F.lit(lost))).first()[0]
+    least = measured(sample).agg(F.percentile(F.when(~F.col("base_failed"), F.col("m.ratio")), F.lit(lost))).first()[0]
     kept = ~F.col("base_failed") & (F.col("m.ratio") >= F.lit(float("-inf") if least is None else least))
     return measured(docs).select(
         "doc_id", "m.n_words", "m.word_chars", "n_symbols", "n_dup_lines", "m.n_repeat_words", "base_failed",
