@@ -9,7 +9,8 @@ else, in the same document or another. All strings are judged on the input.
 2. Distinct surroundings of each such anchor meet in one task, however often
    they occur. Their right sides, and their left sides read backwards, are
    sorted: multikey quicksort to a shallow depth, then blind tries for groups
-   that still agree.
+   that still agree. Where all surroundings of a gram are equal, there is
+   nothing to sort.
 3. The common prefixes of neighbours in both orders tell, for every offset, which
    surroundings share the whole string there.
 4. Each document receives the spans found at its anchors and loses their union.
@@ -26,14 +27,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clubhouse.llm.documents import as_bytes, slices
-from clubhouse.sources.club import checkpoint_root
+from clubhouse.sources.club import scratch_path
 
 GRAM = 128
 DIGIT = 8
 SHALLOW = 32
 BASE = 0x9E3779B97F4A7C15
 MASK = (1 << 64) - 1
-NO_ID = -(1 << 63)
 _POWERS: list[np.ndarray] = []
 
 
@@ -200,7 +200,7 @@ def _cut(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]:
     """What is left without the spans, and the number of runs removed."""
     kept, at, runs = [], 0, 0
     reached = -1
-    for begin, end in sorted(spans):
+    for begin, end in sorted((max(0, a), min(len(text), b)) for a, b in spans):
         if begin > reached:
             kept.append(text[at:begin])
             runs += 1
@@ -214,20 +214,21 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
 
     Null text counts as empty. A repeated row repeats all its passages, so both
     lose everything of `length` bytes or more. Texts shorter than that stay.
+    `docs` must give its rows in the same parts and order each time, as a table
+    read from files does.
     """
-    checkpoint_root(docs.sparkSession)
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = docs.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     text = F.coalesce("text", F.lit(""))
-    own_id = F.col("doc_id").cast("long")
-    rows = docs.select(F.coalesce(own_id, F.lit(NO_ID)).alias("doc_id"), F.xxhash64("doc_id", text).alias("row"), text.alias("text"))
+    rows = docs.select(F.col("doc_id").cast("long"), F.monotonically_increasing_id().alias("row"), text.alias("text"))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", 1_000_000):
                 which, *rest = anchors(as_bytes(part.column("text")), length)
-                own = part.select(["doc_id", "row"]).take(pa.array(which))
+                own = part.column("row").take(pa.array(which))
                 yield pa.RecordBatch.from_arrays(
-                    [*own.columns, *map(pa.array, rest)], names=["doc_id", "row", "place", "gram", "around"]
+                    [own, *map(pa.array, rest)], names=["row", "place", "gram", "around"]
                 )
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -269,28 +270,36 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
                 names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
             )
 
-    found = rows.mapInArrow(find, "doc_id long, row long, place long, gram long, around long").checkpoint()
-    distinct = found.groupBy("gram", "around").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "row", "place")).alias("first")
-    )
+    def staged(frame: DataFrame) -> DataFrame:
+        path = scratch_path(spark, "repeated-passages")
+        frame.write.parquet(path)
+        return spark.read.schema(frame.schema).parquet(path)
+
+    found = staged(rows.mapInArrow(find, "row long, place long, gram long, around long"))
     again = found.groupBy("gram").agg(F.count(F.lit(1)).alias("times")).where(F.col("times") > 1).select("gram")
+    found = staged(found.join(again, "gram"))
+    distinct = staged(
+        found.groupBy("gram", "around").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "place")).alias("first"))
+    )
+    differing = distinct.groupBy("gram").agg(F.count(F.lit(1)).alias("kinds")).where(F.col("kinds") > 1).select("gram")
     wanted = (
-        distinct.join(again, "gram")
-        .groupBy(F.col("first.doc_id").alias("doc_id"), F.col("first.row").alias("row"))
+        distinct.join(differing, "gram")
+        .groupBy(F.col("first.row").alias("row"))
         .agg(F.collect_list(F.struct(F.col("first.place").alias("place"), "gram", "around", "n")).alias("wanted"))
     )
-    repeats = (
-        rows.join(wanted, ["doc_id", "row"])
+    compared = (
+        rows.select("row", "text").join(wanted, "row")
         .select("text", "wanted")
         .mapInArrow(surroundings, "gram long, around long, n long, left binary, right binary")
         .repartition(parts, "gram")
         .mapInArrow(compare, "gram long, around long, far long, near long")
-        .distinct()
-        .checkpoint()
+    )
+    alike = distinct.join(differing, "gram", "left_anti").select(
+        "gram", "around", F.lit(length - GRAM).cast("long").alias("far"), F.lit(0).cast("long").alias("near")
     )
     spans = (
-        found.join(repeats, ["gram", "around"])
-        .groupBy("doc_id", "row")
+        found.join(compared.unionByName(alike), ["gram", "around"])
+        .groupBy("row")
         .agg(
             F.collect_set(
                 F.struct(
@@ -299,8 +308,6 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
             ).alias("spans")
         )
     )
-    return rows.join(spans, ["doc_id", "row"], "left").select(
-        F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), "text", "spans"
-    ).mapInArrow(
+    return rows.join(spans, "row", "left").select("doc_id", "text", "spans").mapInArrow(
         remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
