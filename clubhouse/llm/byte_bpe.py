@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 from collections.abc import Iterator
 from functools import cached_property
 
@@ -30,8 +31,12 @@ from clubhouse.llm.documents import as_strings, slices
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 NONE = np.int64(1) << 62
-REMEMBERED = 400_000
-CELLS = 1 << 20
+#: Spans and pieces that a Python worker remembers; the first ones seen hold the frequent ones.
+REMEMBERED = 900_000
+CELLS = 1 << 15  # of a tree array, so that it stays in a core's cache
+
+#: A space within or at the end of a longer run of white space.
+WIDE_GAP = re.compile(r" (?:\s|\Z)")
 
 
 class ByteBpe:
@@ -79,6 +84,10 @@ class ByteBpe:
     def known(self) -> dict[str, bytes]:
         return {}
 
+    @cached_property
+    def merged(self) -> dict[bytes, bytes]:
+        return {}
+
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of each pair, NONE where it makes no token or a side is missing (-1)."""
         keys, ranks = self.pairs
@@ -86,8 +95,8 @@ class ByteBpe:
         at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
         return np.where((keys[at] == key) & (left >= 0) & (right >= 0), ranks[at], NONE)
 
-    def _merge(self, pieces: list[bytes], width: int) -> list[np.ndarray]:
-        """Ids of pieces of at most `width` bytes, a power of two, one tree a row."""
+    def _merge(self, pieces: list[bytes], width: int) -> list[bytes]:
+        """Packed ids of pieces of at most `width` bytes, a power of two, one tree a row."""
         rows, lengths = len(pieces), np.array([len(p) for p in pieces])
         place = np.arange(width)
         symbols = np.full((rows, width + 1), -1, np.int64)  # the last column stands for "no neighbour"
@@ -120,7 +129,10 @@ class ByteBpe:
             rank = self._rank(symbols[live, behind], here)
             self._update(tree, live[has], behind[has], np.where(rank == NONE, NONE, rank * width + behind)[has])
             live = live[tree[live, 1] < NONE]
-        return [row[row >= 0] for row in symbols]
+        left = symbols >= 0
+        ids = symbols[left].astype("<u4").tobytes()
+        ends = (4 * np.cumsum(left.sum(1))).tolist()
+        return [ids[a:b] for a, b in zip([0, *ends], ends)]
 
     @staticmethod
     def _update(tree: np.ndarray, rows: np.ndarray, at: np.ndarray, value) -> None:
@@ -132,8 +144,10 @@ class ByteBpe:
 
     def encode_pieces(self, pieces: list[bytes]) -> dict[bytes, bytes]:
         """Each distinct piece's ids as little-endian unsigned 32-bit integers."""
-        out, classes = {b"": b""}, {}
-        for piece in set(pieces) - {b""}:
+        if len(self.merged) > REMEMBERED // 2:
+            self.merged.clear()
+        out, classes = self.merged, {}
+        for piece in set(pieces) - out.keys():
             if piece in self.ids:
                 out[piece] = self.ids[piece].to_bytes(4, "little")
             else:
@@ -142,11 +156,12 @@ class ByteBpe:
             step = max(1, CELLS // width)
             for i in range(0, len(members), step):
                 part = members[i : i + step]
-                out |= {p: ids.astype("<u4").tobytes() for p, ids in zip(part, self._merge(part, width))}
+                out.update(zip(part, self._merge(part, width)))
         return out
 
     def _encode_spans(self, spans: list[str]) -> list[bytes]:
-        cut = [[p.encode() for p in self.split.findall(s)] for s in spans]
+        # a space and letters are one piece
+        cut = [[s.encode()] if s[1:].isalpha() and s[0] == " " else [p.encode() for p in self.split.findall(s)] for s in spans]
         ids = self.encode_pieces([p for pieces in cut for p in pieces])
         return [b"".join(map(ids.__getitem__, pieces)) for pieces in cut]
 
@@ -157,18 +172,19 @@ class ByteBpe:
         piece, so what lies between such spaces can be encoded on its own.
         Texts with longer runs of white space are split as a whole.
         """
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
+        whole = [i for i, t in enumerate(texts) if WIDE_GAP.search(t)]
         cut = [t.split(" ") for t in texts]
-        whole = [i for i, parts in enumerate(cut) if any(not p or p[0].isspace() for p in set(parts[1:]))]
         for i in whole:
             cut[i] = [""]
-        new = list({p for parts in cut for p in parts[1:]} - self.known.keys())
+        new = list(set().union(*(parts[1:] for parts in cut)) - self.known.keys())
         self.known.update(zip(new, self._encode_spans([" " + p for p in new])))
         heads = self._encode_spans([parts[0] for parts in cut])
         out = [head + b"".join(map(self.known.__getitem__, parts[1:])) for head, parts in zip(heads, cut)]
         for i, ids in zip(whole, self._encode_spans([texts[i] for i in whole])):
             out[i] = ids
+        if len(self.known) > REMEMBERED:
+            for span in new:
+                del self.known[span]
         return out
 
     def decode(self, ids: bytes) -> bytes:

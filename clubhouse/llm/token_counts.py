@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from clubhouse.llm.byte_bpe import WIDE_GAP
 from clubhouse.llm.documents import as_strings, slices
 from clubhouse.sources.club import scratch_path
 
-REMEMBERED = 400_000
+REMEMBERED = 900_000
 SCHEMA = "content binary, tokenizer string, n_tokens long"
 
 
@@ -41,18 +42,19 @@ class Counter:
         return [len(e) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def counts(self, texts: list[str]) -> list[int]:
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
+        whole = [i for i, t in enumerate(texts) if WIDE_GAP.search(t)]
         cut = [t.split(" ") for t in texts]
-        whole = [i for i, parts in enumerate(cut) if any(not p or p[0].isspace() for p in set(parts[1:]))]
         for i in whole:
             cut[i] = [""]
-        new = list({p for parts in cut for p in parts[1:]} - self.known.keys())
+        new = list(set().union(*(parts[1:] for parts in cut)) - self.known.keys())
         self.known.update(zip(new, self._count([" " + p for p in new])))
         heads = self._count([parts[0] for parts in cut])
         out = [head + sum(map(self.known.__getitem__, parts[1:])) for head, parts in zip(heads, cut)]
         for i, n in zip(whole, self._count([texts[i] for i in whole])):
             out[i] = n
+        if len(self.known) > REMEMBERED:
+            for span in new:
+                del self.known[span]
         return out
 
 
