@@ -276,12 +276,15 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
         return spark.read.schema(frame.schema).parquet(path)
 
     found = staged(rows.mapInArrow(find, "row long, place long, gram long, around long"))
-    again = found.groupBy("gram").agg(F.count(F.lit(1)).alias("times")).where(F.col("times") > 1).select("gram")
+    # written first, so that the joins read plain shuffles and a very frequent gram can be split between tasks
+    again = staged(found.groupBy("gram").agg(F.count(F.lit(1)).alias("times")).where(F.col("times") > 1).select("gram"))
     found = staged(found.join(again, "gram"))
     distinct = staged(
         found.groupBy("gram", "around").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "place")).alias("first"))
     )
-    differing = distinct.groupBy("gram").agg(F.count(F.lit(1)).alias("kinds")).where(F.col("kinds") > 1).select("gram")
+    differing = staged(
+        distinct.groupBy("gram").agg(F.count(F.lit(1)).alias("kinds")).where(F.col("kinds") > 1).select("gram")
+    )
     wanted = (
         distinct.join(differing, "gram")
         .groupBy(F.col("first.row").alias("row"))
