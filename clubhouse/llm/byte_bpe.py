@@ -22,6 +22,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,6 +81,11 @@ class ByteBpe:
     def split(self):
         return regex.compile(self.pattern)
 
+    @cached_property
+    def library(self) -> tiktoken.Encoding:
+        """The same encoding by the tiktoken library. It fails on runs of about a million white space characters."""
+        return tiktoken.Encoding("ranks", pat_str=self.pattern, mergeable_ranks=self.ids, special_tokens={})
+
     @cached_property
     def known(self) -> dict[str, bytes]:
         return {}

@@ -14,6 +14,7 @@ commits the shards, so a lost executor leaves no partial file behind.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clubhouse.llm.byte_bpe import shared_model
+from clubhouse.llm.byte_bpe import ByteBpe, shared_model
 from clubhouse.llm.documents import as_strings, slices
 from clubhouse.sources.club import scratch_path
 
@@ -30,6 +31,8 @@ RECORD = 1024
 END = 50256
 FILLER = 0xFFFF
 ROUNDS = 6
+#: White space on which the tokenizer library may run out of stack.
+LONG_GAP = re.compile(r"\s{50000}")
 
 
 def permute(index: np.ndarray, n: int, key: int) -> np.ndarray:
@@ -67,6 +70,15 @@ def numbered(docs: DataFrame) -> tuple[Column, int]:
     return start + row.bitwiseAND(F.lit((1 << 33) - 1)), total
 
 
+def sequence(bpe: ByteBpe, text: str) -> np.ndarray:
+    """The text's token ids and an end mark, as 16-bit ids."""
+    if LONG_GAP.search(text):
+        ids = np.frombuffer(bpe.encode([text])[0], "<u4")
+    else:
+        ids = np.array(bpe.library.encode_ordinary(text), "<u4")
+    return np.append(ids, END).astype("<u2")
+
+
 def write_in_training_order(docs: DataFrame, ranks: str, path: str, key: int = 42, per_shard: int = 4096) -> DataFrame:
     """Write all rows of `docs` (doc_id, text) to `path`, and return (doc_id, slot, shard), one row a document.
 
@@ -91,13 +103,12 @@ def write_in_training_order(docs: DataFrame, ranks: str, path: str, key: int = 4
 
         for batch in batches:
             for part in slices(batch, "text"):
-                ids = model().encode(as_strings(part.column("text")))
-                for own, tokens in zip(part.column("shard").to_pylist(), ids):
+                for own, text in zip(part.column("shard").to_pylist(), as_strings(part.column("text"))):
                     if own != shard and held:
                         yield row()
                         held = []
                     shard = own
-                    held.append(np.append(np.frombuffer(tokens, "<u4").astype("<u2"), np.uint16(END)))
+                    held.append(sequence(model(), text))
         if held:
             yield row()
 

@@ -81,6 +81,14 @@ def test_permutation_is_a_bijection():
     assert training_order.permute(np.arange(1000), 1000, 7).tolist() != training_order.permute(np.arange(1000), 1000, 8).tolist()
 
 
+def test_sequences_with_long_white_space():
+    with open(os.path.join(FOLDER, "byte_bpe_50k.tiktoken"), "rb") as f:
+        bpe = byte_bpe.ByteBpe(f.read())
+    for text in ("", "a b", "a" + " " * 40_000 + "b", "a" + " " * 1_500_000 + "b"):
+        *ids, end = training_order.sequence(bpe, text).tolist()
+        assert end == training_order.END and bpe.decode(np.array(ids, "<u4").tobytes()) == text.encode()
+
+
 def test_shards_give_back_every_sequence(spark):
     ranks = os.path.join(FOLDER, "byte_bpe_50k.tiktoken")
     docs = odd_documents(spark, [(100 + i, t, None, "a") for i, t in enumerate(_texts()[:200])])
