@@ -21,7 +21,9 @@ from clubhouse.llm.byte_bpe import WIDE_GAP
 from clubhouse.llm.documents import as_strings, slices
 from clubhouse.sources.club import scratch_path
 
-REMEMBERED = 900_000
+REMEMBERED = 500_000
+#: Texts encoded at once. The library's results are many times larger than the texts.
+AT_ONCE = 2000
 SCHEMA = "content binary, tokenizer string, n_tokens long"
 
 
@@ -39,7 +41,11 @@ class Counter:
         self.known: dict[str, int] = {}
 
     def _count(self, texts: list[str]) -> list[int]:
-        return [len(e) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [
+            len(e)
+            for i in range(0, len(texts), AT_ONCE)
+            for e in self.tokenizer.encode_batch_fast(texts[i : i + AT_ONCE], add_special_tokens=False)
+        ]
 
     def counts(self, texts: list[str]) -> list[int]:
         whole = [i for i, t in enumerate(texts) if WIDE_GAP.search(t)]
