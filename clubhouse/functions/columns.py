@@ -9,7 +9,7 @@ and can be pushed into joins and aggregations.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The two layouts in which dates are typed into the member sheet.
@@ -71,6 +71,12 @@ def month_start(c: str | Column) -> Column:
     return F.trunc(col(c), "month")
 
 
+def fill_months(monthly: DataFrame) -> DataFrame:
+    """Add the months that are missing between the first and last `month`, with 0 in all other columns."""
+    span = monthly.agg(F.sequence(F.min("month"), F.max("month"), F.expr("INTERVAL 1 MONTH")).alias("months"))
+    return span.select(F.explode("months").alias("month")).join(monthly, "month", "left").fillna(0)
+
+
 def month_index(c: str | Column) -> Column:
     """Months since year zero; differences give calendar month distances."""
     c = col(c)

@@ -20,6 +20,7 @@ from clubhouse.operators import (
     households,
     identity,
     lapse_model,
+    membership,
     recommendations,
     renewals,
     reports,
@@ -30,7 +31,8 @@ from clubhouse.operators import (
 )
 from clubhouse.plans import loads
 from clubhouse.sources import ingest
-from clubhouse.sources.club import read_club, scratch_path
+from clubhouse.sources.club import read_club, read_table, scratch_path
+from clubhouse.sources.schema import MEMBERSHIP_CHANGES
 from clubhouse.streaming import feeds
 
 # Standing parameters.
@@ -250,6 +252,22 @@ def revenue_by_plan_month(spark, path) -> DataFrame:
     return analytics.revenue_by_plan_month(_club(spark, path))
 
 
+def earned_income(spark, path) -> DataFrame:
+    return analytics.earned_income(_club(spark, path))
+
+
+def membership_history(spark, path) -> DataFrame:
+    return membership.membership_history(read_table(spark, path, MEMBERSHIP_CHANGES))
+
+
+def monthly_churn(spark, path) -> DataFrame:
+    return membership.monthly_churn(read_table(spark, path, MEMBERSHIP_CHANGES))
+
+
+def topic_affinity(spark, path) -> DataFrame:
+    return topics.topic_affinity(_club(spark, path))
+
+
 def cohort_retention(spark, path) -> DataFrame:
     return analytics.cohort_retention(_club(spark, path))
 
@@ -501,6 +519,10 @@ def reference_sql() -> dict[str, str]:
         "charge_retry_profile": analytics.CHARGE_RETRY_PROFILE_SQL,
         "member_lifetime_value": analytics.MEMBER_LIFETIME_VALUE_SQL,
         "revenue_by_plan_month": analytics.REVENUE_BY_PLAN_MONTH_SQL,
+        "earned_income": analytics.EARNED_INCOME_SQL,
+        "membership_history": membership.MEMBERSHIP_HISTORY_SQL,
+        "monthly_churn": membership.MONTHLY_CHURN_SQL,
+        "topic_affinity": topics.TOPIC_AFFINITY_SQL,
         "cohort_retention": analytics.COHORT_RETENTION_SQL,
         "decline_rate_by_card_type": analytics.DECLINE_RATE_BY_CARD_TYPE_SQL,
         "duplicate_successful_charges": analytics.DUPLICATE_SUCCESSFUL_CHARGES_SQL,

@@ -24,6 +24,7 @@ from clubhouse.functions import sql as q
 from clubhouse.functions.columns import (
     FAILED_RESULTS,
     club_date,
+    fill_months,
     in_codes,
     is_code,
     member_key,
@@ -286,6 +287,65 @@ GROUP BY 1, 2
 """
 
 
+def earned_income(db: Tables) -> DataFrame:
+    """Income earned per month when payments are spread over the months their plan covers.
+
+    `deferred` is what was received but not yet earned by the end of the month.
+    Payments of one month, plan and amount are spread together.
+    """
+    amounts = (
+        counted_payments(db)
+        .groupBy(month_start("transaction_date").alias("month"), "_mk", "charge_total")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    plans = _members(db, "subscription_level").groupBy("_mk").agg(F.min("subscription_level").alias("plan"))
+    covered = F.expr("CASE plan WHEN 1 THEN 24 WHEN 2 THEN 12 WHEN 3 THEN 3 ELSE 1 END")
+    payments = amounts.join(plans, "_mk", "left").groupBy("month", "charge_total", covered.alias("months")).agg(
+        F.sum("n").alias("n")
+    )
+    earned_by = lambda k: F.round(F.col("charge_total") * k / F.col("months"), 4)
+    money = lambda c: F.sum(c).cast("decimal(29,4)")
+    k = F.col("k")
+    monthly = (
+        payments.withColumn("k", F.explode(F.sequence(F.lit(1), "months")))
+        .groupBy(F.add_months("month", k - 1).alias("month"))
+        .agg(
+            money(F.when(k == 1, F.col("charge_total") * F.col("n")).otherwise(0)).alias("received"),
+            money((earned_by(k) - earned_by(k - 1)) * F.col("n")).alias("earned"),
+        )
+    )
+    # one row a month, so a single-partition window stays small
+    so_far = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return fill_months(monthly).select(
+        "month", "received", "earned",
+        F.sum(F.col("received") - F.col("earned")).over(so_far).cast("decimal(29,4)").alias("deferred"),
+    )
+
+
+EARNED_INCOME_SQL = f"""
+WITH {_COUNTED_SQL},
+plans AS (SELECT {q.mkey('member_id')} AS mk, min(subscription_level) AS plan FROM members GROUP BY 1),
+payments AS (
+  SELECT {q.month_start('transaction_date')} AS month, CAST(charge_total * 10000 AS HUGEINT) AS units,
+         CASE plan WHEN 1 THEN 24 WHEN 2 THEN 12 WHEN 3 THEN 3 ELSE 1 END AS months
+  FROM counted c LEFT JOIN plans p ON p.mk = c.mk),
+spread AS (SELECT *, unnest(range(1, months + 1)) AS k FROM payments),
+shares AS (
+  SELECT CAST(month + to_months(CAST(k - 1 AS INTEGER)) AS DATE) AS month, CASE k WHEN 1 THEN units ELSE 0 END AS received,
+         sign(units) * ((2 * abs(units) * k + months) // (2 * months)
+                        - (2 * abs(units) * (k - 1) + months) // (2 * months)) AS earned
+  FROM spread),
+months AS (SELECT CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month FROM shares),
+monthly AS (
+  SELECT m.month, coalesce(sum(received), 0) AS received, coalesce(sum(earned), 0) AS earned
+  FROM months m LEFT JOIN shares s ON s.month = m.month GROUP BY m.month)
+SELECT month, CAST(CAST(received AS DECIMAL(29,4)) * 0.0001 AS DECIMAL(29,4)) AS received,
+       CAST(CAST(earned AS DECIMAL(29,4)) * 0.0001 AS DECIMAL(29,4)) AS earned,
+       CAST(CAST(sum(received - earned) OVER (ORDER BY month) AS DECIMAL(29,4)) * 0.0001 AS DECIMAL(29,4)) AS deferred
+FROM monthly
+"""
+
+
 def cohort_retention(db: Tables) -> DataFrame:
     """Per join-month cohort and month offset, members who paid in that month."""
     active = counted_payments(db).select("_mk", month_start("charge_date").alias("paid_month")).distinct()

@@ -26,6 +26,7 @@ from clubhouse.functions import sql as q
 from clubhouse.functions.columns import member_key, topic_key, topic_spelling
 from clubhouse.operators.identity import number_rows
 from clubhouse.operators.sizing import measured_side
+from clubhouse.sources.club import checkpoint_root
 
 Tables = Mapping[str, DataFrame]
 
@@ -141,6 +142,57 @@ GROUP BY et.interest_id, et.interest
 """
 
 
+def topic_affinity(db: Tables) -> DataFrame:
+    """Pairs of topics with a common audience, and how much more they share than chance would give.
+
+    Members who attended the same set of topics are counted together first, so
+    pairs are formed once per distinct set and not once per member.
+    """
+    catalog = catalog_with_keys(db)
+    events = measured_side(event_topic_list(db, catalog).select("interest_id", "event_id"))
+    checkpoint_root(catalog.sparkSession)
+    audiences = (
+        db["member_events"].select(member_key("member_id").alias("mk"), "event_id").dropna()
+        .join(events, "event_id")
+        .groupBy("mk").agg(F.sort_array(F.collect_set("interest_id")).alias("ids"))
+        .groupBy("ids").agg(F.count(F.lit(1)).alias("n"))
+        .checkpoint()
+    )
+    single = audiences.select(F.explode("ids").alias("id"), "ids", "n")
+    pairs = (
+        single.select(F.col("id").alias("a"), F.explode(F.filter("ids", lambda x: x > F.col("id"))).alias("b"), "n")
+        .groupBy("a", "b").agg(F.sum("n").alias("common"))
+    )
+    sizes = single.groupBy("id").agg(F.sum("n").alias("attendees"))
+    named = catalog.select(F.col("interest_id").alias("id"), "interest").join(sizes, "id")
+    side = lambda x: named.select(
+        F.col("id").alias(x), F.col("interest").alias(f"interest_{x}"), F.col("attendees").alias(f"attendees_{x}")
+    )
+    everyone = audiences.agg(F.sum("n")).scalar()
+    chance = F.col("attendees_a").cast("double") * F.col("attendees_b")
+    return pairs.join(side("a"), "a").join(side("b"), "b").select(
+        F.col("a").alias("interest_id_a"), "interest_a", F.col("b").alias("interest_id_b"), "interest_b",
+        "common", "attendees_a", "attendees_b", (F.col("common") * everyone / chance).alias("lift"),
+    )
+
+
+TOPIC_AFFINITY_SQL = f"""
+WITH {_SPELLED},
+seen AS (SELECT DISTINCT {q.mkey('a.member_id')} AS mk, c.interest_id, c.interest
+         FROM (SELECT event_id, unnest(topics) AS raw FROM club_events) e
+         JOIN catalog c ON c.topic = lower({q.topic_spelling('e.raw')})
+         JOIN member_events a ON a.event_id = e.event_id WHERE a.member_id IS NOT NULL),
+sizes AS (SELECT interest_id, count(*) AS attendees FROM seen GROUP BY 1)
+SELECT a.interest_id AS interest_id_a, a.interest AS interest_a, b.interest_id AS interest_id_b,
+       b.interest AS interest_b, count(*) AS common, any_value(x.attendees) AS attendees_a,
+       any_value(y.attendees) AS attendees_b,
+       count(*) * (SELECT count(DISTINCT mk) FROM seen) / (any_value(x.attendees) * any_value(y.attendees)) AS lift
+FROM seen a JOIN seen b ON a.mk = b.mk AND a.interest_id < b.interest_id
+JOIN sizes x ON x.interest_id = a.interest_id JOIN sizes y ON y.interest_id = b.interest_id
+GROUP BY 1, 2, 3, 4
+"""
+
+
 def check_unique_interests(db: Tables) -> DataFrame:
     """Topics typed in several spellings that a unique-name rule would merge."""
     raw = raw_topics(db).where(F.col("raw").isNotNull())

@@ -213,3 +213,10 @@ _add(TableSpec(
 
 # Parents before children: the order in which a load must publish tables.
 LOAD_ORDER = tuple(TABLES)
+
+# The membership log is only read: no load or integrity rule covers it.
+MEMBERSHIP_CHANGES = TableSpec(
+    "membership_changes",
+    _schema(("change_id", L), ("member_id", S), ("changed_on", D), ("change", S)),
+    key=("change_id",),
+)
