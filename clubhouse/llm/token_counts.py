@@ -10,6 +10,7 @@ committed by Spark as a whole; a text entered by two runs at once counts once.
 from __future__ import annotations
 
 import hashlib
+import os
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -21,7 +22,7 @@ from clubhouse.llm.byte_bpe import WIDE_GAP
 from clubhouse.llm.documents import as_strings, slices
 from clubhouse.sources.club import scratch_path
 
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 #: Texts encoded at once. The library's results are many times larger than the texts.
 AT_ONCE = 2000
 SCHEMA = "content binary, tokenizer string, n_tokens long"
@@ -83,10 +84,11 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str | None = None, limi
     spark.createDataFrame([], SCHEMA).coalesce(1).write.mode("append").parquet(cache)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
         if version not in _COUNTERS:
             _COUNTERS[version] = Counter(sent.value)
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", 1_000_000):
                 counts = _COUNTERS[version].counts(as_strings(part.column("text")))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("content"), pa.array([version] * len(counts)), pa.array(counts, pa.int64())],
