@@ -19,6 +19,7 @@ from clubhouse.operators import (
     billing,
     households,
     identity,
+    intake,
     lapse_model,
     membership,
     recommendations,
@@ -29,6 +30,7 @@ from clubhouse.operators import (
     topics,
     updates,
 )
+from clubhouse.plans import intake as intake_writes
 from clubhouse.plans import loads
 from clubhouse.sources import ingest
 from clubhouse.sources.club import read_club, read_table, scratch_path
@@ -414,6 +416,28 @@ def load_warehouse(spark, path, root=None) -> DataFrame:
     return loads.load_warehouse(spark, path, root)
 
 
+def load_payment_accounts(spark, path, root=None) -> DataFrame:
+    """Load cards, bank and online accounts into one table (by default in a fresh warehouse)."""
+    return intake_writes.publish_payment_accounts(spark, path, root or scratch_path(spark, "warehouse"))
+
+
+def load_member_logins(spark, path, root=None) -> DataFrame:
+    """Load one valid login a member (by default into a fresh warehouse)."""
+    return intake_writes.publish_member_logins(spark, path, root or scratch_path(spark, "warehouse"))
+
+
+def load_series(spark, path, root=None) -> DataFrame:
+    """Load the lecture series and link events to them (by default in a fresh warehouse)."""
+    return intake_writes.publish_series(spark, path, root or scratch_path(spark, "warehouse"))
+
+
+def catch_up_billing(spark, path, first=BACKFILL_FIRST, last=BACKFILL_LAST) -> DataFrame:
+    """Renewals missed in the range by calendar periods; `run_catch_up` bills them into a warehouse."""
+    return billing.catch_up_plan(_club(spark, path), first, last).select(
+        "member_id", F.col("billing_date").alias("due_date"), F.col("plan_price").alias("amount"), "status", "tran_id"
+    )
+
+
 # ---------------------------------------------------------------- streams
 
 
@@ -519,6 +543,9 @@ def reference_sql() -> dict[str, str]:
         "charge_retry_profile": analytics.CHARGE_RETRY_PROFILE_SQL,
         "member_lifetime_value": analytics.MEMBER_LIFETIME_VALUE_SQL,
         "revenue_by_plan_month": analytics.REVENUE_BY_PLAN_MONTH_SQL,
+        "load_payment_accounts": intake.PAYMENT_ACCOUNTS_SQL,
+        "load_member_logins": intake.MEMBER_LOGINS_SQL,
+        "load_series": intake.LECTURE_SERIES_SQL,
         "earned_income": analytics.EARNED_INCOME_SQL,
         "membership_history": membership.MEMBERSHIP_HISTORY_SQL,
         "monthly_churn": membership.MONTHLY_CHURN_SQL,

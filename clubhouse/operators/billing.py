@@ -28,10 +28,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clubhouse.functions import sql as q
-from clubhouse.functions.columns import club_date, coin, member_key
+from clubhouse.functions.columns import club_date, coin, member_key, month_distance
 from clubhouse.operators import renewals as rn
 from clubhouse.operators.identity import max_key, number_rows
-from clubhouse.sources.club import table_location
+from clubhouse.sources.club import checkpoint_root, table_location
 
 Tables = Mapping[str, DataFrame]
 
@@ -132,6 +132,68 @@ def billing_plan(db: Tables, first: dt.date, last: dt.date | None = None) -> Dat
     )
 
 
+def missed_renewals(db: Tables, first: dt.date, last: dt.date) -> DataFrame:
+    """(billing_date, member_id, subscription_level, _mk): calendar due dates in the range that were never billed.
+
+    A due date counts as billed by any transaction before the member's next one.
+    """
+    period = F.lit(None).cast("int")
+    for plan, months in rn.PERIOD_MONTHS.items():
+        period = F.when(F.col("subscription_level") == plan, F.lit(months)).otherwise(period)
+    joined = F.col("join_date")
+    periods_to = lambda day: F.floor(month_distance(F.lit(day), joined) / F.col("_period")).cast("int")
+    due = (
+        db["members"].select(
+            "member_id", member_key("member_id").alias("_mk"), club_date("join_date").alias("join_date"),
+            "subscription_level", period.alias("_period"), "is_current",
+        )
+        .where(F.col("is_current") & F.col("_period").isNotNull() & (joined <= F.lit(last)) & F.lit(first <= last))
+        .dropDuplicates(["_mk"])
+        .withColumn("_n", F.explode(F.sequence(F.greatest(periods_to(first), F.lit(0)), F.greatest(periods_to(last), F.lit(0)))))
+        .withColumn("billing_date", F.add_months(joined, F.col("_n") * F.col("_period")))
+        .withColumn("_next", F.add_months(joined, (F.col("_n") + 1) * F.col("_period")))
+        .where(F.col("billing_date").between(F.lit(first), F.lit(last)))
+    )
+    # One row per member and day, so that a member with very many transactions stays small.
+    billed = (
+        db["member_transactions"].where(F.col("transaction_date") >= F.lit(first))
+        .select(member_key("member_id").alias("_bk"), "transaction_date").distinct()
+    )
+    within = (F.col("transaction_date") >= F.col("billing_date")) & (F.col("transaction_date") < F.col("_next"))
+    return due.join(billed, (F.col("_mk") == F.col("_bk")) & within, "left_anti").select(
+        "billing_date", "member_id", "subscription_level", "_mk"
+    )
+
+
+def catch_up_plan(db: Tables, first: dt.date, last: dt.date) -> DataFrame:
+    """Every missed renewal of [first, last] with its status, account and new keys, as in `billing_plan`.
+
+    Cards must be valid after `last`, the day on which they are charged. A
+    reversed range gives no rows.
+    """
+    checkpoint_root(db["members"].sparkSession)
+    missed = missed_renewals(db, first, last).checkpoint()
+    routed = rn.routed_members(db, missed.drop("billing_date").dropDuplicates(["_mk"])).drop("member_id")
+    status = (
+        F.when(F.col("method") == "none", "no_payment_method")
+        .when((F.col("method") == "card") & (F.col("card_expiration") <= F.lit(last)), "expired_card")
+        .otherwise("billed")
+    )
+    plan = missed.drop("subscription_level").join(routed, "_mk").withColumn("status", status)
+    billed = F.col("status") == "billed"
+    numbered = number_rows(
+        plan.withColumn("_later", (~billed).cast("int")), ["_later", "billing_date", "member_id"], name="_seq"
+    )
+    keys = {
+        key: F.when(billed, F.lit(max_key(db[table], key, table_location(db, table))) + F.col("_seq"))
+        for key, table in (("tran_id", "member_transactions"), ("charge_id", "account_charges"))
+    }
+    return numbered.withColumns(keys).select(
+        "billing_date", "member_id", "status", "method", "account_identification", "plan_price", "card_expiration",
+        "tran_id", "charge_id",
+    )
+
+
 def statuses(plan: DataFrame, with_date: bool = False) -> DataFrame:
     cols = ["member_id", "status", "tran_id", "charge_id"]
     return plan.select(*(["billing_date"] if with_date else []), *cols)

@@ -48,12 +48,15 @@ def stage_plan(wh: Warehouse, run: str, plan: DataFrame) -> DataFrame:
     return wh.spark.read.parquet(f"{run}/{attempt}")
 
 
+def _latest(wh: Warehouse, markers: str) -> str | None:
+    """The last attempt that a folder of markers names."""
+    return wh.spark.read.parquet(markers).agg(F.max("attempt")).first()[0] if wh.exists(markers) else None
+
+
 def staged_plan(wh: Warehouse, run: str) -> DataFrame | None:
     """The last complete plan of a run, if there is one."""
-    if not wh.exists(f"{run}/staged"):
-        return None
-    attempt = wh.spark.read.parquet(f"{run}/staged").agg(F.max("attempt")).first()[0]
-    return wh.spark.read.parquet(f"{run}/{attempt}")
+    attempt = _latest(wh, f"{run}/staged")
+    return wh.spark.read.parquet(f"{run}/{attempt}") if attempt else None
 
 
 def _reconciled(wh: Warehouse, run: str, plan: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
@@ -125,3 +128,30 @@ def run_billing(
         wh.append("account_charges", _missing(charges, db["account_charges"], "charge_id", "charge_date", day))
         spark.createDataFrame([(day,)], "billing_date date").write.mode("append").parquet(done_path)
     return billing.statuses(plan, with_date=True)
+
+
+def run_catch_up(spark: SparkSession, root: str, first: dt.date, last: dt.date) -> DataFrame:
+    """Bill the renewals missed in [first, last] into the warehouse; return the plan.
+
+    Transactions carry their due date, charges the date `last`. A restart
+    finishes the plan that a stop left incomplete, without a second bill; after
+    that, only renewals that are still missed are billed.
+    """
+    wh = Warehouse(spark, root)
+    checkpoint_root(spark)
+    run = wh.run_folder("catch-up", f"{first.isoformat()}_{last.isoformat()}")
+    attempt = _latest(wh, f"{run}/staged")
+    if attempt is None or attempt == _latest(wh, f"{run}/finished"):
+        plan = stage_plan(wh, run, billing.catch_up_plan(wh.club(), first, last))
+    else:
+        plan = _reconciled(wh, run, staged_plan(wh, run), first, last)
+    db = wh.club()
+    written = db["member_transactions"].where(F.col("transaction_date").between(F.lit(first), F.lit(last)))
+    wh.append("member_transactions", billing.new_transactions(plan).join(written.select("tran_id"), "tran_id", "left_anti"))
+    charges = billing.new_charges(plan).withColumn("charge_date", F.lit(last)).withColumn(
+        "received_at", F.col("charge_date").cast("timestamp_ntz")
+    )
+    wh.append("account_charges", _missing(charges, db["account_charges"], "charge_id", "charge_date", last))
+    done = spark.createDataFrame([(_latest(wh, f"{run}/staged"),)], "attempt string")
+    done.write.mode("append").parquet(f"{run}/finished")
+    return plan

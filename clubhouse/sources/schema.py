@@ -220,3 +220,10 @@ MEMBERSHIP_CHANGES = TableSpec(
     _schema(("change_id", L), ("member_id", S), ("changed_on", D), ("change", S)),
     key=("change_id",),
 )
+
+# Logins are loaded by a job of their own.
+MEMBER_LOGIN_INFO = TableSpec(
+    "member_login_info",
+    _schema(("pass_id", L), ("member_id", S), ("login", S), ("password_hash", S), ("change_date", D)),
+    key=("pass_id",),
+)
