@@ -36,12 +36,12 @@ def member_key(c: str | Column) -> Column:
 
 
 def club_date(c: str | Column) -> Column:
-    """Parse a typed date (MM-dd-yyyy or yyyy-MM-dd); null unless a real day.
+    """Parse a typed date (MM-dd-yyyy or yyyy-MM-dd); null unless a real day. Dates stay as they are.
 
     The layout is checked by shape first, because the date parser alone
     would accept single-digit months in one layout and not the other.
     """
-    c = col(c)
+    c = col(c).cast("string")
     return (
         F.when(c.rlike(US_DATE), F.try_to_date(c, "MM-dd-yyyy"))
         .when(c.rlike(ISO_DATE), F.try_to_date(c, "yyyy-MM-dd"))

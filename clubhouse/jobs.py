@@ -31,7 +31,7 @@ from clubhouse.operators import (
     updates,
 )
 from clubhouse.plans import intake as intake_writes
-from clubhouse.plans import loads
+from clubhouse.plans import changes, loads
 from clubhouse.sources import ingest
 from clubhouse.sources.club import read_club, read_table, scratch_path
 from clubhouse.sources.schema import MEMBERSHIP_CHANGES
@@ -51,6 +51,11 @@ def _club(spark: SparkSession, path: str):
     return read_club(spark, path)
 
 
+def _warehouse(spark, root) -> str:
+    """The warehouse to write to: by default a fresh one under the checkpoint folder."""
+    return root or scratch_path(spark, "warehouse")
+
+
 # ---------------------------------------------------------------- reports
 
 
@@ -98,8 +103,8 @@ def attendance_counts(spark, path) -> DataFrame:
     return reports.attendance_counts(_club(spark, path))
 
 
-def interest_catalog(spark, path) -> DataFrame:
-    return topics.interest_catalog(_club(spark, path))
+def interest_catalog(spark, path, root=None) -> DataFrame:
+    return loads.publish_interest_catalog(spark, path, _warehouse(spark, root))
 
 
 def member_interest_list(spark, path) -> DataFrame:
@@ -376,24 +381,24 @@ def scan_typed_tables(spark, path) -> DataFrame:
     return ingest.scan_typed_tables(spark, path)
 
 
-def ingest_members(spark, path, as_of=AS_OF) -> DataFrame:
-    return ingest.ingest_members(_club(spark, path), as_of)
+def ingest_members(spark, path, as_of=AS_OF, root=None) -> DataFrame:
+    return loads.publish_member_sheet(spark, path, _warehouse(spark, root), as_of)
 
 
-def ingest_charge_feed(spark, path) -> DataFrame:
-    return ingest.ingest_charge_feed(_club(spark, path))
+def ingest_charge_feed(spark, path, root=None) -> DataFrame:
+    return loads.publish_charge_feed(spark, path, _warehouse(spark, root))
 
 
 def validated_insert_charges(spark, path, day=INSERT_DAY) -> DataFrame:
     return updates.validated_insert_charges(_club(spark, path), day)
 
 
-def settle_pending_transactions(spark, path) -> DataFrame:
-    return updates.settle_pending_transactions(_club(spark, path))
+def settle_pending_transactions(spark, path, root=None) -> DataFrame:
+    return changes.settle_pending(spark, _warehouse(spark, root), _club(spark, path))
 
 
-def lapse_inactive_members(spark, path, as_of=AS_OF) -> DataFrame:
-    return updates.lapse_inactive_members(_club(spark, path), as_of)
+def lapse_inactive_members(spark, path, as_of=AS_OF, root=None) -> DataFrame:
+    return changes.lapse_members(spark, _warehouse(spark, root), as_of, _club(spark, path))
 
 
 def update_paid_members(spark, path, where=None, values=None) -> DataFrame:
@@ -410,25 +415,24 @@ def update_paid_members(spark, path, where=None, values=None) -> DataFrame:
     return changed
 
 
-def load_warehouse(spark, path, root=None) -> DataFrame:
+def load_warehouse(spark, path, root=None, as_of=HISTORY_END) -> DataFrame:
     """Load every raw table into a warehouse (by default a fresh one under the checkpoint folder)."""
-    root = root or scratch_path(spark, "warehouse")
-    return loads.load_warehouse(spark, path, root)
+    return loads.load_warehouse(spark, path, _warehouse(spark, root), as_of)
 
 
 def load_payment_accounts(spark, path, root=None) -> DataFrame:
     """Load cards, bank and online accounts into one table (by default in a fresh warehouse)."""
-    return intake_writes.publish_payment_accounts(spark, path, root or scratch_path(spark, "warehouse"))
+    return intake_writes.publish_payment_accounts(spark, path, _warehouse(spark, root))
 
 
 def load_member_logins(spark, path, root=None) -> DataFrame:
     """Load one valid login a member (by default into a fresh warehouse)."""
-    return intake_writes.publish_member_logins(spark, path, root or scratch_path(spark, "warehouse"))
+    return intake_writes.publish_member_logins(spark, path, _warehouse(spark, root))
 
 
 def load_series(spark, path, root=None) -> DataFrame:
     """Load the lecture series and link events to them (by default in a fresh warehouse)."""
-    return intake_writes.publish_series(spark, path, root or scratch_path(spark, "warehouse"))
+    return intake_writes.publish_series(spark, path, _warehouse(spark, root))
 
 
 def catch_up_billing(spark, path, first=BACKFILL_FIRST, last=BACKFILL_LAST) -> DataFrame:

@@ -18,7 +18,7 @@ from clubhouse.functions.columns import text_key
 from clubhouse.operators import rules, updates
 from clubhouse.operators.updates import RefusedChange
 from clubhouse.plans.loads import canonical_rows, tag_rules
-from clubhouse.sources.club import checkpoint_root
+from clubhouse.sources.club import Club, checkpoint_root
 from clubhouse.sources.schema import TABLES
 from clubhouse.sources.warehouse import Warehouse
 
@@ -36,10 +36,13 @@ def insert_charges(spark: SparkSession, root: str, batch: DataFrame) -> DataFram
     return violations
 
 
-def settle_pending(spark: SparkSession, root: str) -> DataFrame:
-    """Rewrite transactions with settled results; re-check results against their domain."""
+def settle_pending(spark: SparkSession, root: str, raw: Club | None = None) -> DataFrame:
+    """Rewrite transactions with settled results; re-check results against their domain.
+
+    Tables that the warehouse does not hold yet are read from `raw`.
+    """
     wh = Warehouse(spark, root)
-    db = wh.club()
+    db = wh.club(raw)
     checkpoint_root(spark)
     settlement = updates.settle_pending_transactions(db).checkpoint()
     rows = updates.settled_transactions(db, settlement)
@@ -51,10 +54,13 @@ def settle_pending(spark: SparkSession, root: str) -> DataFrame:
     return settlement
 
 
-def lapse_members(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
-    """Mark inactive paid members lapsed; refuse if anything but is_current would change."""
+def lapse_members(spark: SparkSession, root: str, as_of: dt.date, raw: Club | None = None) -> DataFrame:
+    """Mark inactive paid members lapsed; refuse if anything but is_current would change.
+
+    Tables that the warehouse does not hold yet are read from `raw`.
+    """
     wh = Warehouse(spark, root)
-    db = wh.club()
+    db = wh.club(raw)
     checkpoint_root(spark)
     lapsing = updates.lapse_inactive_members(db, as_of).checkpoint()
     rows = updates.apply_member_flags(db, lapsing)
@@ -94,17 +100,9 @@ def _breaks_rule(spec, rows: DataFrame, db, own_keys: bool = True) -> bool:
     if not tagged.where(F.size(broken) > 0).isEmpty():
         return True
     after = db.with_tables(**{spec.name: rows})
-    today = dt.date.today()
-    checks = {
-        "members": [lambda: rules.check_member_dates(after, today)],
-        "other_payment": [lambda: rules.check_online_accounts(after), lambda: rules.check_bank_accounts(after)],
-        "account_charges": [
-            lambda: rules.check_charge_accounts(after),
-            lambda: rules.check_expired_cards(after, today, dt.date(1900, 1, 1)),
-        ],
-        "club_events": [lambda: rules.check_series_admins(after)],
-    }
-    return any(not check().isEmpty() for check in checks.get(spec.name, []))
+    if spec.name != "account_charges":
+        return False
+    return not rules.check_expired_cards(after, dt.date.today(), dt.date(1900, 1, 1)).isEmpty()
 
 
 def validated_insert(spark: SparkSession, root: str, table: str, rows: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -71,6 +72,24 @@ def read_table(spark: SparkSession, root: str, spec: TableSpec, check: bool = Tr
     return spark.read.schema(spec.schema).parquet(path)
 
 
+def check_files(spark: SparkSession, root: str, spec: TableSpec, at_once: int = 16) -> None:
+    """Fail if any file of a table has another schema than declared.
+
+    A merged schema would hide a file that lacks a column, so each file's
+    footer is read on its own, `at_once` of them at a time.
+    """
+
+    def differences(file: str) -> str | None:
+        found = schema_differences(spark.read.parquet(file).schema, spec.schema)
+        return f"{file}: " + "; ".join(found) if found else None
+
+    files = spark.read.schema(spec.schema).parquet(table_path(root, spec.name)).inputFiles()
+    with ThreadPoolExecutor(at_once) as pool:
+        wrong = [w for w in pool.map(differences, files) if w]
+    if wrong:
+        raise SchemaMismatch("\n".join(wrong))
+
+
 class Club(Mapping[str, DataFrame]):
     """The club's tables under one folder, read on first use.
 

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from clubhouse.functions import sql as q
 from clubhouse.functions.columns import club_date, member_key
-from clubhouse.sources.club import read_table, table_path
+from clubhouse.sources.club import check_files, read_table, table_path
 from clubhouse.sources.schema import TABLES
 
 Tables = Mapping[str, DataFrame]
@@ -58,7 +58,7 @@ def scan_typed_tables(spark: SparkSession, path: str, tables: Iterable[str] = tu
 
     names = list(tables)
     for name in names:
-        read_table(spark, path, TABLES[name], check=True)  # refuse a file with another schema
+        check_files(spark, path, TABLES[name])
     flat = {n: flat_schema(TABLES[n].schema) for n in names}
 
     def collect_all(use_footers: bool) -> list:
@@ -170,9 +170,7 @@ def loaded_members(ingested: DataFrame, raw: DataFrame) -> DataFrame:
         .join(extra, "member_id", "left")
         .select(
             "member_id", "first_name", "middle_name", "last_name", "gender",
-            F.date_format("birth_date", "yyyy-MM-dd").alias("birth_date"),
-            F.date_format("join_date", "yyyy-MM-dd").alias("join_date"),
-            "subscription_level", "is_current", "notes", "interests",
+            "birth_date", "join_date", "subscription_level", "is_current", "notes", "interests",
         )
     )
 

@@ -60,6 +60,12 @@ class TableSpec:
     ranges: dict[str, tuple[int, int]] = field(default_factory=dict)
     domains: dict[str, tuple[str, ...]] = field(default_factory=dict)
     foreign_keys: tuple[ForeignKey, ...] = ()
+    dates: tuple[str, ...] = ()  # dates that arrive as text and are stored as dates
+
+    @property
+    def stored_schema(self) -> T.StructType:
+        """The table's schema in the warehouse."""
+        return T.StructType([T.StructField(f.name, D, True) if f.name in self.dates else f for f in self.schema.fields])
 
     @property
     def columns(self) -> list[str]:
@@ -114,6 +120,7 @@ _add(TableSpec(
     optional=("middle_name", "notes"),
     lengths={"member_id": 10, "first_name": 20, "middle_name": 20, "last_name": 20, "gender": 2},
     foreign_keys=(ForeignKey("subscription_level", "subscription_types", "sub_id"),),
+    dates=("birth_date", "join_date"),
 ))
 _add(TableSpec(
     "addresses",

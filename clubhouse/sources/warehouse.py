@@ -6,7 +6,7 @@ Layout under a warehouse root:
                                        writes _status=loaded and _status=quarantined below it;
                                        the loaded folder is the version)
     <root>/_published/                 append-only markers: (table, version, published_at)
-    <root>/_quarantine/<table>/v-.../  rows a load refused, with the rules they broke
+    <root>/<table>_quarantine/v-.../   rows a load refused, with the rules they broke
     <root>/_runs/<job>/...             staged frames and progress markers of jobs
 
 A rewrite never touches the version readers use: it writes a new version
@@ -25,8 +25,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clubhouse.functions.columns import club_date
 from clubhouse.sources.club import Club
-from clubhouse.sources.schema import TABLES
+from clubhouse.sources.schema import TABLES, TableSpec
 
 MARKERS = "_published"
 
@@ -36,6 +37,11 @@ def new_version() -> str:
     return f"v-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def typed(spec: TableSpec, rows: DataFrame) -> DataFrame:
+    """A table's columns with the types in which the warehouse stores them; a date that cannot be read becomes null."""
+    return rows.select(*[club_date(c).alias(c) if c in spec.dates else F.col(c) for c in spec.columns])
+
+
 class Warehouse:
     """Reads and publishes table versions under one root folder."""
 
@@ -72,18 +78,18 @@ class Warehouse:
             raise KeyError(f"{table} has never been published under {self.root}")
         return self.path(table, versions[table])
 
-    def club(self) -> Club:
-        """The current version of every published club table, with declared schemas."""
+    def club(self, raw: Club | None = None) -> Club:
+        """The current version of every published club table; others come from `raw`, if given."""
         versions = self.versions()
         paths = {t: self.path(t, v) for t, v in versions.items() if t in TABLES}
-        frames = {t: self.spark.read.schema(TABLES[t].schema).parquet(p) for t, p in paths.items()}
-        return Club(self.spark, None, frames, paths=paths)
+        frames = {t: self.spark.read.schema(TABLES[t].stored_schema).parquet(p) for t, p in paths.items()}
+        return raw.with_tables(**frames) if raw is not None else Club(self.spark, None, frames, paths=paths)
 
     def read(self, table: str) -> DataFrame:
         """The current version of any published table (club tables with their schema)."""
         path = self.current_path(table)
         if table in TABLES:
-            return self.spark.read.schema(TABLES[table].schema).parquet(path)
+            return self.spark.read.schema(TABLES[table].stored_schema).parquet(path)
         return self.spark.read.parquet(path)
 
     # -- writing --------------------------------------------------------
@@ -92,7 +98,7 @@ class Warehouse:
         """Write rows as a new, not yet visible, version of a table."""
         version = new_version()
         spec = TABLES.get(table)
-        out = rows.select(*spec.columns) if spec else rows
+        out = typed(spec, rows) if spec else rows
         out.write.parquet(self.path(table, version))
         return version
 
@@ -111,13 +117,15 @@ class Warehouse:
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Append rows to the current version of a table."""
-        spec = TABLES[table]
-        rows.select(*spec.columns).write.mode("append").parquet(self.current_path(table))
-
-    def quarantine(self, table: str, rows: DataFrame) -> str:
-        version = new_version()
-        rows.write.parquet(f"{self.root}/_quarantine/{table}/{version}")
-        return version
+        out = typed(TABLES[table], rows) if table in TABLES else rows
+        out.write.mode("append").parquet(self.current_path(table))
+
+    def append_missing(self, table: str, rows: DataFrame, key: str) -> None:
+        """Append the rows whose key the table lacks; a table not yet published starts with them."""
+        if table in self.versions():
+            self.append(table, rows.join(self.read(table).select(key), key, "left_anti").select(*rows.columns))
+        else:
+            self.replace({table: rows})
 
     def run_folder(self, job: str, key: str) -> str:
         return f"{self.root}/_runs/{job}/{key}"

@@ -69,8 +69,12 @@ def test_validated_insert_accepts_clean_and_refuses_bad(spark, root):
 
 def test_validated_update_checks_changed_rows(spark, root):
     wh = Warehouse(spark, root)
-    target = wh.club()["other_payment"].first()["account_id"]
+    accounts = wh.club()["other_payment"]
+    target = accounts.where("account_type <> 'Bank'").first()["account_id"]
     pick = F.col("account_id") == F.lit(target)
+    bank = F.col("account_id") == F.lit(accounts.where("account_type = 'Bank'").first()["account_id"])
+    with pytest.raises(RefusedChange):  # an online account needs an e-mail
+        changes.validated_update(spark, root, "other_payment", bank, {"account_type": F.lit("Swipe")})
     with pytest.raises(RefusedChange):
         changes.validated_update(spark, root, "other_payment", pick, {"account_id": F.lit(1)})
     with pytest.raises(RefusedChange):

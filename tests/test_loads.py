@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from clubhouse.operators import rules
 from clubhouse.plans import loads
 from clubhouse.sources.club import SchemaMismatch, read_club
 from clubhouse.sources.ingest import scan_typed_tables
@@ -35,6 +36,40 @@ def test_scan_refuses_a_file_with_another_schema(spark):
         scan_typed_tables(spark, folder).collect()
 
 
+def test_scan_checks_every_file(spark):
+    staff = read_club(spark, TINY)["event_staff"].coalesce(1)
+    # Made-up drift: of two files, one lacks, adds or retypes a column.
+    for drifted in (
+        staff.drop("staff_email"),
+        staff.withColumn("extra", F.lit(1)),
+        staff.withColumn("staff_id", F.col("staff_id").cast("string")),
+    ):
+        folder = fresh()
+        for frame in (staff, drifted):
+            frame.write.mode("append").parquet(f"{folder}/event_staff.parquet")
+        with pytest.raises(SchemaMismatch):
+            scan_typed_tables(spark, folder, ["event_staff"])
+
+
+def test_load_types_dates_applies_all_rules_and_accepts_tables_without_rows(spark):
+    folder, root = fresh(), fresh()
+    raw = read_club(spark, TINY)
+    for name in TABLES:
+        frame = raw[name].limit(0) if name == "member_phone" else raw[name]
+        frame.write.parquet(f"{folder}/{name}.parquet")
+    counts = {r["table_name"]: r for r in loads.load_warehouse(spark, folder, root, AS_OF).collect()}
+    assert counts["member_phone"]["loaded"] == counts["member_phone"]["quarantined"] == 0
+    wh = Warehouse(spark, root)
+    club = wh.club()
+    assert dict(club["members"].dtypes)["join_date"] == "date"
+    assert rules.check_member_dates(club, AS_OF).isEmpty()
+    for check in (
+        rules.check_online_accounts, rules.check_bank_accounts, rules.check_charge_accounts, rules.check_series_admins
+    ):
+        assert check(club).isEmpty()
+    assert all(wh.read(t).count() > 0 for t in ("interests", "member_interests", "event_interests", "series"))
+
+
 def test_member_sheet_rerun_replaces_both_outputs(spark):
     root = fresh()
     first = loads.publish_member_sheet(spark, TINY, root, AS_OF)

@@ -13,6 +13,7 @@ from clubhouse.operators.updates import RefusedChange
 from clubhouse.plans import changes, loads
 from clubhouse.plans.billing_run import run_billing, stage_plan
 from clubhouse.sources.club import read_club
+from clubhouse.sources.schema import TABLES
 from clubhouse.sources.warehouse import Warehouse
 from tests.conftest import SMALL, TINY
 
@@ -32,7 +33,7 @@ def loaded_root(spark):
 
 def test_load_publishes_every_table_with_quarantine(spark, loaded_root):
     wh = Warehouse(spark, loaded_root)
-    assert len(wh.versions()) == 12
+    assert set(wh.versions()) == {*TABLES, "interests", "member_interests", "event_interests", "series"}
     db = wh.club()
     raw = read_club(spark, SMALL)
     # Loaded member ids are canonical, and no loaded key repeats.
@@ -50,7 +51,7 @@ def test_reload_replaces_previous_version(spark):
     root = fresh_root()
     first = {r["table_name"]: r["version"] for r in loads.load_warehouse(spark, TINY, root).collect()}
     second = {r["table_name"]: r["version"] for r in loads.load_warehouse(spark, TINY, root).collect()}
-    assert Warehouse(spark, root).versions() == second
+    assert second.items() <= Warehouse(spark, root).versions().items()
     assert all(first[t] != second[t] for t in first)
 
 
