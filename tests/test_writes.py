@@ -239,13 +239,14 @@ def test_error_paths(spark, loaded_root):
 
 
 def test_billing_restart_after_other_jobs_wrote(spark):
+    day = dt.date(2025, 6, 24)  # a day on which many members are due
     root = fresh_root()
     loads.load_warehouse(spark, SMALL, root)
     wh = Warehouse(spark, root)
-    run = wh.run_folder("billing", f"{AS_OF.isoformat()}_{AS_OF.isoformat()}")
+    run = wh.run_folder("billing", f"{day.isoformat()}_{day.isoformat()}")
     # A first attempt stopped while it was being staged; a second one was staged, and wrote one transaction.
-    billing.billing_plan(wh.club(), AS_OF).limit(1).write.parquet(f"{run}/v-0")
-    staged = stage_plan(wh, run, billing.billing_plan(wh.club(), AS_OF))
+    billing.billing_plan(wh.club(), day).limit(1).write.parquet(f"{run}/v-0")
+    staged = stage_plan(wh, run, billing.billing_plan(wh.club(), day))
     billed = sorted(staged.where("status = 'billed'").collect(), key=lambda r: r["tran_id"])
     assert len(billed) > 3
     first = staged.where(F.col("tran_id") == billed[0]["tran_id"])
@@ -254,14 +255,14 @@ def test_billing_restart_after_other_jobs_wrote(spark):
     schema = wh.club()["member_transactions"].schema
     other = [
         (billed[1]["tran_id"], dt.date(2025, 1, 1), billed[2]["member_id"], "Pending"),
-        (billed[-1]["tran_id"] + 50, AS_OF, billed[-1]["member_id"], "Pending"),
+        (billed[-1]["tran_id"] + 50, day, billed[-1]["member_id"], "Pending"),
     ]
     wh.append("member_transactions", spark.createDataFrame(other, "tran_id long, transaction_date date, member_id string, result string").select(*schema.names))
-    statuses = {r["member_id"]: r for r in run_billing(spark, root, AS_OF).collect()}
+    statuses = {r["member_id"]: r for r in run_billing(spark, root, day).collect()}
     assert statuses[billed[-1]["member_id"]]["status"] == "already_billed"
     db = wh.club()
     members = [r["member_id"] for r in billed]
-    todays = db["member_transactions"].where((F.col("transaction_date") == F.lit(AS_OF)) & F.col("member_id").isin(members))
+    todays = db["member_transactions"].where((F.col("transaction_date") == F.lit(day)) & F.col("member_id").isin(members))
     assert sorted(r["member_id"] for r in todays.collect()) == sorted(members)
     charged = db["account_charges"].join(todays.select("tran_id"), "tran_id", "left_semi").collect()
     assert len({r["tran_id"] for r in charged}) == len(charged) == len(members) - 1
