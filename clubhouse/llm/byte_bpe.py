@@ -217,9 +217,10 @@ def shared_model(spark: SparkSession, path: str):
 def encode_documents(docs: DataFrame, ranks: str) -> DataFrame:
     """Encode and decode every row of `docs` (doc_id, text) by the rank file at `ranks`.
 
-    Returns doc_id, n_tokens, ids_sha256 (of little-endian unsigned 32-bit ids)
-    and decoded_sha256. Null text counts as empty: no tokens. Special tokens in
-    a text are ordinary text. Repeated rows give repeated results.
+    Returns doc_id, n_tokens, ids (little-endian unsigned 32-bit integers) and
+    decoded, the bytes that the ids stand for. Null text counts as empty: no
+    tokens. Special tokens in a text are ordinary text. Repeated rows give
+    repeated results.
     """
     model = shared_model(docs.sparkSession, ranks)
 
@@ -232,12 +233,12 @@ def encode_documents(docs: DataFrame, ranks: str) -> DataFrame:
                     [
                         part.column("doc_id"),
                         pa.array([len(i) // 4 for i in ids], pa.int64()),
-                        pa.array([hashlib.sha256(i).hexdigest() for i in ids], pa.string()),
-                        pa.array([hashlib.sha256(bpe.decode(i)).hexdigest() for i in ids], pa.string()),
+                        pa.array(ids, pa.binary()),
+                        pa.array([bpe.decode(i) for i in ids], pa.binary()),
                     ],
-                    names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
+                    names=["doc_id", "n_tokens", "ids", "decoded"],
                 )
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+        run, "doc_id long, n_tokens long, ids binary, decoded binary"
     )

@@ -67,7 +67,10 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Token ids of every document, and the text decoded from them, as digests."""
-    return byte_bpe.encode_documents(read_documents(spark, folder), _tokenizer(tokenizers, "byte_bpe_multi_50k.tiktoken"))
+    ranks = _tokenizer(tokenizers, "byte_bpe_multi_50k.tiktoken")
+    return byte_bpe.encode_documents(read_documents(spark, folder), ranks).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
 
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:

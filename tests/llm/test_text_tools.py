@@ -6,13 +6,17 @@ import base64
 import hashlib
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
-from clubhouse.llm import byte_bpe, token_counts, training_order
+import corpus_pipeline
+from clubhouse.llm import byte_bpe, queries, token_counts, training_order
+from clubhouse.llm.documents import read_documents
 from clubhouse.sources.club import scratch_path
+from tests.conftest import SMALL
 from tests.llm.rows import ODD_TEXTS, odd_documents, prose
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -44,16 +48,28 @@ def test_encoding_equals_the_library_and_decodes_back():
 def test_encode_documents_on_odd_rows(spark):
     docs = odd_documents(spark)
     library = _library(RANKS)
-    got = sorted(map(tuple, byte_bpe.encode_documents(docs, RANKS).collect()), key=str)
+    got = byte_bpe.encode_documents(docs, RANKS).collect()
     want = []
     for r in docs.collect():
         ids = library.encode_ordinary(r.text or "")
-        want.append((
-            r.doc_id, len(ids), hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest(),
-            hashlib.sha256((r.text or "").encode()).hexdigest(),
-        ))
-    assert got == sorted(want, key=str)
+        want.append((r.doc_id, len(ids), np.array(ids, "<u4").tobytes(), (r.text or "").encode()))
+    assert Counter((i, n, bytes(ids), bytes(text)) for i, n, ids, text in got) == Counter(want)
     assert byte_bpe.encode_documents(docs.limit(0), RANKS).count() == 0
+    folder = scratch_path(spark, "test-docs")
+    docs.write.parquet(f"{folder}/documents.parquet")
+    digests = Counter(map(tuple, queries.encode_documents(spark, folder).collect()))
+    sha = lambda data: hashlib.sha256(data).hexdigest()
+    assert digests == Counter((i, n, sha(ids), sha(text)) for i, n, ids, text in want)
+
+
+def test_pipeline_result_holds_ids_and_text(spark):
+    rows = corpus_pipeline.run(spark, SMALL).collect()
+    library = _library(RANKS)
+    assert rows and any(r.n_tokens for r in rows)
+    texts = {r.doc_id: r.text or "" for r in read_documents(spark, SMALL).collect()}
+    for r in rows:
+        assert bytes(r.decoded).decode() == texts[r.doc_id]
+        assert np.frombuffer(r.ids, "<u4").tolist() == library.encode_ordinary(texts[r.doc_id])
 
 
 def test_token_counts_equal_the_library_and_use_the_cache(spark):
