@@ -31,7 +31,7 @@ from clubhouse.operators import (
     updates,
 )
 from clubhouse.plans import intake as intake_writes
-from clubhouse.plans import changes, loads
+from clubhouse.plans import billing_run, changes, loads
 from clubhouse.sources import ingest
 from clubhouse.sources.club import read_club, read_table, scratch_path
 from clubhouse.sources.schema import MEMBERSHIP_CHANGES
@@ -165,12 +165,14 @@ def bill_charges(spark, path, as_of=AS_OF) -> DataFrame:
     return billing.bill_charges(_club(spark, path), as_of)
 
 
-def bill_renewals(spark, path, as_of=AS_OF) -> DataFrame:
-    return billing.bill_renewals(_club(spark, path), as_of)
+def bill_renewals(spark, path, as_of=AS_OF, root=None) -> DataFrame:
+    """Bill the members due on a day into a warehouse (by default a fresh one); what became of each."""
+    return billing_run.run_billing(spark, _warehouse(spark, root), as_of, raw=_club(spark, path)).drop("billing_date")
 
 
-def daily_billing_backfill(spark, path, first=BACKFILL_FIRST, last=BACKFILL_LAST) -> DataFrame:
-    return billing.daily_billing_backfill(_club(spark, path), first, last)
+def daily_billing_backfill(spark, path, first=BACKFILL_FIRST, last=BACKFILL_LAST, root=None) -> DataFrame:
+    """Bill every day of a range into a warehouse (by default a fresh one)."""
+    return billing_run.run_billing(spark, _warehouse(spark, root), first, last, _club(spark, path))
 
 
 def assign_identity(spark, path) -> DataFrame:
@@ -389,8 +391,9 @@ def ingest_charge_feed(spark, path, root=None) -> DataFrame:
     return loads.publish_charge_feed(spark, path, _warehouse(spark, root))
 
 
-def validated_insert_charges(spark, path, day=INSERT_DAY) -> DataFrame:
-    return updates.validated_insert_charges(_club(spark, path), day)
+def validated_insert_charges(spark, path, day=INSERT_DAY, root=None) -> DataFrame:
+    """Append a day's charges to a warehouse (by default a fresh one) unless one breaks a rule; the violations."""
+    return changes.insert_received_charges(spark, _warehouse(spark, root), day, _club(spark, path))
 
 
 def settle_pending_transactions(spark, path, root=None) -> DataFrame:
@@ -435,9 +438,9 @@ def load_series(spark, path, root=None) -> DataFrame:
     return intake_writes.publish_series(spark, path, _warehouse(spark, root))
 
 
-def catch_up_billing(spark, path, first=BACKFILL_FIRST, last=BACKFILL_LAST) -> DataFrame:
-    """Renewals missed in the range by calendar periods; `run_catch_up` bills them into a warehouse."""
-    return billing.catch_up_plan(_club(spark, path), first, last).select(
+def catch_up_billing(spark, path, first=BACKFILL_FIRST, last=BACKFILL_LAST, root=None) -> DataFrame:
+    """Bill the renewals missed in the range by calendar periods into a warehouse (by default a fresh one)."""
+    return billing_run.run_catch_up(spark, _warehouse(spark, root), first, last, _club(spark, path)).select(
         "member_id", F.col("billing_date").alias("due_date"), F.col("plan_price").alias("amount"), "status", "tran_id"
     )
 

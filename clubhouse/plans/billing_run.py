@@ -27,10 +27,14 @@ from pyspark.sql import functions as F
 from clubhouse.functions.columns import member_key
 from clubhouse.operators import billing
 from clubhouse.operators.identity import max_key, number_rows
-from clubhouse.sources.club import checkpoint_root, table_location
+from clubhouse.sources.club import Club, checkpoint_root, table_location
 from clubhouse.sources.warehouse import Warehouse, new_version
 
 
+#: What billing appends to.
+BOOKS = ("member_transactions", "account_charges")
+
+
 def _days(first: dt.date, last: dt.date) -> list[dt.date]:
     return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
 
@@ -101,22 +105,33 @@ def _reconciled(wh: Warehouse, run: str, plan: DataFrame, first: dt.date, last:
     return stage_plan(wh, run, fixed.select(*plan.columns))
 
 
+def _open(spark: SparkSession, root: str, raw: Club | None) -> Warehouse:
+    """The warehouse, which starts with the transactions and charges of `raw` if it has none."""
+    wh = Warehouse(spark, root)
+    checkpoint_root(spark)
+    if raw is not None:
+        wh.adopt({table: raw[table] for table in BOOKS})
+    return wh
+
+
 def run_billing(
-    spark: SparkSession, root: str, first: dt.date, last: dt.date | None = None
+    spark: SparkSession, root: str, first: dt.date, last: dt.date | None = None, raw: Club | None = None
 ) -> DataFrame:
-    """Bill every day of [first, last] into the warehouse; return the statuses."""
+    """Bill every day of [first, last] into the warehouse; return the statuses.
+
+    Tables that the warehouse does not hold yet are read from `raw`.
+    """
     last = last or first
-    wh = Warehouse(spark, root)
-    checkpoint_root(spark)
+    wh = _open(spark, root, raw)
     run = wh.run_folder("billing", f"{first.isoformat()}_{last.isoformat()}")
     done_path = f"{run}/done"
     done = {r["billing_date"] for r in spark.read.parquet(done_path).collect()} if wh.exists(done_path) else set()
     to_do = [day for day in _days(first, last) if day not in done]
     if not to_do:
-        return billing.daily_billing_backfill(wh.club(), first, last)
+        return billing.daily_billing_backfill(wh.club(raw), first, last)
     plan = staged_plan(wh, run)
     if plan is None:
-        plan = stage_plan(wh, run, billing.billing_plan(wh.club(), first, last))
+        plan = stage_plan(wh, run, billing.billing_plan(wh.club(raw), first, last))
     else:
         plan = _reconciled(wh, run, plan, first, last)
     for day in to_do:
@@ -130,19 +145,19 @@ def run_billing(
     return billing.statuses(plan, with_date=True)
 
 
-def run_catch_up(spark: SparkSession, root: str, first: dt.date, last: dt.date) -> DataFrame:
+def run_catch_up(spark: SparkSession, root: str, first: dt.date, last: dt.date, raw: Club | None = None) -> DataFrame:
     """Bill the renewals missed in [first, last] into the warehouse; return the plan.
 
     Transactions carry their due date, charges the date `last`. A restart
     finishes the plan that a stop left incomplete, without a second bill; after
-    that, only renewals that are still missed are billed.
+    that, only renewals that are still missed are billed. Tables that the
+    warehouse does not hold yet are read from `raw`.
     """
-    wh = Warehouse(spark, root)
-    checkpoint_root(spark)
+    wh = _open(spark, root, raw)
     run = wh.run_folder("catch-up", f"{first.isoformat()}_{last.isoformat()}")
     attempt = _latest(wh, f"{run}/staged")
     if attempt is None or attempt == _latest(wh, f"{run}/finished"):
-        plan = stage_plan(wh, run, billing.catch_up_plan(wh.club(), first, last))
+        plan = stage_plan(wh, run, billing.catch_up_plan(wh.club(raw), first, last))
     else:
         plan = _reconciled(wh, run, staged_plan(wh, run), first, last)
     db = wh.club()

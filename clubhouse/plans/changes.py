@@ -36,6 +36,26 @@ def insert_charges(spark: SparkSession, root: str, batch: DataFrame) -> DataFram
     return violations
 
 
+def insert_received_charges(spark: SparkSession, root: str, day: dt.date, raw: Club) -> DataFrame:
+    """Append the charges that `raw` received on `day` unless one breaks a rule; return the violations.
+
+    A warehouse without charges starts with those received before. Charges of
+    the day that it already holds are not appended again.
+    """
+    wh = Warehouse(spark, root)
+    checkpoint_root(spark)
+    charges = raw["account_charges"]
+    wh.adopt({"account_charges": updates.received_before(charges, day)})
+    db = wh.club(raw)
+    held = db["account_charges"]
+    batch = updates.received_on(charges, day).distinct().checkpoint()
+    violations = updates.charge_batch_violations(db, batch, updates.received_before(held, day)).checkpoint()
+    if violations.isEmpty():
+        present = updates.received_on(held, day).select("charge_id")
+        wh.append("account_charges", batch.join(present, "charge_id", "left_anti"))
+    return violations.select("charge_id", "rule", F.lit(False).alias("accepted"))
+
+
 def settle_pending(spark: SparkSession, root: str, raw: Club | None = None) -> DataFrame:
     """Rewrite transactions with settled results; re-check results against their domain.
 

@@ -115,6 +115,13 @@ class Warehouse:
         self.publish(staged)
         return staged
 
+    def adopt(self, tables: Mapping[str, DataFrame]) -> None:
+        """Publish those of `tables` that the warehouse does not hold yet."""
+        held = self.versions()
+        missing = {t: rows for t, rows in tables.items() if t not in held}
+        if missing:
+            self.replace(missing)
+
     def append(self, table: str, rows: DataFrame) -> None:
         """Append rows to the current version of a table."""
         out = typed(TABLES[table], rows) if table in TABLES else rows

@@ -8,7 +8,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from clubhouse.operators import billing, reports
+from clubhouse import jobs
+from clubhouse.operators import billing, reports, updates
 from clubhouse.operators.updates import RefusedChange
 from clubhouse.plans import changes, loads
 from clubhouse.plans.billing_run import run_billing, stage_plan
@@ -127,6 +128,45 @@ def test_billing_restart_after_stop_adds_no_second_bill(spark):
     assert new_tx == billed
 
 
+def test_billing_jobs_write_what_they_report(spark):
+    raw = read_club(spark, TINY)
+    before = {t: raw[t].count() for t in ("member_transactions", "account_charges")}
+    last = AS_OF + dt.timedelta(days=2)
+    runs = {
+        jobs.bill_renewals: {"as_of": AS_OF},
+        jobs.daily_billing_backfill: {"first": AS_OF, "last": last},
+        jobs.catch_up_billing: {"first": dt.date(2025, 6, 1), "last": dt.date(2025, 6, 30)},
+    }
+    for job, days in runs.items():
+        root = fresh_root()
+        ids = {r["tran_id"] for r in job(spark, TINY, root=root, **days).where("status = 'billed'").collect()}
+        assert ids
+        for _ in range(2):
+            wh = Warehouse(spark, root)
+            for table, rows in before.items():
+                assert wh.read(table).count() == rows + len(ids)
+                assert wh.read(table).where(F.col("tran_id").isin(ids)).count() == len(ids)
+            assert job(spark, TINY, root=root, **days).where("status = 'billed'").isEmpty()
+
+
+def test_a_day_of_charges_is_appended_whole_or_not_at_all(spark):
+    raw = read_club(spark, SMALL)
+    charges = raw["account_charges"]
+    earlier = updates.received_before(charges, AS_OF).count()
+    root = fresh_root()
+    refused = jobs.validated_insert_charges(spark, SMALL, AS_OF, root)
+    assert {tuple(r) for r in refused.collect()} == {tuple(r) for r in updates.validated_insert_charges(raw, AS_OF).collect()}
+    assert not refused.isEmpty() and Warehouse(spark, root).read("account_charges").count() == earlier
+    today = F.to_date("received_at") == F.lit(AS_OF)
+    bad = [r["charge_id"] for r in refused.collect()]
+    good = raw.with_tables(account_charges=charges.where(~(F.coalesce(today, F.lit(False)) & F.col("charge_id").isin(bad))))
+    batch = updates.received_on(good["account_charges"], AS_OF).distinct().count()
+    assert batch > 0
+    for _ in range(2):
+        assert changes.insert_received_charges(spark, root, AS_OF, good).isEmpty()
+        assert Warehouse(spark, root).read("account_charges").count() == earlier + batch
+
+
 def test_refused_charge_batch_leaves_table_unchanged(spark, loaded_root):
     wh = Warehouse(spark, loaded_root)
     db = wh.club()
