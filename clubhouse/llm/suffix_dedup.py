@@ -9,8 +9,8 @@ else, in the same document or another. All strings are judged on the input.
 2. Distinct surroundings of each such anchor meet in one task, however often
    they occur. Their right sides, and their left sides read backwards, are
    sorted: multikey quicksort to a shallow depth, then blind tries for groups
-   that still agree. Where all surroundings of a gram are equal, there is
-   nothing to sort.
+   that still agree. Where all surroundings of a gram have the same 64-bit
+   hash, they count as equal and there is nothing to sort.
 3. The common prefixes of neighbours in both orders tell, for every offset, which
    surroundings share the whole string there.
 4. Each document receives the spans found at its anchors and loses their union.
