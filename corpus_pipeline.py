@@ -2,7 +2,7 @@
 
 Each stage takes (spark, docs, folder) and returns a DataFrame, which is written
 as Parquet and read again as the next stage's documents, so a failed run can
-start again from its last complete stage.
+go on after its last complete stage when it is given the same root again.
 """
 
 from __future__ import annotations
@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from clubhouse.llm import byte_bpe, exact_dedup, quality_compression, simhash, source_mixing
 from clubhouse.llm.documents import read_documents
 from clubhouse.llm.queries import read_labels
+from clubhouse.plans.billing_run import stage_plan, staged_plan
 from clubhouse.sources.club import scratch_path
+from clubhouse.sources.warehouse import Warehouse
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -51,11 +53,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the folder's documents, each written under the checkpoint folder and read again."""
+def run(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents, each written under `root` and read again.
+
+    Stages that are complete under `root` are not repeated, so each folder of
+    documents needs a root of its own; by default a fresh one under the
+    checkpoint folder.
+    """
+    store = Warehouse(spark, root or scratch_path(spark, "corpus"))
     docs = read_documents(spark, folder)
-    for _, stage in STAGES:
-        path = scratch_path(spark, "corpus-stage")
-        stage(spark, docs, folder).write.parquet(path)
-        docs = spark.read.parquet(path)
+    for name, stage in STAGES:
+        place = store.run_folder("corpus", name.replace(" ", "-"))
+        done = staged_plan(store, place)
+        docs = stage_plan(store, place, stage(spark, docs, folder)) if done is None else done
     return docs

@@ -9,6 +9,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -72,6 +73,27 @@ def test_pipeline_result_holds_ids_and_text(spark):
         assert np.frombuffer(r.ids, "<u4").tolist() == library.encode_ordinary(texts[r.doc_id])
 
 
+def test_pipeline_goes_on_after_its_last_complete_stage(spark, monkeypatch):
+    calls = []
+
+    def first(spark, docs, folder):
+        calls.append("first")
+        return docs.select("doc_id")
+
+    def second(spark, docs, folder):
+        calls.append("second")
+        if calls.count("second") == 1:
+            raise RuntimeError("stopped")
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first stage", first), ("second stage", second)])
+    root = scratch_path(spark, "test-corpus")
+    with pytest.raises(RuntimeError, match="stopped"):
+        corpus_pipeline.run(spark, SMALL, root)
+    assert corpus_pipeline.run(spark, SMALL, root).count() == read_documents(spark, SMALL).count()
+    assert calls == ["first", "second", "second"]
+
+
 def test_token_counts_equal_the_library_and_use_the_cache(spark):
     path = os.path.join(FOLDER, "byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
