@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clubhouse.llm.documents import SPACES
+from clubhouse.sources.club import checkpoint_root
 
 BUCKETS = 16384
 WINDOW = 5
@@ -109,24 +110,31 @@ def likelihood_ratio(w: Column, weights: list[float]) -> Column:
     return F.when(F.size(w) > 0, total / (2 * F.size(w) - 1)).otherwise(0.0)
 
 
-def pick_trusted(labels: DataFrame, most: int = 20_000) -> DataFrame:
-    """At most `most` documents labelled good (quality 1), picked by a hash of their ids."""
-    good = labels.where(F.col("quality") == 1).select("doc_id").distinct()
-    return good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+def pick_trusted(labels: DataFrame) -> DataFrame:
+    """The documents labelled good (quality 1)."""
+    return labels.where(F.col("quality") == 1).select("doc_id").distinct()
 
 
-def judge_documents(docs: DataFrame, trusted: DataFrame, lost: float = 0.01) -> DataFrame:
+def split_trusted(trusted: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
+    """The trusted documents to count, half of them but at most `most`, and all others; picked by a hash of their ids."""
+    trusted = trusted.select("doc_id").distinct()
+    half = F.pmod(F.xxhash64(F.lit("half"), "doc_id"), F.lit(2))
+    counted = trusted.where(half == 0).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    return counted, trusted.join(F.broadcast(counted), "doc_id", "left_anti")
+
+
+def judge_documents(docs: DataFrame, trusted: DataFrame, lost: float = 0.01, most: int = 10_000) -> DataFrame:
     """Counts, base_failed, ratio and kept for every row of `docs` (doc_id, text).
 
     A text fails the base rules with fewer than 10 words or with over a fifth of
     them in repeated 5-word windows. Others are kept if their ratio is at least
-    the `lost` quantile among the half of the trusted texts that the multinomial
-    leaves out. Null text has no words. Without trusted documents the base rules
-    decide alone.
+    the `lost` quantile among all trusted texts that the multinomial leaves out;
+    it counts half of them, at most `most`. Null text has no words. Without
+    trusted documents the base rules decide alone.
     """
-    trusted = trusted.select("doc_id").distinct()
-    half = F.pmod(F.xxhash64(F.lit("half"), "doc_id"), F.lit(2))
-    weights = bucket_weights(docs, trusted.where(half == 0))
+    checkpoint_root(docs.sparkSession)
+    counted, left_out = split_trusted(trusted, most)
+    weights = bucket_weights(docs, counted)
     symbols = F.regexp_count(_text(), F.lit(r"[#*$%&|<>]")).cast("long")
 
     def measures(w: Column) -> Column:
@@ -144,10 +152,10 @@ def judge_documents(docs: DataFrame, trusted: DataFrame, lost: float = 0.01) ->
             _let(words(_text()), measures).alias("m"),
         ).withColumn("base_failed", failed)
 
-    sample = docs.join(F.broadcast(trusted.where(half == 1)), "doc_id", "left_semi")
-    least = measured(sample).agg(F.percentile(F.when(~F.col("base_failed"), F.col("m.ratio")), F.lit(lost))).first()[0]
+    rows = measured(docs).checkpoint()  # numbers only, so that no text is shuffled or measured twice
+    least = rows.join(left_out, "doc_id", "left_semi").agg(F.percentile(F.when(~F.col("base_failed"), F.col("m.ratio")), F.lit(lost))).first()[0]
     kept = ~F.col("base_failed") & (F.col("m.ratio") >= F.lit(float("-inf") if least is None else least))
-    return measured(docs).select(
+    return rows.select(
         "doc_id", "m.n_words", "m.word_chars", "n_symbols", "n_dup_lines", "m.n_repeat_words", "base_failed",
         kept.alias("kept"), "m.ratio",
     )

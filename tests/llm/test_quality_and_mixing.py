@@ -8,7 +8,9 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from clubhouse.llm import personal_data, quality_compression, quality_ngrams, source_mixing
 from tests.conftest import DATA_DIR
@@ -134,6 +136,19 @@ def test_ratio_tells_trusted_from_other_text(spark):
     assert sum(kept[i] for i in range(401, 700, 2)) > 140 and sum(kept[i] for i in range(400, 700, 2)) < 10
 
 
+def test_threshold_covers_all_trusted_texts_left_out_of_the_counts(spark):
+    labels = spark.range(50_000).select(F.col("id").alias("doc_id"), F.lit(1).alias("quality"))
+    assert quality_ngrams.pick_trusted(labels).count() == 50_000
+    rng = random.Random(2)
+    docs = odd_documents(spark, [(i, prose(rng, 40), None, "a") for i in range(100, 700)])
+    trusted = spark.range(100, 500).withColumnRenamed("id", "doc_id")
+    counted, left_out = ({r.doc_id for r in part.collect()} for part in quality_ngrams.split_trusted(trusted, 20))
+    assert len(counted) == 20 and counted | left_out == set(range(100, 500)) and not counted & left_out
+    got = [r for r in quality_ngrams.judge_documents(docs, trusted, lost=0.1, most=20).collect() if not r.base_failed]
+    least = np.percentile([r.ratio for r in got if r.doc_id in left_out], 10)
+    assert all(r.kept == (r.ratio >= least) for r in got if abs(r.ratio - least) > 1e-12)
+
+
 def _slow_targets(sizes, share=1.5, most=2.0):
     names = sorted((s for s in sizes if s is not None), key=str.encode) + [None] * (None in sizes)
     weight = {s: (3, 1, 2)[i % 3] for i, s in enumerate(names)}
