@@ -94,7 +94,7 @@ def written(spans: list[Span]) -> str:
 
 def shape(word: str) -> str:
     """Letters as a or A and other letters as a, runs shortened; digits as 9, up to 20 of them; signs as they are."""
-    out = re.sub("[0-9]", "9", word[:80])
+    out = re.sub("[0-9]", "9", word)
     out = re.sub("[A-Z]+", "A", re.sub("[^\x00-\x7fA-Z]+|[a-z]+", "a", out))
     return re.sub("9{20,}", "9" * 20, out)
 

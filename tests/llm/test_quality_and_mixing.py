@@ -80,6 +80,11 @@ def test_field_finds_what_the_patterns_miss():
     assert len(found) == 1
 
 
+def test_shape_covers_long_words():
+    assert personal_data.shape("漢" * 200 + "(212)555-0199") == "a(999)999-9999"  # a made-up number
+    assert personal_data.shape("x" * 90 + "@" + "7" * 30) == "a@" + "9" * 20
+
+
 def test_compression_score_on_held_out_documents(spark):
     docs, labels = (spark.read.parquet(str(DATA_DIR / "sf0.1" / f"{t}.parquet")) for t in ("documents", "labels"))
     scored = quality_compression.score_documents(docs, quality_compression.train(docs, labels))
