@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from clubhouse.llm import (
     byte_bpe,
     exact_dedup,
+    licenses,
+    manifest,
     personal_data,
     quality_compression,
     quality_ngrams,
@@ -22,8 +24,9 @@ from clubhouse.llm import (
     suffix_dedup,
     token_counts,
     training_order,
+    whitening,
 )
-from clubhouse.llm.documents import read_documents
+from clubhouse.llm.documents import LOWER, UPPER, read_documents
 from clubhouse.sources.club import scratch_path
 
 
@@ -99,3 +102,26 @@ def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def group_exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, which of its exact copies stays."""
     return exact_dedup.exact_copies(read_documents(spark, folder))
+
+
+def check_manifest(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Write a Merkle manifest of all documents and check every row against it, a third of them with their A-Z in lower case.
+
+    The manifest goes to `path`, by default a fresh folder under the checkpoint folder.
+    """
+    path = path or scratch_path(spark, "merkle")
+    altered = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    presented = F.when(altered, F.translate("text", UPPER, LOWER)).otherwise(F.col("text"))
+    root = manifest.build(read_documents(spark, folder), path, presented)
+    return manifest.check(spark, path, root)
+
+
+def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that every document names or quotes."""
+    return licenses.scan_licenses(read_documents(spark, folder))
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first eight whitened coordinates of every embedding."""
+    vectors = spark.read.parquet(f"{folder.rstrip('/')}/embeddings.parquet")
+    return whitening.whiten(vectors, 8).withColumn("deviation", F.expr("try_cast(deviation AS BIGINT)"))
