@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clubhouse.operators.identity import number_rows
+from clubhouse.operators.sizing import measured_side
 from clubhouse.sources.club import scratch_path
 
 RUN = 8
@@ -55,11 +56,11 @@ def _joined(run: Column) -> Column:
 
 
 def _up(nodes: DataFrame) -> DataFrame:
-    """The runs over `nodes` (tree, place, size, digest) of trees that still have several nodes."""
+    """The runs over `nodes` (tree, rows, place, size, digest) of trees that still have several nodes."""
     return (
         nodes.where(F.col("size") > 1)
         .groupBy("tree", F.shiftright("place", 3).alias("place"))
-        .agg(F.max(F.ceil(F.col("size") / RUN)).alias("size"), _joined(F.collect_list(F.struct("place", "digest"))).alias("run"))
+        .agg(F.max("rows").alias("rows"), F.max(F.ceil(F.col("size") / RUN)).alias("size"), _joined(F.collect_list(F.struct("place", "digest"))).alias("run"))
         .withColumn("digest", digest(hex_text(F.col("run"))))
     )
 
@@ -82,7 +83,7 @@ def _in_order(leaves: DataFrame, path: str) -> DataFrame:
         F.sum("rows").over(Window.partitionBy("lang")).alias("size"),
     )
     return (
-        ordered.join(parts, F.col("lang").eqNullSafe(F.col("of")) & (F.col("part") == F.col("p")))
+        ordered.join(measured_side(parts), F.col("lang").eqNullSafe(F.col("of")) & (F.col("part") == F.col("p")))
         .withColumn("place", F.col("at") + F.col("shift")).drop("of", "p", "part", "at", "shift")
     )
 
@@ -107,7 +108,7 @@ def build(docs: DataFrame, path: str, presented: Column | None = None) -> str:
     placed = _in_order(spark.read.parquet(f"{scratch}/rows"), f"{scratch}/ordered")
     langs = placed.groupBy("lang").agg(F.max("size").alias("size"))
     trees = number_rows(langs, ["lang"], name="tree").select(F.col("lang").alias("of"), "tree")
-    placed.join(trees, F.col("lang").eqNullSafe(F.col("of"))).drop("of").write.parquet(f"{path}/leaves")
+    placed.join(measured_side(trees), F.col("lang").eqNullSafe(F.col("of"))).drop("of").write.parquet(f"{path}/leaves")
     leaves = spark.read.parquet(f"{path}/leaves")
 
     def levels(nodes: DataFrame, name: str) -> list[DataFrame]:
@@ -123,15 +124,15 @@ def build(docs: DataFrame, path: str, presented: Column | None = None) -> str:
 
     def tops(found: list[DataFrame]) -> DataFrame:
         """The one digest left for each tree, and the level at which it stands."""
-        last = [f.where(F.col("size") == 1).select("tree", "digest", F.lit(i).alias("height")) for i, f in enumerate(found)]
+        last = [f.where(F.col("size") == 1).select("tree", "rows", "digest", F.lit(i).alias("height")) for i, f in enumerate(found)]
         return reduce(DataFrame.unionByName, last)
 
-    below = levels(leaves.select("tree", "place", "size", F.col("leaf").alias("digest")), "language")
-    sizes = leaves.groupBy("tree").agg(F.max("size").alias("rows"))
-    tops(below).join(sizes, "tree").write.parquet(f"{path}/trees")
+    below = levels(leaves.select("tree", F.col("size").alias("rows"), "place", "size", F.col("leaf").alias("digest")), "language")
+    tops(below).write.parquet(f"{path}/trees")
     trees = spark.read.parquet(f"{path}/trees")
+    count = F.lit(trees.count())
     above = levels(
-        trees.select(F.lit(0).alias("tree"), (F.col("tree") - 1).alias("place"), F.lit(trees.count()).alias("size"), "digest"), "table"
+        trees.select(F.lit(0).alias("tree"), count.alias("rows"), (F.col("tree") - 1).alias("place"), count.alias("size"), "digest"), "table"
     )
     root = tops(above).first()
 
@@ -143,8 +144,7 @@ def build(docs: DataFrame, path: str, presented: Column | None = None) -> str:
             F.col("place") * RUN ** (level - BLOCK), F.least((F.col("place") + 1) * RUN ** (level - BLOCK) - 1, last_block)
         )
         stored.append(
-            runs.join(sizes, "tree")
-            .select("tree", F.lit(level).alias("level"), "place", F.explode(blocks).alias("block"), F.lit(None).cast("int").alias("slot"), "run")
+            runs.select("tree", F.lit(level).alias("level"), "place", F.explode(blocks).alias("block"), F.lit(None).cast("int").alias("slot"), "run")
         )
     for up, runs in enumerate(above[1:], 1):
         own = trees.withColumn("at", F.shiftright(F.col("tree") - 1, 3 * (up - 1)))
