@@ -27,8 +27,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clubhouse.llm.components import connected_components
 from clubhouse.llm.documents import as_bytes
+from clubhouse.operators.components import connected_components
 from clubhouse.sources.club import checkpoint_root
 
 SEED = 42

@@ -9,8 +9,8 @@ else, in the same document or another. All strings are judged on the input.
 2. Distinct surroundings of each such anchor meet in one task, however often
    they occur. Their right sides, and their left sides read backwards, are
    sorted: multikey quicksort to a shallow depth, then blind tries for groups
-   that still agree. Where all surroundings of a gram have the same 64-bit
-   hash, they count as equal and there is nothing to sort.
+   that still agree. Where all surroundings of a gram have the same 128-bit
+   digest, they are equal and there is nothing to sort.
 3. The common prefixes of neighbours in both orders tell, for every offset, which
    surroundings share the whole string there.
 4. Each document receives the spans found at its anchors and loses their union.
@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clubhouse.llm.documents import as_bytes, slices
+from clubhouse.llm.documents import as_bytes, numbered, slices
 from clubhouse.sources.club import scratch_path
 
 GRAM = 128
@@ -168,14 +168,14 @@ def _sliding(x: np.ndarray, width: int, best, fill: int) -> np.ndarray:
     return best(back[: len(x)], ahead[width - 1 : width - 1 + len(x)])
 
 
-def anchors(texts: list[bytes], length: int, gram: int = GRAM) -> tuple[np.ndarray, ...]:
-    """(text, place, gram hash, surroundings hash) of every anchor."""
+def anchors(texts: list[bytes], length: int, gram: int = GRAM) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
+    """(text, place, gram hash, digest of the surroundings and the anchor's place in them) of every anchor."""
     sizes = np.array([len(t) for t in texts], np.int64)
     ends = np.cumsum(sizes)
     data = np.frombuffer(b"".join(texts), np.uint8)
     n = len(data)
     if n < length:
-        return tuple(np.empty(0, t) for t in (np.int64, np.int64, np.int64, np.int64))
+        return *(np.empty(0, np.int64) for _ in range(3)), []
     up, down = _powers(n + 1)
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(_LETTERS[data] * up[:n], out=sums[1:])
@@ -189,11 +189,15 @@ def anchors(texts: list[bytes], length: int, gram: int = GRAM) -> tuple[np.ndarr
     reach = _sliding(least[::-1], width, np.maximum, 0)[::-1]  # over the strings that hold the gram
     at = np.flatnonzero((reach == grams) & (room >= gram))
     which = np.searchsorted(ends, at, side="right")
-    begin = np.maximum(at - (length - gram), (ends - sizes)[which])
+    first = (ends - sizes)[which]
+    begin = np.maximum(at - (length - gram), first)
     end = np.minimum(at + length, ends[which])
-    around = (sums[end] - sums[begin]) * down[begin]
-    around = _mixed(around ^ _mixed(((at - begin) * 4096 + (end - at)).astype(np.uint64)))
-    return which, at - (ends - sizes)[which], grams[at].view(np.int64), around.view(np.int64)
+    joined = b"".join(texts)
+    around = [
+        hashlib.blake2b(joined[b:e], digest_size=16, salt=(a - b).to_bytes(4, "little")).digest()
+        for a, b, e in zip(at.tolist(), begin.tolist(), end.tolist())
+    ]
+    return which, at - first, grams[at].view(np.int64), around
 
 
 def _cut(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]:
@@ -214,21 +218,20 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
 
     Null text counts as empty. A repeated row repeats all its passages, so both
     lose everything of `length` bytes or more. Texts shorter than that stay.
-    `docs` must give its rows in the same parts and order each time, as a table
-    read from files does.
+    An empty table gives an empty result.
     """
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    text = F.coalesce("text", F.lit(""))
-    rows = docs.select(F.col("doc_id").cast("long"), F.monotonically_increasing_id().alias("row"), text.alias("text"))
+    rows = numbered(docs)[0].withColumn("text", F.coalesce("text", F.lit("")))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", 1_000_000):
                 which, *rest = anchors(as_bytes(part.column("text")), length)
                 own = part.column("row").take(pa.array(which))
+                place, gram, around = rest
                 yield pa.RecordBatch.from_arrays(
-                    [own, *map(pa.array, rest)], names=["row", "place", "gram", "around"]
+                    [own, pa.array(place), pa.array(gram), pa.array(around, pa.binary())], names=["row", "place", "gram", "around"]
                 )
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -239,7 +242,7 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
                     p = w["place"]
                     out.append((w["gram"], w["around"], w["n"], t[max(0, p - length + GRAM) : p], t[p : p + length]))
             columns = zip(*out) if out else [[]] * 5
-            kinds = [pa.int64()] * 3 + [pa.binary()] * 2
+            kinds = [pa.int64(), pa.binary(), pa.int64(), pa.binary(), pa.binary()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, k) for c, k in zip(columns, kinds)], names=["gram", "around", "n", "left", "right"]
             )
@@ -275,7 +278,7 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
         frame.write.parquet(path)
         return spark.read.schema(frame.schema).parquet(path)
 
-    found = staged(rows.mapInArrow(find, "row long, place long, gram long, around long"))
+    found = staged(rows.mapInArrow(find, "row long, place long, gram long, around binary"))
     # written first, so that the joins read plain shuffles and a very frequent gram can be split between tasks
     again = staged(found.groupBy("gram").agg(F.count(F.lit(1)).alias("times")).where(F.col("times") > 1).select("gram"))
     found = staged(found.join(again, "gram"))
@@ -293,9 +296,9 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     compared = (
         rows.select("row", "text").join(wanted, "row")
         .select("text", "wanted")
-        .mapInArrow(surroundings, "gram long, around long, n long, left binary, right binary")
+        .mapInArrow(surroundings, "gram long, around binary, n long, left binary, right binary")
         .repartition(parts, "gram")
-        .mapInArrow(compare, "gram long, around long, far long, near long")
+        .mapInArrow(compare, "gram long, around binary, far long, near long")
     )
     alike = distinct.join(differing, "gram", "left_anti").select(
         "gram", "around", F.lit(length - GRAM).cast("long").alias("far"), F.lit(0).cast("long").alias("near")

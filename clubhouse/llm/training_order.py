@@ -20,11 +20,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clubhouse.llm.byte_bpe import ByteBpe, shared_model
-from clubhouse.llm.documents import as_strings, slices
+from clubhouse.llm.documents import as_strings, numbered, slices
 from clubhouse.sources.club import scratch_path
 
 RECORD = 1024
@@ -53,23 +53,6 @@ def permute(index: np.ndarray, n: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
-def numbered(docs: DataFrame) -> tuple[Column, int]:
-    """A column that numbers the rows of `docs` from 0, and their count.
-
-    `docs` must give its rows in the same parts and order each time, as a table
-    read from files does. Only the parts' sizes come to the driver.
-    """
-    row = F.monotonically_increasing_id()
-    sizes = docs.select(F.shiftright(row, 33).alias("part")).groupBy("part").count().collect()
-    starts, total = {}, 0
-    for part, count in sorted((r.part, r["count"]) for r in sizes):
-        starts[part] = total
-        total += count
-    table = ",".join(str(starts.get(p, 0)) for p in range(max(starts, default=0) + 1))
-    start = F.get(F.split(F.lit(table), ",").cast("array<long>"), F.shiftright(row, 33).cast("int"))
-    return start + row.bitwiseAND(F.lit((1 << 33) - 1)), total
-
-
 def sequence(bpe: ByteBpe, text: str) -> np.ndarray:
     """The text's token ids and an end mark, as 16-bit ids."""
     if LONG_GAP.search(text):
@@ -87,7 +70,9 @@ def write_in_training_order(docs: DataFrame, ranks: str, path: str, key: int = 4
     Null text counts as empty: an end mark alone. An empty table writes nothing.
     """
     model = shared_model(docs.sparkSession, ranks)
-    index, n = numbered(docs)
+    if model().library.max_token_value >= FILLER:
+        raise ValueError("the tokenizer has ids beyond 16 bits")
+    rows, n = numbered(docs)
 
     @F.pandas_udf("long")
     def slot(index: pd.Series) -> pd.Series:
@@ -113,7 +98,7 @@ def write_in_training_order(docs: DataFrame, ranks: str, path: str, key: int = 4
             yield row()
 
     shards = max(1, -(-n // per_shard))
-    placed = docs.select(F.col("doc_id").cast("long"), "text", index.alias("index")).withColumn("slot", slot("index"))
+    placed = rows.withColumn("slot", slot("row"))
     placed = placed.withColumn("shard", F.floor(F.col("slot") / per_shard))
     (
         placed.select("text", "slot", "shard")

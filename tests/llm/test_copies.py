@@ -11,7 +11,8 @@ import pytest
 import xxhash
 
 from clubhouse.llm import exact_dedup, simhash, suffix_dedup
-from clubhouse.llm.components import connected_components
+from clubhouse.llm.documents import numbered
+from clubhouse.sources.club import scratch_path
 from tests.llm.rows import odd_documents, prose
 
 
@@ -122,14 +123,6 @@ def test_links_join_all_close_fingerprints(spark, distance):
     assert components(links) == components((a, b) for i, a in enumerate(prints) for b in prints[:i] if near(a, b))
 
 
-def test_components_of_a_long_chain(spark):
-    order = list(range(300))
-    random.Random(1).shuffle(order)
-    links = spark.createDataFrame(list(zip(order, order[1:])) + [(1000, 1001), (7, 7)], "a long, b long")
-    got = {r.node: r.root for r in connected_components(links).collect()}
-    assert got == {**{i: 0 for i in order}, 1000: 1000, 1001: 1000}
-
-
 def _slow_cut(texts, length):
     seen = Counter(t[i : i + length] for t in texts for i in range(len(t) - length + 1))
     out = []
@@ -161,6 +154,43 @@ def test_repeated_passages_match_brute_force(spark):
     assert suffix_dedup.remove_repeats(docs.limit(0)).count() == 0
 
 
+def _crafted_pair(rng):
+    """Two made-up texts that share only a gram, with letters arranged so that their polynomial sums modulo 2**64 agree."""
+    letters = [b for b in range(33, 127)]
+    value = lambda b: int(suffix_dedup._LETTERS[b])
+    a, b = next((a, b) for a in letters for b in letters if a < b and (value(a) - value(b)) % 2048 == 0)
+    signs = [i.bit_count() % 2 for i in range(256)]
+    side = lambda flip: bytes(b if s ^ flip else a for s in signs)
+    while True:
+        gram = prose(rng, 60).encode()[: suffix_dedup.GRAM]
+        texts = [b"." * 16 + side(f) + gram + side(1 - f) + b"." * 16 for f in (0, 1)]
+        which, place, *_ = suffix_dedup.anchors(texts, 400)
+        if {(0, 272), (1, 272)} <= set(zip(which.tolist(), place.tolist())):
+            return texts
+
+
+def test_texts_with_equal_sums_keep_what_is_their_own(spark):
+    texts = [t.decode("latin-1") for t in _crafted_pair(random.Random(9))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.n_removed for r in suffix_dedup.remove_repeats(docs).collect()] == [0, 0]
+
+
+@pytest.mark.parametrize("whole", [True, False])
+def test_row_numbers_do_not_follow_the_parts_of_a_scan(spark, whole):
+    path = scratch_path(spark, "test-docs")
+    spark.range(5000).selectExpr("id AS doc_id", "concat('text ', id) AS text").repartition(7).write.parquet(path)
+    docs = spark.read.parquet(path)
+    rows, n = numbered(docs if whole else docs.where("doc_id % 3 > 0"))
+    setting, seen = "spark.sql.files.minPartitionNum", []
+    try:
+        for parts in (1, 40):
+            spark.conf.set(setting, str(parts))
+            seen.append({r.doc_id: r.row for r in rows.select("*").collect()})
+    finally:
+        spark.conf.unset(setting)
+    assert seen[0] == seen[1] and sorted(seen[0].values()) == list(range(n)) and n == docs.count() - (0 if whole else 1667)
+
+
 def test_deep_shallow_sort_orders_strings():
     rng = random.Random(3)
     stems = ["".join(rng.choices("ab", k=60)).encode() for _ in range(4)]
