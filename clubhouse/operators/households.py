@@ -1,20 +1,9 @@
 """Households: members linked, directly or through others, by a shared phone
 number or mailing address.
 
-This is connected components on the bipartite graph member -- contact key,
-found by iterated min-label propagation:
-
-1. each contact key takes the least label of its members,
-2. each member takes the least label of its keys (and its own),
-3. pointer jumping: a member takes its label's label, which halves long
-   chains each round,
-
-until no label changes. Each round is a few joins and map-side combined
-aggregations, so a phone number shared by a third of all members costs one
-partial row per task, not a group in one task; adaptive execution splits
-that key's edges when they are joined to its label. No pairs of members are
-ever formed. Each round is checkpointed to the cluster's checkpoint folder,
-which cuts the lineage and survives lost executors.
+This is connected components on the graph member -- contact key. A phone number
+shared by a third of all members costs one partial row a task, and no pairs of
+members are ever formed.
 """
 
 from __future__ import annotations
@@ -25,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clubhouse.functions.columns import member_key
-from clubhouse.sources.club import checkpoint_root
+from clubhouse.operators.components import connected_components
 
 Tables = Mapping[str, DataFrame]
 
@@ -48,35 +37,20 @@ def contact_edges(db: Tables) -> DataFrame:
     return phones.unionByName(addresses).join(members, "mk", "left_semi").distinct()
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """(mk, label) with label the least mk of the member's component.
+def household_labels(edges: DataFrame) -> DataFrame:
+    """(mk, label) with label the least mk of the members linked to each other.
 
     `edges` holds (mk, link); members appear only through their links.
     """
-    checkpoint_root(edges.sparkSession)
-    edges = edges.checkpoint()
-    labels = edges.select("mk").distinct().withColumn("label", F.col("mk")).checkpoint()
-    while True:
-        link_label = edges.join(labels, "mk").groupBy("link").agg(F.min("label").alias("ll"))
-        proposed = edges.join(link_label, "link").groupBy("mk").agg(F.min("ll").alias("p"))
-        stepped = labels.join(proposed, "mk", "left").select(
-            "mk", F.least("label", F.coalesce("p", "label")).alias("label")
-        ).checkpoint()
-        hop = stepped.select(F.col("mk").alias("label"), F.col("label").alias("hop"))
-        jumped = stepped.join(hop, "label", "left").select(
-            "mk", F.least("label", F.coalesce("hop", "label")).alias("label")
-        ).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "mk").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            return labels
+    roots = connected_components(edges.select(F.col("mk").alias("a"), F.col("link").alias("b")))
+    members = roots.withColumnRenamed("node", "mk").join(edges.select("mk").distinct(), "mk", "left_semi")
+    least = members.groupBy("root").agg(F.min("mk").alias("label"))
+    return members.join(least, "root").select("mk", "label")
 
 
 def contact_households(db: Tables) -> DataFrame:
     """Members in households of two or more, with the household's least id and size."""
-    labels = connected_components(contact_edges(db))
+    labels = household_labels(contact_edges(db))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return (
         labels.join(sizes.where(F.col("size") >= 2), "label")

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import random
 from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
 
 from clubhouse import jobs
-from clubhouse.operators.households import connected_components
+from clubhouse.operators.components import connected_components
+from clubhouse.operators.households import household_labels
 from tests.conftest import ODD, TINY
 
 
@@ -63,6 +65,20 @@ def test_long_chain_converges(spark):
     edges = [(f"A{i:02d}", f"l{i}") for i in range(39)] + [(f"A{i + 1:02d}", f"l{i}") for i in range(39)]
     edges += [("B1", "x"), ("B2", "x")]
     df = spark.createDataFrame(edges, "mk string, link string")
-    labels = {r["mk"]: r["label"] for r in connected_components(df).collect()}
+    labels = {r["mk"]: r["label"] for r in household_labels(df).collect()}
     assert {labels[f"A{i:02d}"] for i in range(40)} == {"A00"}
     assert labels["B1"] == labels["B2"] == "B1"
+
+
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_chains_need_few_rounds(spark, monkeypatch, shuffled):
+    order = list(range(1000))
+    if shuffled:
+        random.Random(1).shuffle(order)
+    links = spark.createDataFrame(list(zip(order, order[1:])) + [(5000, 5001), (7, 7), (9, 9), (6000, 6000)], "a long, b long")
+    rounds = []
+    empty = type(links).isEmpty
+    monkeypatch.setattr(type(links), "isEmpty", lambda frame: rounds.append(1) or empty(frame))
+    got = {r.node: r.root for r in connected_components(links).collect()}
+    assert got == {**{i: 0 for i in order}, 5000: 5000, 5001: 5000, 6000: 6000}
+    assert len(rounds) <= 15
