@@ -404,8 +404,8 @@ def lapse_inactive_members(spark, path, as_of=AS_OF, root=None) -> DataFrame:
     return changes.lapse_members(spark, _warehouse(spark, root), as_of, _club(spark, path))
 
 
-def update_paid_members(spark, path, where=None, values=None) -> DataFrame:
-    """Report rows changed by an update through the current-paid-members report.
+def update_paid_members(spark, path, where=None, values=None, as_of=HISTORY_END, root=None) -> DataFrame:
+    """Update a warehouse (by default a fresh one) through the current-paid-members report; the changed report rows.
 
     By default: monthly members who joined before 2016 move to the yearly
     plan (a move between paid plans, which the report allows).
@@ -414,8 +414,7 @@ def update_paid_members(spark, path, where=None, values=None) -> DataFrame:
         where = (F.col("subscription_level") == 4) & (F.col("join_date") < F.lit(UPGRADE_JOINED_BEFORE))
     if values is None:
         values = {"subscription_level": F.lit(2)}
-    _, _, changed = updates.update_paid_members(_club(spark, path), where, values)
-    return changed
+    return changes.update_paid_members(spark, _warehouse(spark, root), where, values, as_of, _club(spark, path))
 
 
 def load_warehouse(spark, path, root=None, as_of=HISTORY_END) -> DataFrame:

@@ -9,11 +9,11 @@ backfill):
 2. A restart first compares the plan with what was written since. A member
    whom another job billed that day is not billed again, and keys that
    another job took are replaced by new ones, in a new staged plan.
-3. Days are published in date order: the day's transactions, then its
-   charges, then a done marker. Rows already present are skipped, so a stop
-   in between is finished by the restart without a second bill.
+3. All transactions of the plan are written, then all charges, then a marker
+   that the plan is finished. After a stop, rows already present are skipped.
 
-Once every day is done, another run reports the members as already billed.
+A later run for the same days makes a new plan. It reports billed members as
+already billed, and bills those who could not be billed before and now can.
 One run at a time may write to a warehouse.
 """
 
@@ -28,41 +28,13 @@ from clubhouse.functions.columns import member_key
 from clubhouse.operators import billing
 from clubhouse.operators.identity import max_key, number_rows
 from clubhouse.sources.club import Club, checkpoint_root, table_location
-from clubhouse.sources.warehouse import Warehouse, new_version
+from clubhouse.sources.warehouse import Warehouse, latest_attempt, stage_plan, staged_plan
 
 
 #: What billing appends to.
 BOOKS = ("member_transactions", "account_charges")
 
 
-def _days(first: dt.date, last: dt.date) -> list[dt.date]:
-    return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
-
-
-def _missing(rows: DataFrame, present: DataFrame, key: str, date: str, day: dt.date) -> DataFrame:
-    """Rows whose key the table lacks, looking only at the day's rows."""
-    return rows.join(present.where(F.col(date) == F.lit(day)).select(key), key, "left_anti")
-
-
-def stage_plan(wh: Warehouse, run: str, plan: DataFrame) -> DataFrame:
-    """Write a plan to a fresh folder, and name it once it is complete."""
-    attempt = new_version()
-    plan.write.parquet(f"{run}/{attempt}")
-    wh.spark.createDataFrame([(attempt,)], "attempt string").write.mode("append").parquet(f"{run}/staged")
-    return wh.spark.read.parquet(f"{run}/{attempt}")
-
-
-def _latest(wh: Warehouse, markers: str) -> str | None:
-    """The last attempt that a folder of markers names."""
-    return wh.spark.read.parquet(markers).agg(F.max("attempt")).first()[0] if wh.exists(markers) else None
-
-
-def staged_plan(wh: Warehouse, run: str) -> DataFrame | None:
-    """The last complete plan of a run, if there is one."""
-    attempt = _latest(wh, f"{run}/staged")
-    return wh.spark.read.parquet(f"{run}/{attempt}") if attempt else None
-
-
 def _reconciled(wh: Warehouse, run: str, plan: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     """The plan with other jobs' bills and keys taken into account."""
     db = wh.club()
@@ -114,35 +86,46 @@ def _open(spark: SparkSession, root: str, raw: Club | None) -> Warehouse:
     return wh
 
 
+def _bill(wh: Warehouse, job: str, make_plan, raw: Club | None, first: dt.date, last: dt.date, charged_on: dt.date | None = None) -> DataFrame:
+    """Write what a plan bills, and return the plan.
+
+    A plan that a stop left incomplete is finished; otherwise a new one is made,
+    which bills only members who have no bill yet.
+    """
+    run = wh.run_folder(job, f"{first.isoformat()}_{last.isoformat()}")
+    attempt = latest_attempt(wh, f"{run}/staged")
+    restart = attempt is not None and attempt != latest_attempt(wh, f"{run}/finished")
+    if restart:
+        plan = _reconciled(wh, run, staged_plan(wh, run), first, last)
+    else:
+        plan = stage_plan(wh, run, make_plan(wh.club(raw), first, last))
+    charges = billing.new_charges(plan)
+    if charged_on:
+        charges = charges.withColumn("charge_date", F.lit(charged_on))
+    rows = {
+        "member_transactions": (billing.new_transactions(plan), "tran_id", "transaction_date"),
+        "account_charges": (charges.withColumn("received_at", F.col("charge_date").cast("timestamp_ntz")), "charge_id", "charge_date"),
+    }
+    for table, (new, key, date) in rows.items():  # a charge comes after its transaction
+        if restart:
+            held = wh.read(table).where(F.col(date).between(F.lit(first), F.lit(last)))
+            new = new.join(held.select(key), key, "left_anti").select(*new.columns)
+        wh.append(table, new)
+    done = wh.spark.createDataFrame([(latest_attempt(wh, f"{run}/staged"),)], "attempt string")
+    done.write.mode("append").parquet(f"{run}/finished")
+    return plan
+
+
 def run_billing(
     spark: SparkSession, root: str, first: dt.date, last: dt.date | None = None, raw: Club | None = None
 ) -> DataFrame:
     """Bill every day of [first, last] into the warehouse; return the statuses.
 
-    Tables that the warehouse does not hold yet are read from `raw`.
+    Another run for the same days bills members who could not be billed before
+    and now can. Tables that the warehouse does not hold yet are read from `raw`.
     """
-    last = last or first
     wh = _open(spark, root, raw)
-    run = wh.run_folder("billing", f"{first.isoformat()}_{last.isoformat()}")
-    done_path = f"{run}/done"
-    done = {r["billing_date"] for r in spark.read.parquet(done_path).collect()} if wh.exists(done_path) else set()
-    to_do = [day for day in _days(first, last) if day not in done]
-    if not to_do:
-        return billing.daily_billing_backfill(wh.club(raw), first, last)
-    plan = staged_plan(wh, run)
-    if plan is None:
-        plan = stage_plan(wh, run, billing.billing_plan(wh.club(raw), first, last))
-    else:
-        plan = _reconciled(wh, run, plan, first, last)
-    for day in to_do:
-        todays = plan.where(F.col("billing_date") == F.lit(day))
-        db = wh.club()
-        tx = billing.new_transactions(todays)
-        wh.append("member_transactions", _missing(tx, db["member_transactions"], "tran_id", "transaction_date", day))
-        charges = billing.new_charges(todays).withColumn("received_at", F.col("charge_date").cast("timestamp_ntz"))
-        wh.append("account_charges", _missing(charges, db["account_charges"], "charge_id", "charge_date", day))
-        spark.createDataFrame([(day,)], "billing_date date").write.mode("append").parquet(done_path)
-    return billing.statuses(plan, with_date=True)
+    return billing.statuses(_bill(wh, "billing", billing.billing_plan, raw, first, last or first), with_date=True)
 
 
 def run_catch_up(spark: SparkSession, root: str, first: dt.date, last: dt.date, raw: Club | None = None) -> DataFrame:
@@ -153,20 +136,4 @@ def run_catch_up(spark: SparkSession, root: str, first: dt.date, last: dt.date,
     that, only renewals that are still missed are billed. Tables that the
     warehouse does not hold yet are read from `raw`.
     """
-    wh = _open(spark, root, raw)
-    run = wh.run_folder("catch-up", f"{first.isoformat()}_{last.isoformat()}")
-    attempt = _latest(wh, f"{run}/staged")
-    if attempt is None or attempt == _latest(wh, f"{run}/finished"):
-        plan = stage_plan(wh, run, billing.catch_up_plan(wh.club(raw), first, last))
-    else:
-        plan = _reconciled(wh, run, staged_plan(wh, run), first, last)
-    db = wh.club()
-    written = db["member_transactions"].where(F.col("transaction_date").between(F.lit(first), F.lit(last)))
-    wh.append("member_transactions", billing.new_transactions(plan).join(written.select("tran_id"), "tran_id", "left_anti"))
-    charges = billing.new_charges(plan).withColumn("charge_date", F.lit(last)).withColumn(
-        "received_at", F.col("charge_date").cast("timestamp_ntz")
-    )
-    wh.append("account_charges", _missing(charges, db["account_charges"], "charge_id", "charge_date", last))
-    done = spark.createDataFrame([(_latest(wh, f"{run}/staged"),)], "attempt string")
-    done.write.mode("append").parquet(f"{run}/finished")
-    return plan
+    return _bill(_open(spark, root, raw), "catch-up", billing.catch_up_plan, raw, first, last, charged_on=last)

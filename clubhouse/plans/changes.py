@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clubhouse.functions.columns import text_key
-
 from clubhouse.operators import rules, updates
+from clubhouse.operators.sizing import measured_side
 from clubhouse.operators.updates import RefusedChange
 from clubhouse.plans.loads import canonical_rows, tag_rules
 from clubhouse.sources.club import Club, checkpoint_root
@@ -57,20 +57,26 @@ def insert_received_charges(spark: SparkSession, root: str, day: dt.date, raw: C
 
 
 def settle_pending(spark: SparkSession, root: str, raw: Club | None = None) -> DataFrame:
-    """Rewrite transactions with settled results; re-check results against their domain.
+    """Settle pending transactions; only the months that hold one are written anew.
 
-    Tables that the warehouse does not hold yet are read from `raw`.
+    Results are re-checked against their domain first. Tables that the warehouse
+    does not hold yet are read from `raw`.
     """
+    table = "member_transactions"
     wh = Warehouse(spark, root)
     db = wh.club(raw)
-    checkpoint_root(spark)
-    settlement = updates.settle_pending_transactions(db).checkpoint()
-    rows = updates.settled_transactions(db, settlement)
-    if not updates.result_domain_violations(
-        rows.join(settlement.select("tran_id"), "tran_id", "left_semi")
-    ).isEmpty():
+    settlement = measured_side(updates.settle_pending_transactions(db))
+    if table not in wh.versions():
+        months, rows = None, updates.settled_transactions(db, settlement)
+    else:
+        months = wh.months(table, db[table].join(settlement.select("tran_id"), "tran_id", "left_semi"))
+        rows = updates.settled_transactions({table: wh.read(table, months)}, settlement)
+    if not updates.result_domain_violations(settlement.select(F.col("new_result").alias("result"))).isEmpty():
         raise RefusedChange("a settled result is outside the result domain")
-    wh.replace({"member_transactions": rows})
+    if months is None:
+        wh.replace({table: rows})
+    else:
+        wh.replace_months(table, rows, months)
     return settlement
 
 
@@ -92,16 +98,24 @@ def lapse_members(spark: SparkSession, root: str, as_of: dt.date, raw: Club | No
 
 
 def update_paid_members(
-    spark: SparkSession, root: str, where: Column, values: Mapping[str, Column]
+    spark: SparkSession, root: str, where: Column, values: Mapping[str, Column], as_of: dt.date, raw: Club | None = None
 ) -> DataFrame:
-    """Update members or addresses through the current-paid-members report."""
+    """Update members or addresses through the current-paid-members report; return the changed report rows.
+
+    The update is refused if a member would leave the report, or if a changed row
+    breaks a rule that it did not break before, judged on the day `as_of`. Tables
+    that the warehouse does not hold yet are read from `raw`.
+    """
     wh = Warehouse(spark, root)
-    db = wh.club()
-    table, rows, changed = updates.update_paid_members(db, where, values)
+    if raw is not None:
+        wh.adopt({t: raw[t] for t in ("members", "addresses")})
+    db = wh.club(raw)
     checkpoint_root(spark)
-    rows = rows.checkpoint()
+    table, rows, changed = updates.update_paid_members(db, where, values)
+    rows, changed = rows.checkpoint(), changed.checkpoint()
     spec = TABLES[table]
-    if _breaks_rule(spec, rows.join(changed.select(*spec.key), list(spec.key), "left_semi"), db, own_keys=False):
+    own = lambda frame: frame.join(changed.select(*spec.key), list(spec.key), "left_semi")
+    if _breaks_rule(spec, own(rows), db, as_of, before=own(db[table])):
         raise RefusedChange(f"{table}: the update breaks a rule and was not applied")
     wh.replace({table: rows})
     return changed
@@ -110,34 +124,40 @@ def update_paid_members(
 # ---------------------------------------------------------------- any table
 
 
-def _breaks_rule(spec, rows: DataFrame, db, own_keys: bool = True) -> bool:
+def _breaks_rule(spec, rows: DataFrame, db, as_of: dt.date, before: DataFrame | None = None) -> bool:
     """Whether a batch breaks a row rule, repeats a key, lacks a parent, or breaks a rule across tables.
 
-    `own_keys` false leaves out repeated keys, which an update cannot cause.
+    `before` holds the same rows before an update. It leaves out what they broke
+    already, and repeated keys, which an update cannot cause.
     """
-    tagged = tag_rules(spec, rows, {t: db[t] for t in db if t != spec.name or own_keys})
-    broken = F.col("_rules") if own_keys else F.array_remove("_rules", "primary_key")
-    if not tagged.where(F.size(broken) > 0).isEmpty():
+    parents = {t: db[t] for t in db if t != spec.name or before is None}
+    broken = tag_rules(spec, rows, parents, as_of).select(*spec.key, F.explode("_rules").alias("_rule"))
+    if before is not None:
+        known = tag_rules(spec, before, parents, as_of).select(*spec.key, F.explode("_rules").alias("_rule"))
+        broken = broken.where(F.col("_rule") != "primary_key").exceptAll(known)
+    if not broken.isEmpty():
         return True
-    after = db.with_tables(**{spec.name: rows})
     if spec.name != "account_charges":
         return False
-    return not rules.check_expired_cards(after, dt.date.today(), dt.date(1900, 1, 1)).isEmpty()
+    expired = lambda charges: rules.check_expired_cards(db.with_tables(**{spec.name: charges}), as_of, dt.date(1900, 1, 1))
+    found = expired(rows)
+    return not (found if before is None else found.exceptAll(expired(before))).isEmpty()
 
 
-def validated_insert(spark: SparkSession, root: str, table: str, rows: DataFrame) -> DataFrame:
+def validated_insert(spark: SparkSession, root: str, table: str, rows: DataFrame, as_of: dt.date) -> DataFrame:
     """Append a batch to any table only if every rule holds; one bad row refuses it.
 
     Checked: required columns, declared bounds and domains, keys repeated in
     the batch or already in the table, references to parents, member dates,
     payment account shapes, charge accounts, expired cards and series
-    administrators. Member ids and coded values are stored in canonical form.
+    administrators. Dates and cards are judged on the day `as_of`. A row given
+    twice repeats its key. Member ids and coded values are stored in canonical form.
     """
     spec = TABLES[table]
     wh = Warehouse(spark, root)
     db = wh.club()
     checkpoint_root(spark)
-    batch = canonical_rows(spec, rows.select(*spec.columns)).distinct().checkpoint()
+    batch = canonical_rows(spec, rows.select(*spec.columns)).checkpoint()
 
     def keyed(df):
         return df.select(*[
@@ -145,20 +165,24 @@ def validated_insert(spark: SparkSession, root: str, table: str, rows: DataFrame
             for i, c in enumerate(spec.key)
         ])
 
-    taken = keyed(batch).join(keyed(db[table]), [f"_k{i}" for i in range(len(spec.key))], "left_semi")
-    if not taken.isEmpty() or _breaks_rule(spec, batch, db):
+    keys = [f"_k{i}" for i in range(len(spec.key))]
+    taken = keyed(batch).join(keyed(db[table]), keys, "left_semi")
+    repeated = keyed(batch).groupBy(*keys).count().where(F.col("count") > 1)
+    if not taken.isEmpty() or not repeated.isEmpty() or _breaks_rule(spec, batch, db, as_of):
         raise RefusedChange(f"{table}: the batch breaks a rule and was not inserted")
     wh.append(table, batch)
     return batch
 
 
 def validated_update(
-    spark: SparkSession, root: str, table: str, where: Column, values: Mapping[str, Column]
+    spark: SparkSession, root: str, table: str, where: Column, values: Mapping[str, Column], as_of: dt.date
 ) -> DataFrame:
     """Set columns on the rows matching `where` and re-check them before publishing.
 
     Key columns cannot be changed (identities and keys that children refer
-    to stay fixed). Returns the changed rows.
+    to stay fixed). Rules are judged on the day `as_of`; what a row broke before
+    the update does not count. A table stored by month is written anew only for
+    the months that changed rows leave or join. Returns the changed rows.
     """
     spec = TABLES[table]
     if set(values) & set(spec.key):
@@ -166,14 +190,20 @@ def validated_update(
     wh = Warehouse(spark, root)
     db = wh.club()
     checkpoint_root(spark)
-    hit = db[table].withColumn("_hit", where)
-    updated = hit.select(
-        *[F.when(F.col("_hit"), values[c]).otherwise(F.col(c)).alias(c) if c in values else F.col(c)
-          for c in spec.columns],
-        "_hit",
-    ).checkpoint()
-    changed = updated.where(F.col("_hit")).drop("_hit")
-    if _breaks_rule(spec, changed, db, own_keys=False):
+
+    def updated(rows: DataFrame) -> DataFrame:
+        hit = rows.withColumn("_hit", F.coalesce(where, F.lit(False)))
+        return hit.select(
+            *[F.when(F.col("_hit"), values[c]).otherwise(F.col(c)).alias(c) if c in values else F.col(c) for c in spec.columns]
+        )
+
+    before = db[table].where(where).checkpoint()
+    changed = updated(before).checkpoint()
+    if _breaks_rule(spec, changed, db, as_of, before):
         raise RefusedChange(f"{table}: the update breaks a rule and was not applied")
-    wh.replace({table: updated.drop("_hit")})
+    if spec.month_of:
+        months = wh.months(table, before) | wh.months(table, changed)
+        wh.replace_months(table, updated(wh.read(table, months)), months)
+    else:
+        wh.replace({table: updated(db[table])})
     return changed

@@ -31,7 +31,7 @@ from clubhouse.operators.sizing import measure
 from clubhouse.sources.club import checkpoint_root, read_club
 from clubhouse.sources.ingest import ingest_charge_feed, ingest_members, loaded_members
 from clubhouse.sources.schema import LOAD_ORDER, TABLES, TableSpec
-from clubhouse.sources.warehouse import Warehouse, new_version
+from clubhouse.sources.warehouse import MONTH, Warehouse, month_of, new_version
 
 MEMBER_ID_COLUMNS = {"member_id"}
 
@@ -151,16 +151,16 @@ def load_warehouse(spark: SparkSession, source: str, root: str, as_of: dt.date |
         spec = TABLES[name]
         base = new_version()
         status = F.when(F.size("_rules") == 0, F.lit("loaded")).otherwise(F.lit("quarantined"))
-        (
-            tag_rules(spec, raw[name], loaded, as_of)
-            .withColumn("_status", status)
-            .write.partitionBy("_status")
-            .parquet(wh.path(name, base))
-        )
+        tagged = tag_rules(spec, raw[name], loaded, as_of).withColumn("_status", status)
+        apart = ["_status"]
+        if spec.month_of:
+            apart.append(MONTH)
+            tagged = tagged.withColumn(MONTH, month_of(spec)).hint("rebalance", *apart)
+        tagged.write.partitionBy(*apart).parquet(wh.path(name, base))
         staged[name] = f"{base}/_status=loaded"
         if not wh.exists(wh.path(name, staged[name])):  # no row was loaded
             spark.createDataFrame([], spec.stored_schema).write.parquet(wh.path(name, staged[name]))
-        loaded[name] = spark.read.schema(spec.stored_schema).parquet(wh.path(name, staged[name]))
+        loaded[name] = wh.read_version(name, staged[name]).select(*spec.columns)
     wh.publish(staged | _stage_derived(wh, loaded))
     counts = []
     for name, version in staged.items():

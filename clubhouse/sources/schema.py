@@ -61,6 +61,7 @@ class TableSpec:
     domains: dict[str, tuple[str, ...]] = field(default_factory=dict)
     foreign_keys: tuple[ForeignKey, ...] = ()
     dates: tuple[str, ...] = ()  # dates that arrive as text and are stored as dates
+    month_of: str | None = None  # the warehouse stores the rows of each month of this date apart
 
     @property
     def stored_schema(self) -> T.StructType:
@@ -184,6 +185,7 @@ _add(TableSpec(
     lengths={"member_id": 10, "result": 15},
     domains={"result": TRANSACTION_RESULTS},
     foreign_keys=(MEMBER_FK,),
+    month_of="transaction_date",
 ))
 _add(TableSpec(
     "account_charges",
@@ -194,6 +196,7 @@ _add(TableSpec(
     key=("charge_id", "tran_id"),
     lengths={"account_identification": 70},
     foreign_keys=(ForeignKey("tran_id", "member_transactions", "tran_id"),),
+    month_of="charge_date",
 ))
 _add(TableSpec(
     "club_events",

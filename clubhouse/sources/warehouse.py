@@ -5,10 +5,14 @@ Layout under a warehouse root:
     <root>/<table>/v-<stamp>-<id>/     Parquet files of one version of a table (a full load
                                        writes _status=loaded and _status=quarantined below it;
                                        the loaded folder is the version)
-    <root>/_published/                 append-only markers: (table, version, published_at)
+    <root>/_published/                 append-only markers: (table, version, published_at, month)
     <root>/<table>_quarantine/v-.../   rows a load refused, with the rules they broke
     <root>/_runs/<job>/...             staged frames and progress markers of jobs
 
+Transactions and charges are stored by month, in folders _month=yyyy-MM below a
+version. A rewrite of some months is a version that holds only those; its
+markers name them, and the files of all other months stay as they are.
+
 A rewrite never touches the version readers use: it writes a new version
 folder and then appends one marker row naming it. Several tables published
 together get their markers in one write, so readers switch to all of them
@@ -20,16 +24,20 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clubhouse.functions.columns import club_date
 from clubhouse.sources.club import Club
 from clubhouse.sources.schema import TABLES, TableSpec
 
 MARKERS = "_published"
+MONTH = "_month"
+#: Versions of single months that a table may have beside its last whole version.
+MOST_VERSIONS = 12
 
 
 def new_version() -> str:
@@ -37,6 +45,11 @@ def new_version() -> str:
     return f"v-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def month_of(spec: TableSpec) -> Column:
+    """The month under which a row is stored, as yyyy-MM."""
+    return F.coalesce(F.date_format(F.col(spec.month_of), "yyyy-MM"), F.lit("none"))
+
+
 def typed(spec: TableSpec, rows: DataFrame) -> DataFrame:
     """A table's columns with the types in which the warehouse stores them; a date that cannot be read becomes null."""
     return rows.select(*[club_date(c).alias(c) if c in spec.dates else F.col(c) for c in spec.columns])
@@ -51,62 +64,99 @@ class Warehouse:
 
     # -- locating -------------------------------------------------------
 
-    def _markers(self) -> DataFrame | None:
+    def _current(self) -> dict[str, tuple[str, dict[str, str]]]:
+        """For every published table, its last whole version and later versions of single months."""
+        schema = "table string, version string, published_at timestamp_ntz, month string"
         try:
-            return self.spark.read.parquet(f"{self.root}/{MARKERS}")
+            markers = self.spark.read.schema(schema).parquet(f"{self.root}/{MARKERS}")
         except Exception as err:  # no marker has been written yet
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return None
+                return {}
             raise
+        last = markers.groupBy("table", "month").agg(F.max(F.struct("published_at", "version")).alias("last")).collect()
+        whole = {r["table"]: r["last"] for r in last if r["month"] is None}
+        months: dict[str, dict[str, str]] = {t: {} for t in whole}
+        for r in last:  # a row for each table and month
+            if r["month"] is not None and r["last"] > whole[r["table"]]:
+                months[r["table"]][r["month"]] = r["last"]["version"]
+        return {t: (w["version"], months[t]) for t, w in whole.items()}
 
     def versions(self) -> dict[str, str]:
-        """Current version of every published table (one small row per table)."""
-        markers = self._markers()
-        if markers is None:
-            return {}
-        latest = markers.groupBy("table").agg(
-            F.max_by("version", F.struct("published_at", "version")).alias("version")
-        )
-        return {r["table"]: r["version"] for r in latest.collect()}
+        """The last whole version of every published table."""
+        return {t: version for t, (version, _) in self._current().items()}
 
     def path(self, table: str, version: str) -> str:
         return f"{self.root}/{table}/{version}"
 
-    def current_path(self, table: str) -> str:
-        versions = self.versions()
-        if table not in versions:
+    def _held(self, table: str) -> tuple[str, dict[str, str]]:
+        current = self._current()
+        if table not in current:
             raise KeyError(f"{table} has never been published under {self.root}")
-        return self.path(table, versions[table])
+        return current[table]
+
+    def read_version(self, table: str, version: str) -> DataFrame:
+        """One version of a table as it was written; with `_month`, if the table is stored by month."""
+        spec = TABLES.get(table)
+        if spec is None:
+            return self.spark.read.parquet(self.path(table, version))
+        fields = list(spec.stored_schema.fields) + ([T.StructField(MONTH, T.StringType())] if spec.month_of else [])
+        return self.spark.read.schema(T.StructType(fields)).parquet(self.path(table, version))
+
+    def _frame(self, table: str, version: str, later: Mapping[str, str], months: Iterable[str] | None = None) -> DataFrame:
+        rows = self.read_version(table, version)
+        if table not in TABLES or not TABLES[table].month_of:
+            return rows
+        if later:
+            rows = rows.where(~F.col(MONTH).isin(list(later)))
+        for own in sorted(set(later.values())):
+            rows = rows.unionByName(
+                self.read_version(table, own).where(F.col(MONTH).isin([m for m, v in later.items() if v == own]))
+            )
+        if months is not None:
+            rows = rows.where(F.col(MONTH).isin(list(months)))
+        return rows.select(*TABLES[table].columns)
 
     def club(self, raw: Club | None = None) -> Club:
-        """The current version of every published club table; others come from `raw`, if given."""
-        versions = self.versions()
-        paths = {t: self.path(t, v) for t, v in versions.items() if t in TABLES}
-        frames = {t: self.spark.read.schema(TABLES[t].stored_schema).parquet(p) for t, p in paths.items()}
+        """The current state of every published club table; others come from `raw`, if given."""
+        current = {t: state for t, state in self._current().items() if t in TABLES}
+        frames = {t: self._frame(t, *state) for t, state in current.items()}
+        paths = {t: self.path(t, version) for t, (version, later) in current.items() if not later}
         return raw.with_tables(**frames) if raw is not None else Club(self.spark, None, frames, paths=paths)
 
-    def read(self, table: str) -> DataFrame:
-        """The current version of any published table (club tables with their schema)."""
-        path = self.current_path(table)
-        if table in TABLES:
-            return self.spark.read.schema(TABLES[table].stored_schema).parquet(path)
-        return self.spark.read.parquet(path)
+    def read(self, table: str, months: Iterable[str] | None = None) -> DataFrame:
+        """The current state of any published table, or only some months of one that is stored by month."""
+        return self._frame(table, *self._held(table), months)
+
+    def months(self, table: str, rows: DataFrame) -> set[str]:
+        """The months in which the warehouse stores these rows of a table."""
+        return {r[0] for r in rows.select(month_of(TABLES[table])).distinct().collect()}  # a row a month
 
     # -- writing --------------------------------------------------------
 
+    def _write(self, table: str, rows: DataFrame, version: str, mode: str = "errorifexists") -> None:
+        spec = TABLES.get(table)
+        out = typed(spec, rows) if spec else rows
+        if spec and spec.month_of:
+            # a month's rows meet in few files; adaptive execution splits a busy month
+            out = out.withColumn(MONTH, month_of(spec)).hint("rebalance", MONTH)
+            out.write.mode(mode).partitionBy(MONTH).parquet(self.path(table, version))
+        else:
+            out.write.mode(mode).parquet(self.path(table, version))
+
     def stage(self, table: str, rows: DataFrame) -> str:
         """Write rows as a new, not yet visible, version of a table."""
         version = new_version()
-        spec = TABLES.get(table)
-        out = typed(spec, rows) if spec else rows
-        out.write.parquet(self.path(table, version))
+        self._write(table, rows, version)
         return version
 
-    def publish(self, versions: Mapping[str, str]) -> None:
-        """Make staged versions current, all in one marker write."""
+    def publish(self, versions: Mapping[str, str], months: Mapping[str, Iterable[str]] | None = None) -> None:
+        """Make staged versions current, all in one marker write.
+
+        A table with an entry in `months` keeps all other months as they are.
+        """
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        rows = [(t, v, now) for t, v in versions.items()]
-        marker = self.spark.createDataFrame(rows, "table string, version string, published_at timestamp_ntz")
+        rows = [(t, v, now, m) for t, v in versions.items() for m in ([None] if t not in (months or {}) else sorted(months[t]))]
+        marker = self.spark.createDataFrame(rows, "table string, version string, published_at timestamp_ntz, month string")
         marker.coalesce(1).write.mode("append").parquet(f"{self.root}/{MARKERS}")
 
     def replace(self, tables: Mapping[str, DataFrame]) -> dict[str, str]:
@@ -115,6 +165,19 @@ class Warehouse:
         self.publish(staged)
         return staged
 
+    def replace_months(self, table: str, rows: DataFrame, months: set[str]) -> None:
+        """Make `rows` all that a table holds for `months`. Files of other months are neither read nor written.
+
+        Once a table has MOST_VERSIONS versions of single months, they are written anew as one.
+        """
+        if not months:
+            return
+        _, later = self._held(table)
+        others = set(later) - months
+        if others and len({later[m] for m in others}) >= MOST_VERSIONS:
+            rows, months = rows.unionByName(self.read(table, others)), months | others
+        self.publish({table: self.stage(table, rows)}, {table: months})
+
     def adopt(self, tables: Mapping[str, DataFrame]) -> None:
         """Publish those of `tables` that the warehouse does not hold yet."""
         held = self.versions()
@@ -123,9 +186,17 @@ class Warehouse:
             self.replace(missing)
 
     def append(self, table: str, rows: DataFrame) -> None:
-        """Append rows to the current version of a table."""
-        out = typed(TABLES[table], rows) if table in TABLES else rows
-        out.write.mode("append").parquet(self.current_path(table))
+        """Append rows to the current version of a table, or of each month that they belong to."""
+        version, later = self._held(table)
+        if not later:
+            self._write(table, rows, version, "append")
+            return
+        touched = self.months(table, rows)
+        month = month_of(TABLES[table])
+        if touched - set(later):
+            self._write(table, rows.where(~month.isin(list(later))), version, "append")
+        for own in sorted({later[m] for m in touched & set(later)}):
+            self._write(table, rows.where(month.isin([m for m, v in later.items() if v == own])), own, "append")
 
     def append_missing(self, table: str, rows: DataFrame, key: str) -> None:
         """Append the rows whose key the table lacks; a table not yet published starts with them."""
@@ -145,3 +216,22 @@ class Warehouse:
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
                 return False
             raise
+
+
+def stage_plan(wh: Warehouse, run: str, plan: DataFrame) -> DataFrame:
+    """Write a plan to a fresh folder, and name it once it is complete."""
+    attempt = new_version()
+    plan.write.parquet(f"{run}/{attempt}")
+    wh.spark.createDataFrame([(attempt,)], "attempt string").write.mode("append").parquet(f"{run}/staged")
+    return wh.spark.read.parquet(f"{run}/{attempt}")
+
+
+def latest_attempt(wh: Warehouse, markers: str) -> str | None:
+    """The last attempt that a folder of markers names."""
+    return wh.spark.read.parquet(markers).agg(F.max("attempt")).first()[0] if wh.exists(markers) else None
+
+
+def staged_plan(wh: Warehouse, run: str) -> DataFrame | None:
+    """The last complete plan of a run, if there is one."""
+    attempt = latest_attempt(wh, f"{run}/staged")
+    return wh.spark.read.parquet(f"{run}/{attempt}") if attempt else None

@@ -14,6 +14,8 @@ from clubhouse.sources.ingest import ingest_rows
 from clubhouse.sources.warehouse import Warehouse
 from tests.conftest import TINY
 
+AS_OF = dt.date(2025, 6, 30)
+
 
 def test_ingest_rows_binds_and_reports(spark):
     # Made-up raw sheet rows, all text, without the identity column.
@@ -53,7 +55,7 @@ def test_validated_insert_accepts_clean_and_refuses_bad(spark, root):
     before = wh.club()["member_phone"].count()
     # Made-up phone rows: a clean one, then a batch with an unknown member.
     good = spark.createDataFrame([("555-000-0001", one.lower() + " ", "cell")], "phone_number string, member_id string, phone_type string")
-    changes.validated_insert(spark, root, "member_phone", good)
+    changes.validated_insert(spark, root, "member_phone", good, AS_OF)
     stored = wh.club()["member_phone"].where(F.col("phone_number") == "555-000-0001").collect()
     assert [(r["member_id"], r["phone_type"]) for r in stored] == [(one, "Cell")]
     bad = spark.createDataFrame(
@@ -61,9 +63,9 @@ def test_validated_insert_accepts_clean_and_refuses_bad(spark, root):
         "phone_number string, member_id string, phone_type string",
     )
     with pytest.raises(RefusedChange):
-        changes.validated_insert(spark, root, "member_phone", bad)
+        changes.validated_insert(spark, root, "member_phone", bad, AS_OF)
     with pytest.raises(RefusedChange):
-        changes.validated_insert(spark, root, "member_phone", good)  # key already present
+        changes.validated_insert(spark, root, "member_phone", good, AS_OF)  # key already present
     assert wh.club()["member_phone"].count() == before + 1
 
 
@@ -74,11 +76,11 @@ def test_validated_update_checks_changed_rows(spark, root):
     pick = F.col("account_id") == F.lit(target)
     bank = F.col("account_id") == F.lit(accounts.where("account_type = 'Bank'").first()["account_id"])
     with pytest.raises(RefusedChange):  # an online account needs an e-mail
-        changes.validated_update(spark, root, "other_payment", bank, {"account_type": F.lit("Swipe")})
+        changes.validated_update(spark, root, "other_payment", bank, {"account_type": F.lit("Swipe")}, AS_OF)
     with pytest.raises(RefusedChange):
-        changes.validated_update(spark, root, "other_payment", pick, {"account_id": F.lit(1)})
+        changes.validated_update(spark, root, "other_payment", pick, {"account_id": F.lit(1)}, AS_OF)
     with pytest.raises(RefusedChange):
-        changes.validated_update(spark, root, "other_payment", pick, {"account_type": F.lit("Cash")})
-    changed = changes.validated_update(spark, root, "other_payment", pick, {"account_type": F.lit("Swipe")})
+        changes.validated_update(spark, root, "other_payment", pick, {"account_type": F.lit("Cash")}, AS_OF)
+    changed = changes.validated_update(spark, root, "other_payment", pick, {"account_type": F.lit("Swipe")}, AS_OF)
     assert [r["account_type"] for r in changed.collect()] == ["Swipe"]
     assert wh.club()["other_payment"].where(pick).first()["account_type"] == "Swipe"

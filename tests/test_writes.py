@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from clubhouse.operators import billing, reports, updates
 from clubhouse.operators.updates import RefusedChange
 from clubhouse.plans import changes, loads
 from clubhouse.plans.billing_run import run_billing, stage_plan
+from clubhouse.sources import warehouse
 from clubhouse.sources.club import read_club
 from clubhouse.sources.schema import TABLES
 from clubhouse.sources.warehouse import Warehouse
@@ -188,12 +190,12 @@ def test_paid_member_updates(spark):
     one = wh.club()["members"].where("is_current AND subscription_level = 4").first()["member_id"]
     pick = F.col("member_id") == F.lit(one)
     with pytest.raises(RefusedChange):
-        changes.update_paid_members(spark, root, pick, {"subscription_level": F.lit(5)})
+        changes.update_paid_members(spark, root, pick, {"subscription_level": F.lit(5)}, AS_OF)
     with pytest.raises(RefusedChange):
-        changes.update_paid_members(spark, root, pick, {"is_current": F.lit(False)})
+        changes.update_paid_members(spark, root, pick, {"is_current": F.lit(False)}, AS_OF)
     with pytest.raises(RefusedChange):
-        changes.update_paid_members(spark, root, pick, {"subscription_level": F.lit(2), "city": F.lit("x")})
-    changed = changes.update_paid_members(spark, root, pick, {"subscription_level": F.lit(2)})
+        changes.update_paid_members(spark, root, pick, {"subscription_level": F.lit(2), "city": F.lit("x")}, AS_OF)
+    changed = changes.update_paid_members(spark, root, pick, {"subscription_level": F.lit(2)}, AS_OF)
     assert {r["subscription_level"] for r in changed.collect()} == {2}
     assert wh.club()["members"].where(pick).first()["subscription_level"] == 2
 
@@ -259,7 +261,7 @@ def test_address_change_through_the_report_touches_only_visible_rows(spark):
     hidden = db["addresses"].where(~F.col("address_id").isin(list(visible))).select("address_id", "city").collect()
     assert visible and hidden
     # Every report row moves to a made-up city; rows outside the report keep theirs.
-    changed = changes.update_paid_members(spark, root, F.lit(True), {"city": F.lit("Testville")})
+    changed = changes.update_paid_members(spark, root, F.lit(True), {"city": F.lit("Testville")}, AS_OF)
     assert {r["address_id"] for r in changed.collect()} == visible
     after = {r["address_id"]: r["city"] for r in wh.club()["addresses"].collect()}
     assert all(after[a] == "Testville" for a in visible)
@@ -331,8 +333,70 @@ def test_every_rule_refuses_its_write(spark, loaded_root):
         before = db[table].count()
         for batch in batches:
             with pytest.raises(RefusedChange):
-                changes.validated_insert(spark, loaded_root, table, batch)
+                changes.validated_insert(spark, loaded_root, table, batch, AS_OF)
         assert wh.club()[table].count() == before
     for level in (F.lit(None).cast("int"), F.lit(99)):
         with pytest.raises(RefusedChange):
-            changes.update_paid_members(spark, loaded_root, F.col("member_id") == member, {"subscription_level": level})
+            changes.update_paid_members(spark, loaded_root, F.col("member_id") == member, {"subscription_level": level}, AS_OF)
+
+
+def test_members_who_can_be_billed_later_are_billed(spark):
+    day, root = dt.date(2025, 6, 24), fresh_root()
+    loads.load_warehouse(spark, SMALL, root)
+    first = {r["member_id"]: r["status"] for r in run_billing(spark, root, day).collect()}
+    barred = [m for m, status in first.items() if status == "expired_card"][:5]
+    assert barred
+    changes.validated_update(
+        spark, root, "card_payment", F.col("member_id").isin(barred), {"expiration_date": F.lit(dt.date(2031, 1, 1))}, day
+    )
+    second = {r["member_id"]: r for r in run_billing(spark, root, day).collect()}
+    assert {m for m, r in second.items() if r["status"] == "billed"} == set(barred)
+    assert all(second[m]["status"] == "already_billed" for m, status in first.items() if status == "billed")
+    db = Warehouse(spark, root).club()
+    for m in barred:
+        own = db["member_transactions"].where((F.col("member_id") == m) & (F.col("transaction_date") == F.lit(day))).collect()
+        assert [r["tran_id"] for r in own] == [second[m]["tran_id"]]
+        assert db["account_charges"].where(F.col("tran_id") == own[0]["tran_id"]).count() == 1
+
+
+def _files(root, table):
+    return {str(p) for p in Path(root, table).rglob("*.parquet")}
+
+
+def test_settling_leaves_other_months_alone(spark):
+    root = fresh_root()
+    raw = read_club(spark, SMALL)
+    wh = Warehouse(spark, root)
+    wh.adopt({t: raw[t] for t in ("member_transactions", "account_charges")})
+    recent = raw["member_transactions"].where("transaction_date >= DATE'2025-05-01' OR lower(trim(result)) <> 'pending'")
+    wh.replace({"member_transactions": recent})  # only May and June 2025 hold pending transactions
+    before, files = {r["tran_id"]: r for r in wh.read("member_transactions").collect()}, _files(root, "member_transactions")
+    settled = {r["tran_id"]: r["new_result"] for r in changes.settle_pending(spark, root).collect()}
+    assert settled
+    written = _files(root, "member_transactions") - files
+    months = {before[t]["transaction_date"].strftime("%Y-%m") for t in settled}
+    assert {p.split("_month=")[1].split("/")[0] for p in written} == months <= {"2025-05", "2025-06"}
+    after = {r["tran_id"]: r for r in wh.read("member_transactions").collect()}
+    assert after.keys() == before.keys()
+    assert all(r["result"] == settled.get(t, before[t]["result"]) for t, r in after.items())
+    # Rows appended later reach the months that were written anew as well as the others.
+    new = [(10**9, dt.date(2025, 6, 30), "M000000001", "Pending"), (10**9 + 1, dt.date(2014, 1, 1), "M000000001", "Pending")]
+    wh.append("member_transactions", spark.createDataFrame(new, wh.read("member_transactions").schema))
+    assert wh.read("member_transactions").count() == len(before) + 2
+    moved = F.col("tran_id") == 10**9 + 1
+    changes.validated_update(spark, root, "member_transactions", moved, {"transaction_date": F.lit(dt.date(2014, 2, 1))}, AS_OF)
+    assert wh.read("member_transactions", {"2014-02"}).where(moved).count() == 1 == wh.read("member_transactions").where(moved).count()
+
+
+def test_many_small_rewrites_are_merged(spark, monkeypatch):
+    monkeypatch.setattr(warehouse, "MOST_VERSIONS", 3)
+    wh = Warehouse(spark, fresh_root())
+    # Made-up transactions, one a month.
+    rows = [(i, dt.date(2024, i, 5), "M000000002", "Pending") for i in range(1, 9)]
+    schema = "tran_id long, transaction_date date, member_id string, result string"
+    wh.replace({"member_transactions": spark.createDataFrame(rows, schema)})
+    for i, day, member, _ in rows[:6]:
+        wh.replace_months("member_transactions", spark.createDataFrame([(i, day, member, "Approved")], schema), {f"2024-{i:02d}"})
+    got = {r["tran_id"]: r["result"] for r in wh.read("member_transactions").collect()}
+    assert got == {i: "Approved" if i < 7 else "Pending" for i in range(1, 9)}
+    assert len(set(wh._current()["member_transactions"][1].values())) <= 4
