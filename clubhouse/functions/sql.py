@@ -51,6 +51,8 @@ def topic_spelling(expr: str) -> str:
 def literal(value) -> str:
     if value is None:
         return "NULL"
+    if isinstance(value, dt.datetime):
+        return f"TIMESTAMP '{value.isoformat(sep=' ')}'"
     if isinstance(value, dt.date):
         return f"DATE '{value.isoformat()}'"
     if isinstance(value, str):

@@ -31,11 +31,11 @@ from clubhouse.operators import (
     updates,
 )
 from clubhouse.plans import intake as intake_writes
-from clubhouse.plans import billing_run, changes, loads
+from clubhouse.plans import billing_run, changes, income_summary, loads
 from clubhouse.sources import ingest
 from clubhouse.sources.club import read_club, read_table, scratch_path
 from clubhouse.sources.schema import MEMBERSHIP_CHANGES
-from clubhouse.streaming import feeds
+from clubhouse.streaming import feeds, screening
 
 # Standing parameters.
 HISTORY_BEGIN = dt.date(2014, 1, 1)
@@ -45,6 +45,7 @@ SIGNUP_END = dt.date(2026, 12, 31)
 EVENTS_END = dt.date(2025, 12, 31)
 AS_OF = dt.date(2025, 6, 6)
 BACKFILL_FIRST = dt.date(2025, 6, 1)
+INCOME_SINCE = dt.datetime(2025, 6, 1)
 
 
 def _club(spark: SparkSession, path: str):
@@ -400,6 +401,11 @@ def settle_pending_transactions(spark, path, root=None) -> DataFrame:
     return changes.settle_pending(spark, _warehouse(spark, root), _club(spark, path))
 
 
+def refresh_income_summary(spark, path, since=INCOME_SINCE, root=None) -> DataFrame:
+    """Bring the income summary of a warehouse (by default a fresh one) up to date; the months that changed."""
+    return income_summary.refresh_income_summary(spark, _warehouse(spark, root), since, _club(spark, path))
+
+
 def lapse_inactive_members(spark, path, as_of=AS_OF, root=None) -> DataFrame:
     return changes.lapse_members(spark, _warehouse(spark, root), as_of, _club(spark, path))
 
@@ -459,6 +465,13 @@ def charge_feed_stream(spark, path, sink=None, checkpoint=None) -> DataFrame:
     return feeds.charge_feed_stream(spark, path, sink, checkpoint)
 
 
+def screen_charges_stream(spark, path, sink=None, checkpoint=None) -> DataFrame:
+    """Check every charge as it arrives, and keep bad ones apart (by default in a fresh sink)."""
+    if sink is None:
+        sink, checkpoint = _stream_folders(spark, "screened-charges")
+    return screening.screen_charges_stream(spark, path, sink, checkpoint)
+
+
 def monthly_income_stream(spark, path, sink=None, checkpoint=None) -> DataFrame:
     if sink is None:
         sink, checkpoint = _stream_folders(spark, "monthly-income")
@@ -588,6 +601,8 @@ def reference_sql() -> dict[str, str]:
         "ingest_members": render(ingest.INGEST_MEMBERS_SQL, as_of=AS_OF),
         "ingest_charge_feed": ingest.INGEST_CHARGE_FEED_SQL,
         "validated_insert_charges": render(updates.VALIDATED_INSERT_CHARGES_SQL, day=INSERT_DAY),
+        "refresh_income_summary": render(income_summary.REFRESH_INCOME_SQL, since=INCOME_SINCE),
+        "screen_charges_stream": screening.SCREEN_CHARGES_SQL,
         "settle_pending_transactions": updates.SETTLE_PENDING_TRANSACTIONS_SQL,
         "lapse_inactive_members": render(updates.LAPSE_INACTIVE_MEMBERS_SQL, as_of=AS_OF),
         "top_events_by_attendance": render(analytics.TOP_EVENTS_BY_ATTENDANCE_SQL, k=TOP_EVENTS),

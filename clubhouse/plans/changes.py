@@ -56,27 +56,31 @@ def insert_received_charges(spark: SparkSession, root: str, day: dt.date, raw: C
     return violations.select("charge_id", "rule", F.lit(False).alias("accepted"))
 
 
-def settle_pending(spark: SparkSession, root: str, raw: Club | None = None) -> DataFrame:
-    """Settle pending transactions; only the months that hold one are written anew.
+def apply_settlement(wh: Warehouse, settlement: DataFrame, raw: Club | None = None) -> None:
+    """Write the new results of `settlement`; only the months that hold one are written anew.
 
-    Results are re-checked against their domain first. Tables that the warehouse
-    does not hold yet are read from `raw`.
+    Results are checked against their domain first.
     """
     table = "member_transactions"
-    wh = Warehouse(spark, root)
-    db = wh.club(raw)
-    settlement = measured_side(updates.settle_pending_transactions(db))
-    if table not in wh.versions():
-        months, rows = None, updates.settled_transactions(db, settlement)
-    else:
-        months = wh.months(table, db[table].join(settlement.select("tran_id"), "tran_id", "left_semi"))
-        rows = updates.settled_transactions({table: wh.read(table, months)}, settlement)
     if not updates.result_domain_violations(settlement.select(F.col("new_result").alias("result"))).isEmpty():
         raise RefusedChange("a settled result is outside the result domain")
-    if months is None:
-        wh.replace({table: rows})
-    else:
-        wh.replace_months(table, rows, months)
+    if raw is not None and table not in wh.versions():
+        wh.replace({table: updates.settled_transactions(raw, settlement)})
+        return
+    settlement = measured_side(settlement)
+    months = wh.months(table, wh.read(table).join(settlement.select("tran_id"), "tran_id", "left_semi"))
+    wh.replace_months(table, updates.settled_transactions({table: wh.read(table, months)}, settlement), months)
+
+
+def settle_pending(spark: SparkSession, root: str, raw: Club | None = None) -> DataFrame:
+    """Settle pending transactions that have charges; return the settlement.
+
+    Tables that the warehouse does not hold yet are read from `raw`.
+    """
+    wh = Warehouse(spark, root)
+    checkpoint_root(spark)
+    settlement = updates.settle_pending_transactions(wh.club(raw)).checkpoint()
+    apply_settlement(wh, settlement, raw)
     return settlement
 
 
