@@ -275,7 +275,7 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
 
     def staged(frame: DataFrame) -> DataFrame:
         path = scratch_path(spark, "repeated-passages")
-        frame.write.parquet(path)
+        frame.write.option("compression", "zstd").parquet(path)
         return spark.read.schema(frame.schema).parquet(path)
 
     found = staged(rows.mapInArrow(find, "row long, place long, gram long, around binary"))

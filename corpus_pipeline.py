@@ -3,6 +3,11 @@
 Each stage takes (spark, docs, folder) and returns a DataFrame, which is written
 as Parquet and read again as the next stage's documents, so a failed run can
 go on after its last complete stage when it is given the same root again.
+
+Null and empty texts are documents without words; texts of any length are read
+whole. Rows with equal texts count as copies, of which one stays. An empty table
+gives an empty result. Other columns are kept up to the last stage, whatever
+their names.
 """
 
 from __future__ import annotations
@@ -14,9 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from clubhouse.llm import byte_bpe, exact_dedup, quality_compression, simhash, source_mixing
 from clubhouse.llm.documents import read_documents
 from clubhouse.llm.queries import read_labels
-from clubhouse.plans.billing_run import stage_plan, staged_plan
 from clubhouse.sources.club import scratch_path
-from clubhouse.sources.warehouse import Warehouse
+from clubhouse.sources.warehouse import Warehouse, stage_plan, staged_plan
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
