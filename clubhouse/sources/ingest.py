@@ -2,7 +2,7 @@
 
 - `scan_typed_tables` checks every raw table against its declared schema (a
   file whose schema differs is refused) and profiles rows and nulls per
-  column, from the Parquet footers where the files keep those counts.
+  column, from the Parquet footers where they tell those counts.
 - `ingest_members` types the member sheet and tags each row loaded or
   quarantined with the first rule it breaks.
 - `ingest_charge_feed` collapses repeated gateway sends and checks each
@@ -16,7 +16,9 @@ These return DataFrames only; `clubhouse.plans.loads` writes them.
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,59 +26,61 @@ from pyspark.sql import types as T
 
 from clubhouse.functions import sql as q
 from clubhouse.functions.columns import club_date, member_key
-from clubhouse.sources.club import check_files, read_table, table_path
+from clubhouse.sources.club import SchemaMismatch, check_files, read_table, schema_differences
+from clubhouse.sources.footers import footer_schema, read_footers
 from clubhouse.sources.schema import TABLES
 
 Tables = Mapping[str, DataFrame]
 
 
 def scan_typed_tables(spark: SparkSession, path: str, tables: Iterable[str] = tuple(TABLES)) -> DataFrame:
-    """Row and null counts per column of every table, read with declared schemas.
+    """Row and null counts per column of every table, whose files must all have the declared schema.
 
-    For tables without nested columns the counts come from the Parquet
-    footers (row and null counts kept per row group), so no rows are read;
-    tables with lists or structs are counted by scanning them. All tables
-    are profiled in one job.
+    Schemas and counts come from the files' footers, which one job reads in tasks.
+    Only columns whose nulls the footers do not tell (lists, structs) are scanned.
+    Files in a store that only Spark can open are checked one by one, and their
+    tables are scanned.
     """
-    from clubhouse.operators.identity import flat_schema, footer_session, lacks_statistics
-
-    def profile(session: SparkSession, name: str, flat: bool) -> DataFrame:
-        spec = TABLES[name]
-        if flat:
-            # COUNT(*) and COUNT(col) alone: answerable from footer statistics.
-            df = session.read.schema(spec.schema).parquet(table_path(path, name))
-            nulls = [(F.count(F.lit(1)) - F.count(c)).alias(f"n{i}") for i, c in enumerate(spec.columns)]
-        else:
-            df = read_table(session, path, spec, check=False)
-            nulls = [F.count(F.when(F.col(c).isNull(), 1)).alias(f"n{i}") for i, c in enumerate(spec.columns)]
-        stats = df.agg(F.count(F.lit(1)).alias("row_count"), *nulls)
-        pairs = ", ".join(f"'{c}', n{i}" for i, c in enumerate(spec.columns))
-        return stats.selectExpr(
-            f"'{name}' AS table_name", "row_count",
-            f"stack({len(spec.columns)}, {pairs}) AS (column_name, null_count)",
-        ).select("table_name", "column_name", "row_count", F.col("null_count").cast("bigint"))
-
     names = list(tables)
-    for name in names:
+    files = {n: read_table(spark, path, TABLES[n], check=False).inputFiles() for n in names}
+    found = read_footers(spark, files).collect()  # a row for each column and distinct schema
+    wrong = {
+        f"{r['file']}: " + "; ".join(differences)
+        for r in found
+        if r["schema"] and (differences := schema_differences(footer_schema(r["schema"]), TABLES[r["table_name"]].schema))
+    }
+    if wrong:
+        raise SchemaMismatch("\n".join(sorted(wrong)))
+    closed = {r["table_name"] for r in found if r["schema"] is None}
+    for name in closed:
         check_files(spark, path, TABLES[name])
-    flat = {n: flat_schema(TABLES[n].schema) for n in names}
-
-    def collect_all(use_footers: bool) -> list:
-        session = footer_session(spark) if use_footers else spark
-        parts = [profile(session, n, flat[n] and use_footers) for n in names]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out.collect()
-
-    try:
-        rows = collect_all(use_footers=True)
-    except Exception as error:
-        if not lacks_statistics(error):
-            raise
-        rows = collect_all(use_footers=False)
+
+    # the same columns in another order are another schema, so a column can have several rows
+    rows, nulls = Counter(), Counter()
+    scanned = {(n, c) for n in closed for c in TABLES[n].columns}
+    for r in found:
+        key = (r["table_name"], r["column_name"])
+        if r["null_count"] is None:
+            scanned.add(key)
+        else:
+            nulls[key] += r["null_count"]
+        rows[key] += r["row_count"] or 0
+    parts = []
+    for name in names:
+        columns = [c for c in TABLES[name].columns if (name, c) in scanned]
+        if columns:
+            counts = [F.count(F.when(F.col(c).isNull(), 1)).alias(f"n{i}") for i, c in enumerate(columns)]
+            pairs = ", ".join(f"'{c}', n{i}" for i, c in enumerate(columns))
+            parts.append(
+                read_table(spark, path, TABLES[name], check=False).agg(F.count(F.lit(1)).alias("rows"), *counts)
+                .selectExpr(f"'{name}' AS name", "rows", f"stack({len(columns)}, {pairs}) AS (column, nulls)")
+            )
+    if parts:
+        for r in reduce(DataFrame.unionByName, parts).collect():
+            rows[r["name"], r["column"]], nulls[r["name"], r["column"]] = r["rows"], r["nulls"]
     return spark.createDataFrame(
-        [tuple(r) for r in rows], "table_name string, column_name string, row_count bigint, null_count bigint"
+        [(n, c, rows[n, c], nulls[n, c]) for n in names for c in TABLES[n].columns],
+        "table_name string, column_name string, row_count bigint, null_count bigint",
     )
 
 

@@ -51,6 +51,23 @@ def test_scan_checks_every_file(spark):
             scan_typed_tables(spark, folder, ["event_staff"])
 
 
+def test_scan_counts_across_files_with_columns_in_any_order(spark):
+    staff = read_club(spark, TINY)["event_staff"]
+    folder = fresh() + "/a b%20c"  # a path that has to be escaped in file names
+    for frame in (staff, staff.select(*reversed(staff.columns)), staff.limit(0)):
+        frame.write.mode("append").parquet(f"{folder}/event_staff.parquet")
+    got = {r["column_name"]: (r["row_count"], r["null_count"]) for r in scan_typed_tables(spark, folder, ["event_staff"]).collect()}
+    assert got == {c: (2 * staff.count(), 2 * staff.where(F.col(c).isNull()).count()) for c in staff.columns}
+
+
+def test_scan_of_files_that_only_spark_can_open(spark):
+    # viewfs is a Hadoop file system that maps names to other stores
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.club.link./in", f"file://{TINY}")
+    key = lambda r: tuple(r)
+    through = scan_typed_tables(spark, "viewfs://club/in", ["event_staff", "club_events"]).collect()
+    assert sorted(through, key=key) == sorted(scan_typed_tables(spark, TINY, ["event_staff", "club_events"]).collect(), key=key)
+
+
 def test_load_types_dates_applies_all_rules_and_accepts_tables_without_rows(spark):
     folder, root = fresh(), fresh()
     raw = read_club(spark, TINY)
