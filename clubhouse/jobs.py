@@ -25,6 +25,7 @@ from clubhouse.operators import (
     recommendations,
     renewals,
     reports,
+    retries,
     rules,
     sketches,
     topics,
@@ -32,6 +33,7 @@ from clubhouse.operators import (
 )
 from clubhouse.plans import intake as intake_writes
 from clubhouse.plans import billing_run, changes, income_summary, loads
+from clubhouse.plans import retries as retry_writes
 from clubhouse.sources import ingest
 from clubhouse.sources.club import read_club, read_table, scratch_path
 from clubhouse.sources.schema import MEMBERSHIP_CHANGES
@@ -274,6 +276,10 @@ def monthly_churn(spark, path) -> DataFrame:
     return membership.monthly_churn(read_table(spark, path, MEMBERSHIP_CHANGES))
 
 
+def membership_survival(spark, path) -> DataFrame:
+    return membership.membership_survival(read_table(spark, path, MEMBERSHIP_CHANGES), _club(spark, path)["members"])
+
+
 def topic_affinity(spark, path) -> DataFrame:
     return topics.topic_affinity(_club(spark, path))
 
@@ -450,6 +456,11 @@ def catch_up_billing(spark, path, first=BACKFILL_FIRST, last=BACKFILL_LAST, root
     )
 
 
+def retry_failed_payments(spark, path, as_of=AS_OF, days=DUNNING_DAYS, root=None) -> DataFrame:
+    """Charge failed billings on another account, in a warehouse (by default a fresh one)."""
+    return retry_writes.retry_failed_payments(spark, _warehouse(spark, root), as_of, days, _club(spark, path))
+
+
 # ---------------------------------------------------------------- streams
 
 
@@ -568,6 +579,10 @@ def reference_sql() -> dict[str, str]:
         "earned_income": analytics.EARNED_INCOME_SQL,
         "membership_history": membership.MEMBERSHIP_HISTORY_SQL,
         "monthly_churn": membership.MONTHLY_CHURN_SQL,
+        "membership_survival": membership.MEMBERSHIP_SURVIVAL_SQL,
+        "retry_failed_payments": render(
+            retries.RETRY_FAILED_PAYMENTS_SQL, as_of=AS_OF, start=AS_OF - dt.timedelta(days=DUNNING_DAYS)
+        ),
         "topic_affinity": topics.TOPIC_AFFINITY_SQL,
         "cohort_retention": analytics.COHORT_RETENTION_SQL,
         "decline_rate_by_card_type": analytics.DECLINE_RATE_BY_CARD_TYPE_SQL,

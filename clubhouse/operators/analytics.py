@@ -175,8 +175,8 @@ WHERE lower(trim(t.result)) = 'pending' AND t.transaction_date <= $cutoff
 """
 
 
-def dunning_list(db: Tables, as_of: dt.date, days: int = 30) -> DataFrame:
-    """Current members whose latest billing (in the window) failed and is unfixed.
+def failed_billings(db: Tables, as_of: dt.date, days: int = 30) -> DataFrame:
+    """The failed transaction of each current member whose latest billing (in the window) failed and is unfixed.
 
     A member's latest transaction on or before `as_of` lies in the window
     exactly when they have any transaction in it, so only the window is read.
@@ -189,7 +189,7 @@ def dunning_list(db: Tables, as_of: dt.date, days: int = 30) -> DataFrame:
     # Two aggregations, no join: per (member, day), then the member's latest day.
     per_day = tx.groupBy("_mk", "transaction_date").agg(
         F.max(is_code("result", "approved").cast("int")).alias("_approved"),
-        F.max_by(F.col("result"), F.when(failed, F.col("tran_id"))).alias("_failed"),
+        F.max(F.when(failed, F.struct("tran_id", "result"))).alias("_failed"),
     )
     last_day = per_day.groupBy("_mk").agg(
         F.max_by(F.struct("transaction_date", "_approved", "_failed"), "transaction_date").alias("_d")
@@ -200,9 +200,14 @@ def dunning_list(db: Tables, as_of: dt.date, days: int = 30) -> DataFrame:
     return (
         last_day.where((F.col("_approved") == 0) & F.col("_failed").isNotNull())
         .join(current, "_mk")
-        .select(
-            "member_id", F.col("transaction_date").alias("last_failure"), F.col("_failed").alias("result")
-        )
+        .select("member_id", "_mk", "transaction_date", "_failed.tran_id", "_failed.result")
+    )
+
+
+def dunning_list(db: Tables, as_of: dt.date, days: int = 30) -> DataFrame:
+    """Current members whose latest billing (in the window) failed and is unfixed."""
+    return failed_billings(db, as_of, days).select(
+        "member_id", F.col("transaction_date").alias("last_failure"), "result"
     )
 
 

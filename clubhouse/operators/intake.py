@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from clubhouse.functions import sql as q
 from clubhouse.functions.columns import ACCOUNT_TYPES, member_key, text_key
+from clubhouse.sources.schema import TABLES
+from clubhouse.sources.text_tables import LINE, UNREADABLE
 
 Tables = Mapping[str, DataFrame]
 
@@ -34,6 +36,11 @@ def payment_accounts(db: Tables) -> DataFrame:
 
     A bank account has a number and no e-mail; an online account the reverse.
     """
+    return judged_accounts(db).drop("expiration_date")
+
+
+def judged_accounts(db: Tables) -> DataFrame:
+    """`payment_accounts` with the expiration date of cards."""
     bank = text_key("account_type") == F.lit("bank")
     number, email = F.col("account_number"), F.col("account_email")
     identifier = F.when(bank, number).otherwise(email)
@@ -45,12 +52,12 @@ def payment_accounts(db: Tables) -> DataFrame:
     cards = db["card_payment"].select(
         F.lit("card").alias("source"), F.col("card_id").alias("account_id"), member_key("member_id").alias("member_id"),
         F.lit("card").alias("method"), F.col("card_number").alias("account_identification"),
-        F.lit(None).cast("string").alias("_shape"),
+        F.lit(None).cast("string").alias("_shape"), "expiration_date",
     )
     others = db["other_payment"].select(
         F.lit("other").alias("source"), "account_id", member_key("member_id").alias("member_id"),
         F.when(bank, F.lit("bank")).otherwise(F.lit("online")).alias("method"),
-        identifier.alias("account_identification"), shape.alias("_shape"),
+        identifier.alias("account_identification"), shape.alias("_shape"), F.lit(None).cast("date").alias("expiration_date"),
     )
     members = _known(db["members"], member_key("member_id"), "member_id", "_member")
     rows = cards.unionByName(others).join(members, "member_id", "left").withColumn(
@@ -60,6 +67,7 @@ def payment_accounts(db: Tables) -> DataFrame:
     return rows.select(
         "source", "account_id", "member_id", F.when(loaded, F.col("method")).alias("method"),
         F.when(loaded, F.col("account_identification")).alias("account_identification"), _status(), "reason",
+        "expiration_date",
     )
 
 
@@ -89,6 +97,32 @@ FROM judged
 """
 
 
+# ---------------------------------------------------------------- addresses
+
+
+def address_records(records: DataFrame, members: DataFrame) -> DataFrame:
+    """Addresses read from delimited text, each judged; `_line` is the record as received.
+
+    Of an unreadable record only the address_id is kept, if it has one. Trailing
+    spaces don't count towards a text's length.
+    """
+    spec = TABLES["addresses"]
+    known = _known(members, member_key("member_id"), "_mk", "_member")
+    too_long = F.lit(False)
+    for column, most in spec.lengths.items():
+        if column != "member_id":
+            too_long = too_long | F.coalesce(F.length(F.rtrim(column)) > most, F.lit(False))
+    reason = (
+        F.when(F.col(UNREADABLE).isNotNull(), "unreadable")
+        .when(F.col("_member").isNull(), "unknown_member")
+        .when(too_long, "too_long")
+    )
+    whole = F.col(UNREADABLE).isNull()
+    return records.join(known, member_key("member_id") == F.col("_mk"), "left").withColumn("reason", reason).select(
+        "address_id", *[F.when(whole, F.col(c)).alias(c) for c in spec.columns if c != "address_id"], _status(), "reason", LINE
+    )
+
+
 # ---------------------------------------------------------------- logins
 
 

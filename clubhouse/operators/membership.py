@@ -85,3 +85,43 @@ SELECT month, closing - joined - returned + lapsed AS opening, joined, returned,
        lapsed / nullif(closing - joined - returned + lapsed, 0) AS churn_rate
 FROM running
 """
+
+
+def membership_survival(log: DataFrame, members: DataFrame) -> DataFrame:
+    """The share of memberships of each plan that lasts longer than a number of days (Kaplan-Meier estimate).
+
+    A membership that still runs counts as at risk up to the last day of the log.
+    There is a row for each plan and length at which a membership ended.
+    """
+    plans = members.groupBy(member_key("member_id").alias("member_id")).agg(F.min("subscription_level").alias("subscription_level"))
+    last_day = F.lit(log.agg(F.max("changed_on")).first()[0]).cast("date")
+    lengths = (
+        membership_history(log).join(plans, "member_id")
+        .groupBy("subscription_level", F.datediff(F.coalesce("ended", last_day), "started").alias("days"))
+        .agg(F.count(F.lit(1)).alias("_periods"), F.count("ended").alias("lapsed"))
+    )
+    # from here on there is one row for each plan and number of days
+    by_length = Window.partitionBy("subscription_level").orderBy("days")
+    longer = Window.partitionBy("subscription_level").orderBy(F.desc("days"))
+    at_risk = lengths.withColumn("at_risk", F.sum("_periods").over(longer)).where(F.col("lapsed") > 0)
+    return at_risk.select(
+        "subscription_level", "days", "at_risk", "lapsed",
+        F.product(1 - F.col("lapsed") / F.col("at_risk")).over(by_length).alias("staying"),
+    )
+
+
+MEMBERSHIP_SURVIVAL_SQL = f"""
+WITH {_HISTORY},
+plans AS (SELECT {q.mkey('member_id')} AS member_id, min(subscription_level) AS level FROM members GROUP BY 1),
+periods AS (
+  SELECT level, ended IS NOT NULL AS over,
+         coalesce(ended, (SELECT max(changed_on) FROM membership_changes)) - started AS days
+  FROM history JOIN plans USING (member_id) WHERE opens),
+ends AS (SELECT level, days, count(*) AS lapsed FROM periods WHERE over GROUP BY 1, 2),
+risks AS (
+  SELECT e.level, e.days, e.lapsed, count(*) AS at_risk
+  FROM ends e JOIN periods p ON p.level = e.level AND p.days >= e.days GROUP BY 1, 2, 3)
+SELECT level AS subscription_level, CAST(days AS INTEGER) AS days, at_risk, lapsed,
+       product(1 - lapsed / at_risk) OVER (PARTITION BY level ORDER BY days) AS staying
+FROM risks
+"""

@@ -77,7 +77,7 @@ def _reconciled(wh: Warehouse, run: str, plan: DataFrame, first: dt.date, last:
     return stage_plan(wh, run, fixed.select(*plan.columns))
 
 
-def _open(spark: SparkSession, root: str, raw: Club | None) -> Warehouse:
+def open_books(spark: SparkSession, root: str, raw: Club | None) -> Warehouse:
     """The warehouse, which starts with the transactions and charges of `raw` if it has none."""
     wh = Warehouse(spark, root)
     checkpoint_root(spark)
@@ -111,8 +111,7 @@ def _bill(wh: Warehouse, job: str, make_plan, raw: Club | None, first: dt.date,
             held = wh.read(table).where(F.col(date).between(F.lit(first), F.lit(last)))
             new = new.join(held.select(key), key, "left_anti").select(*new.columns)
         wh.append(table, new)
-    done = wh.spark.createDataFrame([(latest_attempt(wh, f"{run}/staged"),)], "attempt string")
-    done.write.mode("append").parquet(f"{run}/finished")
+    wh.finish(run)
     return plan
 
 
@@ -124,7 +123,7 @@ def run_billing(
     Another run for the same days bills members who could not be billed before
     and now can. Tables that the warehouse does not hold yet are read from `raw`.
     """
-    wh = _open(spark, root, raw)
+    wh = open_books(spark, root, raw)
     return billing.statuses(_bill(wh, "billing", billing.billing_plan, raw, first, last or first), with_date=True)
 
 
@@ -136,4 +135,4 @@ def run_catch_up(spark: SparkSession, root: str, first: dt.date, last: dt.date,
     that, only renewals that are still missed are billed. Tables that the
     warehouse does not hold yet are read from `raw`.
     """
-    return _bill(_open(spark, root, raw), "catch-up", billing.catch_up_plan, raw, first, last, charged_on=last)
+    return _bill(open_books(spark, root, raw), "catch-up", billing.catch_up_plan, raw, first, last, charged_on=last)

@@ -1,4 +1,4 @@
-"""Writing payment accounts, logins and lecture series to the warehouse.
+"""Writing payment accounts, addresses, logins and lecture series to the warehouse.
 
 A load publishes its table together with `<table>_quarantine`, which holds the
 refused rows and their reasons. Running it again replaces both.
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from clubhouse.operators import intake
 from clubhouse.operators.updates import RefusedChange
 from clubhouse.sources.club import checkpoint_root, read_club, read_table
-from clubhouse.sources.schema import MEMBER_LOGIN_INFO
+from clubhouse.sources.schema import MEMBER_LOGIN_INFO, TABLES
+from clubhouse.sources.text_tables import LINE, read_text_table
 from clubhouse.sources.warehouse import Warehouse
 
 
@@ -49,6 +50,21 @@ def change_payment_accounts(spark: SparkSession, root: str, batch: Mapping[str,
     return rows
 
 
+def publish_address_file(spark: SparkSession, file: str, members: DataFrame, root: str) -> DataFrame:
+    """Load the address table from delimited text; return every record with its status.
+
+    Records that cannot be loaded are stored as received, with their reason.
+    """
+    checkpoint_root(spark)
+    records = read_text_table(spark, file, TABLES["addresses"].schema)
+    judged = intake.address_records(records, members).checkpoint()
+    refused = judged.where(F.col("status") == "quarantined").select("address_id", F.col(LINE).alias("record"), "reason")
+    Warehouse(spark, root).replace(
+        {"addresses": judged.where(F.col("status") == "loaded"), "addresses_quarantine": refused}
+    )
+    return judged.drop(LINE)
+
+
 def publish_member_logins(spark: SparkSession, source: str, root: str) -> DataFrame:
     """Load one valid login a member; return every login with its status, without password hashes."""
     checkpoint_root(spark)

@@ -208,6 +208,11 @@ class Warehouse:
     def run_folder(self, job: str, key: str) -> str:
         return f"{self.root}/_runs/{job}/{key}"
 
+    def finish(self, run: str) -> None:
+        """Mark the last staged plan of a run as written."""
+        done = self.spark.createDataFrame([(latest_attempt(self, f"{run}/staged"),)], "attempt string")
+        done.write.mode("append").parquet(f"{run}/finished")
+
     def exists(self, path: str) -> bool:
         try:
             self.spark.read.parquet(path).limit(0).collect()
