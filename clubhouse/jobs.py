@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clubhouse import sql
 from clubhouse.functions.sql import render
 from clubhouse.operators import (
     analytics,
@@ -359,6 +360,12 @@ def top_events_by_attendance(spark, path, k=TOP_EVENTS) -> DataFrame:
     return analytics.top_events_by_attendance(_club(spark, path), k)
 
 
+def publish_sql_reports(spark, path, as_of=AS_OF) -> DataFrame:
+    """Publish the reports for SQL users of the session; their sizes on `as_of` and the day after."""
+    sql.register(spark, _club(spark, path))
+    return sql.report_sizes(spark, [as_of, as_of + dt.timedelta(days=1)])
+
+
 # ---------------------------------------------------------------- graphs and sketches
 
 HEAVY_SHARE = 0.01

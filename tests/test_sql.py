@@ -42,6 +42,39 @@ def test_views_match_dataframes(spark, db):
     )
 
 
+def test_renewal_list_follows_the_day(spark, db):
+    for day in (dt.date(2025, 6, 1), dt.date(2025, 2, 28)):
+        spark.sql(f"SET VAR report_day = DATE'{day}'")
+        assert rows_of_spark(spark.table("renewal_list")) == rows_of_spark(renewals.renewal_list(db, day))
+    spark.sql(f"SET VAR report_day = DATE'{AS_OF}'")
+    assert rows_of_spark(spark.table("current_paid_members")) == rows_of_spark(reports.current_paid_members(db))
+
+
+def test_reports_show_rows_that_arrive_later(spark, tmp_path):
+    club = read_club(spark, ODD)
+    for name in club:
+        club[name].write.parquet(f"{tmp_path}/{name}.parquet")
+    session = spark.newSession()
+    sql.register(session, read_club(session, str(tmp_path)), AS_OF)
+    before = session.table("member_emails").count()
+    club["member_email"].write.mode("append").parquet(f"{tmp_path}/member_email.parquet")
+    assert session.table("member_emails").count() == 2 * before > 0
+
+
+def test_report_sizes_are_those_of_the_jobs(spark):
+    from clubhouse import jobs
+
+    session = spark.newSession()
+    got = {(r["report"], r["day"]): r["row_count"] for r in jobs.publish_sql_reports(session, ODD).collect()}
+    assert len(got) == 18
+    for day in (AS_OF, AS_OF + dt.timedelta(days=1)):
+        year = {"begin": dt.date(2025, 1, 1), "end": day}
+        assert got["new_signups", day] == jobs.new_signups(spark, ODD, **year).count()
+        assert got["event_attendance", day] == jobs.event_attendance(spark, ODD, **year).count()
+        assert got["renewal_list", day] == jobs.renewal_list(spark, ODD, as_of=day).count()
+        assert got["current_member_contact", day] == jobs.current_member_contact(spark, ODD).count()
+
+
 def test_income_over_years_sums_to_the_whole_range(spark, db):
     # Law: income over a range equals the sum over a split of it into whole months.
     by_year = spark.sql("""
