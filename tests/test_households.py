@@ -82,3 +82,17 @@ def test_chains_need_few_rounds(spark, monkeypatch, shuffled):
     got = {r.node: r.root for r in connected_components(links).collect()}
     assert got == {**{i: 0 for i in order}, 5000: 5000, 5001: 5000, 6000: 6000}
     assert len(rounds) <= 15
+
+
+def test_links_are_found_once(spark):
+    found = spark.sparkContext.accumulator(0)
+
+    def find(batches):
+        for batch in batches:
+            found.add(batch.num_rows)
+            yield batch
+
+    links = spark.createDataFrame([(1, 2), (2, 3), (5, 5), (7, 6)], "a long, b long").mapInArrow(find, "a long, b long")
+    got = {r.node: r.root for r in connected_components(links).collect()}
+    assert got == {1: 1, 2: 1, 3: 1, 5: 5, 6: 6, 7: 6}
+    assert found.value == 4
