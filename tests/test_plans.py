@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import io
 
 import pytest
 from pyspark.sql import functions as F
 
 from clubhouse import jobs
+from clubhouse.operators import recommendations, rules
 from clubhouse.operators.identity import number_rows
+from clubhouse.operators.sizing import join_side
+from clubhouse.streaming import screening
 from tests.compare import rows_of_spark
 from tests.conftest import ODD, TINY
 
@@ -128,3 +132,72 @@ def test_max_key_from_footers_matches_a_scan(spark, tmp_path):
     frame = spark.read.parquet(str(bare))
     assert max_key(frame, "k", str(bare)) == 11
     assert table_location(db.with_tables(account_charges=frame), "account_charges") is None
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_busy_keys_are_dealt_to_several_tasks(spark, no_broadcasts, how):
+    rows = spark.range(4000).select("id", F.when(F.col("id") % 10 == 0, F.col("id")).when(F.col("id") % 10 < 9, 7).alias("key"))
+    side = spark.createDataFrame([(7, "a"), (10, "b"), (10, "c"), (4, "d")], "key long, name string")
+    got = join_side(rows, side, False, "key", "id", how)
+    assert rows_of_spark(got) == rows_of_spark(rows.join(side, "key", how)) == rows_of_spark(join_side(rows, side, True, "key", "id", how))
+    if how in ("left", "inner"):
+        assert largest_part(got.where("key = 7")) < 0.6 * 3200
+
+
+@pytest.fixture
+def no_broadcasts(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def largest_part(df):
+    return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def test_missing_references_are_found_without_broadcasts(spark, no_broadcasts):
+    # Made-up members and phones; half of the phones name one member who is not there.
+    db = {
+        "members": spark.createDataFrame([("M1", 1), (" m2 ", 9), (None, None)], "member_id string, subscription_level int"),
+        "subscription_types": spark.createDataFrame([(1,)], "sub_id int"),
+        "member_phone": spark.range(400).select(
+            F.col("id").cast("string").alias("phone_number"), F.lit("Home").alias("phone_type"),
+            F.when(F.col("id") % 2 == 0, "M3").when(F.col("id") % 3 == 0, "M2").when(F.col("id") % 5 == 0, None).otherwise("m1 ").alias("member_id"),
+        ),
+    }
+    got = rules.check_foreign_keys(db, ["members", "member_phone"])
+    found = [(r.table_name, r.rule) for r in got.collect()]
+    assert found.count(("members", "foreign_key:subscription_level")) == 1
+    assert found.count(("member_phone", "foreign_key:member_id")) == 200 == len(found) - 1
+
+
+def test_charges_of_a_busy_account_are_judged_in_several_tasks(spark, no_broadcasts):
+    # Made-up charges, nearly all to one account.
+    charges = spark.range(4000).select(
+        F.col("id").alias("charge_id"), F.col("id").alias("tran_id"), F.lit("2024-05-01 10:00:00").cast("timestamp").alias("received_at"),
+        F.when(F.col("id") < 10, "unknown").otherwise("House ").alias("account_identification"),
+    )
+    db = {
+        "member_transactions": spark.range(1, 4000).select(F.col("id").alias("tran_id")),
+        "card_payment": spark.createDataFrame([("house", dt.date(2030, 1, 1))], "card_number string, expiration_date date"),
+        "other_payment": spark.createDataFrame([], "account_number string, account_email string"),
+    }
+    judged = screening.judge_charges(db, charges)
+    assert {r.reason: r["count"] for r in judged.groupBy("reason").count().collect()} == {
+        None: 3990, "unknown_account": 9, "unknown_transaction": 1
+    }
+    assert largest_part(judged) < 3000
+
+
+def test_recommendations_are_found_without_broadcasts(spark, no_broadcasts):
+    # Made-up members who share one topic; M0 already signed up for the best event.
+    series = "series struct<series_id: long>"
+    day = lambda month: dt.date(2025, month, 1)
+    events = [(1, "Talk", day(1), None, ["Art"]), (2, "talk ", day(9), None, ["art "]), (3, "New", day(9), None, ["ART"])]
+    db = {
+        "members": spark.range(50).select(F.format_string("M%d", "id").alias("member_id"), F.lit(True).alias("is_current"), F.array(F.lit("Art")).alias("interests")),
+        "club_events": spark.createDataFrame(events, f"event_id long, event_title string, event_date date, {series}, topics array<string>"),
+        "member_events": spark.createDataFrame([("M1", 1), ("M2", 1), ("M0", 2)], "member_id string, event_id long"),
+    }
+    got = {r.member_id: (r.event_id, r.score) for r in recommendations.event_recommendations(db, day(6), 1).collect()}
+    assert got == {f"M{i}": (2, 3.0) for i in range(3, 50)} | {"M0": (3, 1.0), "M1": (2, 6.0), "M2": (2, 6.0)}
