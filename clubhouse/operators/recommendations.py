@@ -14,9 +14,9 @@ other event is beaten, for that topic, by k events at least as good). Events
 a member already signed up for are excluded, so each topic keeps k + s
 events, s being the most of that topic's upcoming events any one member
 signed up for; at least k then remain for everyone. Only these short lists
-are joined to members, giving a few candidates per member and topic. A
-topic held by a third of all members is a skewed join key, which adaptive
-execution splits.
+are joined to members, giving a few candidates per member and topic. They are
+measured and broadcast when small; otherwise the members of a topic, a third
+of all for some, are dealt to several tasks.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from clubhouse.functions.columns import member_key
 from clubhouse.operators.reports import distinct_attendance, event_lookup
+from clubhouse.operators.sizing import join_side, measure, measured_side, partitions
 from clubhouse.operators.topics import catalog_with_keys, event_topic_list, member_interest_list
 
 Tables = Mapping[str, DataFrame]
@@ -44,14 +45,15 @@ def member_affinity(db: Tables, as_of: dt.date, catalog: DataFrame) -> DataFrame
     attended = distinct_attendance(db).join(past, "event_id").withColumnRenamed("member_key", "member_id")
     totals = attended.groupBy("member_id").agg(F.count(F.lit(1)).alias("_total"))
     topics = event_topic_list(db, catalog).select("event_id", "interest_id")
+    parts = partitions(current)
     by_topic = (
-        attended.join(topics, "event_id")
+        attended.join(topics, "event_id").repartition(parts, "member_id")
         .groupBy("member_id", "interest_id").agg(F.count(F.lit(1)).alias("_n"))
         .join(totals, "member_id")
         .select("member_id", "interest_id", (F.col("_n") / F.col("_total")).alias("w"))
     )
     return (
-        listed.unionByName(by_topic)
+        listed.unionByName(by_topic).repartition(parts, "member_id")
         .groupBy("member_id", "interest_id").agg(F.sum("w").alias("affinity"))
         .join(current, "member_id", "left_semi")
     )
@@ -82,7 +84,7 @@ def event_appeal(db: Tables, as_of: dt.date) -> DataFrame:
 def event_recommendations(db: Tables, as_of: dt.date, k: int = 3) -> DataFrame:
     """Top-k upcoming events per current member: member_id, rank, event, score."""
     catalog = catalog_with_keys(db)
-    appeal = event_appeal(db, as_of)
+    appeal = measured_side(event_appeal(db, as_of))
     topics = event_topic_list(db, catalog).select("event_id", "interest_id")
     signed_up = distinct_attendance(db).withColumnRenamed("member_key", "member_id")
     # Most upcoming events of a topic that one member already signed up for.
@@ -105,13 +107,22 @@ def event_recommendations(db: Tables, as_of: dt.date, k: int = 3) -> DataFrame:
         .drop("_r", "_taken")
     )
     candidates = (
-        member_affinity(db, as_of, catalog)
-        .join(per_topic, "interest_id")
-        .groupBy("member_id", "event_id")
-        .agg(F.max(F.col("affinity") * F.col("appeal")).alias("score"))
-        .join(signed_up, ["member_id", "event_id"], "left_anti")
+        join_side(member_affinity(db, as_of, catalog), *measure(per_topic), "interest_id", "member_id", "inner")
+        .select("member_id", "event_id", (F.col("affinity") * F.col("appeal")).alias("score"), F.lit(False).alias("_in"))
     )
-    ranked = candidates.withColumn(
+    # Sign-ups travel with the candidates, so that one shuffle by member serves all that follows.
+    coming = (
+        db["member_events"].select(member_key("member_id").alias("member_id"), "event_id")
+        .join(appeal.select("event_id"), "event_id", "left_semi")
+        .select("member_id", "event_id", F.lit(None).cast("double").alias("score"), F.lit(True).alias("_in"))
+    )
+    open_events = (
+        candidates.unionByName(coming)
+        .repartition(partitions(candidates), "member_id")
+        .groupBy("member_id", "event_id").agg(F.max("score").alias("score"), F.max("_in").alias("_in"))
+        .where(~F.col("_in")).drop("_in")
+    )
+    ranked = open_events.withColumn(
         "rank",
         F.row_number().over(
             Window.partitionBy("member_id").orderBy(F.col("score").desc(), F.col("event_id"))
