op3_token_counts: count ordinary texts by merge ranks

Symptom: counting tokens took 589 CPU seconds per GB of documents, 527 of them (task time, by kind) in Python workers.
Evidence: one stage, the encoding one, took 273 of about 300 task seconds; in it the tokenizers library encoded one short span at a time, at 5 to 11 microseconds each, and kept results that only their length was needed of.
Fix: where a definition's merge order alone gives the same tokens, which is checked once a run, tiktoken counts whole texts; texts with special tokens or very long gaps, and other definitions, are counted as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 689 -> 427 s, shuffle 0.71 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 47 -> 21 s, peak JVM execution memory of a task 104 -> 104 MB; at 6 GB of input CPU 4851 -> 2072 s, shuffle 7.18 -> 7.18 GB, spill 0.00 -> 0.00 GB, read 12.20 -> 12.20 GB, longest task 35 -> 14 s, peak JVM execution memory of a task 237 -> 237 MB; with hot keys, at 0.6 GB of input CPU 224 -> 215 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -38,6 +38,8 @@ CELLS = 1 << 15  # of a tree array, so that it stays in a core's cache
 
 #: A space within or at the end of a longer run of white space.
 WIDE_GAP = re.compile(r" (?:\s|\Z)")
+#: White space on which the tiktoken library may run out of stack.
+LONG_GAP = re.compile(r"\s{50000}")
 
 
 class ByteBpe:

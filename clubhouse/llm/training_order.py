@@ -14,7 +14,6 @@ commits the shards, so a lost executor leaves no partial file behind.
 from __future__ import annotations
 
 import hashlib
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clubhouse.llm.byte_bpe import ByteBpe, shared_model
+from clubhouse.llm.byte_bpe import LONG_GAP, ByteBpe, shared_model
 from clubhouse.llm.documents import as_strings, numbered, slices
 from clubhouse.sources.club import scratch_path
 
@@ -31,8 +30,6 @@ RECORD = 1024
 END = 50256
 FILLER = 0xFFFF
 ROUNDS = 6
-#: White space on which the tokenizer library may run out of stack.
-LONG_GAP = re.compile(r"\s{50000}")
 
 
 def permute(index: np.ndarray, n: int, key: int) -> np.ndarray:

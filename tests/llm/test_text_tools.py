@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import json
 import os
 import random
 from collections import Counter
@@ -112,6 +113,40 @@ def test_token_counts_equal_the_library_and_use_the_cache(spark):
     assert token_counts.count_tokens(docs.limit(0), path).count() == 0
 
 
+def _definition():
+    with open(os.path.join(FOLDER, "byte_bpe_50k.json"), encoding="utf-8") as f:
+        return f.read()
+
+
+def test_counting_by_ranks_equals_the_library_and_remembers_nothing():
+    counter = token_counts.Counter(_definition(), token_counts.merge_ranks(_definition()))
+    library = Tokenizer.from_str(_definition())
+    signs = [chr(c) for c in range(0, 0x110000, 23) if not 0xD800 <= c < 0xE000]
+    texts = _texts() + [f"a{c}b 1{c}2 !{c}? {c} {c}{c} " for c in signs]
+    want = [len(e) for e in library.encode_batch_fast(texts, add_special_tokens=False)]
+    assert counter.counts(texts) == want
+    assert not counter.known
+    apart = ["", "a <|endoftext|> b<|endoftext|>", "a" + " " * 60_000 + "b", "<|endoftext"]
+    assert counter.counts(apart) == [len(library.encode(t, add_special_tokens=False)) for t in apart]
+
+
+def test_definitions_that_ranks_do_not_cover_are_counted_by_the_library():
+    """Small definitions made up for this test: "abc" is a token, but "bc" merges first and leaves "a" alone."""
+    plain = json.loads(_definition())
+    signs = {sign: i for i, sign in enumerate(token_counts.SIGNS)}
+    cases = [([["a", "b"], ["ab", "c"]], True), ([["b", "c"], ["a", "b"], ["ab", "c"]], False), ([["ab", "c"], ["a", "b"]], False)]
+    for merges, by_rank in cases:
+        vocab = signs | {a + b: len(signs) + i for i, (a, b) in enumerate(merges)}
+        for prefix in (False, True):
+            cut = plain["pre_tokenizer"] | {"add_prefix_space": prefix}
+            own = json.dumps(plain | {"added_tokens": [], "pre_tokenizer": cut, "model": plain["model"] | {"vocab": vocab, "merges": merges}})
+            ranks = token_counts.merge_ranks(own)
+            assert (ranks is not None) == (by_rank and not prefix)
+            texts = ["abc", "xabcab", "bcabc"]
+            want = [len(Tokenizer.from_str(own).encode(t, add_special_tokens=False)) for t in texts]
+            assert token_counts.Counter(own, ranks).counts(texts) == want
+
+
 def test_permutation_is_a_bijection():
     for n in (1, 2, 3, 5, 64, 1000, 4097):
         slots = training_order.permute(np.arange(n), n, 7)
