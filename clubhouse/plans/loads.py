ingest_charge_feed: shuffle charges once by id, and look transactions up by distinct id

Symptom: a feed of 0.04 GB wrote 325 MB and read 255 MB of shuffle files, about eight times its size.
Evidence: the plan shuffled all charges by charge_id to check them and whole again for each of the two tables written, and once more by tran_id to meet the transactions; repeated sends were dropped three times.
Fix: the checked rows keep the charge's columns, so both tables are written from them without a join; one aggregation over transaction ids finds the unknown ones, which are joined by broadcast only while their measured size fits the session's threshold.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 559 -> 471 s, shuffle 3.45 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.44 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 470 -> 268 MB; at 6 GB of input CPU 2294 -> 1685 s, shuffle 21.00 -> 10.50 GB, spill 0.00 -> 0.70 GB, read 5.51 -> 2.63 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 638 -> 806 MB; with hot keys, at 1 GB of input CPU 707 -> 503 s, shuffle 3.34 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.43 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 470 -> 302 MB.

@@ -201,16 +201,14 @@ def publish_charge_feed(spark: SparkSession, source: str, root: str) -> DataFram
     """
     checkpoint_root(spark)
     raw = read_club(spark, source)
-    result = ingest_charge_feed(raw).checkpoint()
+    columns = TABLES["account_charges"].columns
+    checked = ingest_charge_feed(raw, columns).checkpoint()
     wh = Warehouse(spark, root)
-    charges = raw["account_charges"].dropDuplicates(["charge_id"])
-    good = charges.join(result.where(F.col("status") == "loaded").select("charge_id"), "charge_id", "left_semi")
-    wh.append_missing("account_charges", good, "charge_id")
-    bad = charges.join(
-        result.where(F.col("status") == "quarantined").select("charge_id", "reason"), "charge_id"
-    )
+    charges = checked.where(F.col("charge_id").isNotNull())
+    wh.append_missing("account_charges", charges.where(F.col("status") == "loaded").select(*columns), "charge_id")
+    bad = charges.where(F.col("status") == "quarantined").select(*columns, "reason")
     wh.append_missing("account_charges_quarantine", bad, "charge_id")
-    return result
+    return checked.select("charge_id", "tran_id", "status", "reason", "copies")
 
 
 class DuplicateTopics(ValueError):

@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from clubhouse.functions import sql as q
 from clubhouse.functions.columns import club_date, member_key
+from clubhouse.operators.sizing import join_side, measure
 from clubhouse.sources.club import SchemaMismatch, check_files, read_table, schema_differences
 from clubhouse.sources.footers import footer_schema, read_footers
 from clubhouse.sources.schema import TABLES
@@ -182,17 +183,24 @@ def loaded_members(ingested: DataFrame, raw: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- charges
 
 
-def ingest_charge_feed(db: Tables) -> DataFrame:
-    """One row per distinct charge_id: loaded, or quarantined with a reason."""
-    feed = db["account_charges"].groupBy("charge_id").agg(
-        F.first("tran_id").alias("tran_id"),
-        F.first("account_identification").alias("account_identification"),
-        F.count(F.lit(1)).alias("copies"),
-    )
-    known = db["member_transactions"].select("tran_id", F.lit(True).alias("_known")).dropDuplicates(["tran_id"])
-    joined = feed.join(known, "tran_id", "left")
+def ingest_charge_feed(db: Tables, keep: Iterable[str] = ()) -> DataFrame:
+    """One row per distinct charge_id: loaded, or quarantined with a reason. `keep` names columns of the charge to add.
+
+    Transactions are looked up by the distinct ids that charges name. Only the
+    unknown ones are joined to the charges, which are shuffled once, by
+    charge_id, and a second time only if the unknown ids are too many to broadcast.
+    """
+    charges = db["account_charges"]
+    columns = [c for c in dict.fromkeys(["tran_id", "account_identification", *keep]) if c != "charge_id"]
+    sent = charges.groupBy("charge_id").agg(F.first(F.struct(*columns)).alias("sent"), F.count(F.lit(1)).alias("copies"))
+    feed = sent.select("charge_id", "sent.*", "copies")
+    named = charges.select("tran_id", F.lit(True).alias("_unknown"))
+    stored = db["member_transactions"].select("tran_id", F.lit(False).alias("_unknown"))
+    ids = named.unionByName(stored).where(F.col("tran_id").isNotNull())
+    unknown, small = measure(ids.groupBy("tran_id").agg(F.bool_and("_unknown").alias("_unknown")).where("_unknown"))
+    joined = join_side(feed, unknown, small, "tran_id", "charge_id")
     reason = (
-        F.when(F.col("_known").isNull(), F.lit("unknown_transaction"))
+        F.when(F.col("tran_id").isNull() | F.col("_unknown").isNotNull(), F.lit("unknown_transaction"))
         .when(F.length(F.trim("account_identification")) == 0, F.lit("missing_account"))
     )
     return joined.select(
@@ -200,6 +208,7 @@ def ingest_charge_feed(db: Tables) -> DataFrame:
         F.when(reason.isNull(), F.lit("loaded")).otherwise(F.lit("quarantined")).alias("status"),
         reason.alias("reason"),
         "copies",
+        *[c for c in keep if c not in ("charge_id", "tran_id")],
     )
 
 

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from clubhouse.operators import rules
 from clubhouse.plans import loads
 from clubhouse.sources.club import SchemaMismatch, read_club
-from clubhouse.sources.ingest import scan_typed_tables
+from clubhouse.sources.ingest import ingest_charge_feed, scan_typed_tables
 from clubhouse.sources.schema import TABLES
 from clubhouse.sources.warehouse import Warehouse
 from tests.conftest import TINY
+from tests.test_plans import plan_text
 
 AS_OF = dt.date(2025, 6, 6)
 
@@ -117,6 +118,45 @@ def test_charge_feed_publication_writes_each_charge_once(spark):
     assert result.count() == again.count()
 
 
+def test_charge_feed_is_shuffled_once_unless_many_transactions_are_unknown(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    try:
+        text = plan_text(ingest_charge_feed(read_club(spark, TINY), TABLES["account_charges"].columns))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert text.count("Arguments: hashpartitioning(") == text.count("Arguments: hashpartitioning(charge_id") == 1
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_charge_feed_with_missing_ids_and_repeated_sends(spark, threshold):
+    """Charges made up for this test, each with the status it must get."""
+    when = dt.datetime(2025, 1, 2, 3)
+    rows = [  # charge, transaction, account, times sent
+        (1, 10, "a@example.com", 3), (2, 10, "  ", 1), (3, None, "a@example.com", 2), (4, 99, "  ", 1),
+        (None, 11, "b@example.com", 2), (5, 11, None, 1), (6, 99, "c@example.com", 1),
+    ]
+    source, root = fresh(), fresh()
+    sent = [(c, t, when.date(), None, a, True, when) for c, t, a, n in rows for _ in range(n)]
+    spark.createDataFrame(sent, TABLES["account_charges"].schema).write.parquet(f"{source}/account_charges.parquet")
+    spec = TABLES["member_transactions"]
+    known = [{"tran_id": i} for i in (10, 10, 11, None)]
+    spark.createDataFrame(known, spec.schema).write.parquet(f"{source}/member_transactions.parquet")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    try:
+        got = {r.charge_id: (r.tran_id, r.reason, r.copies) for r in loads.publish_charge_feed(spark, source, root).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    reasons = {2: "missing_account", 3: "unknown_transaction", 4: "unknown_transaction", 6: "unknown_transaction"}
+    assert got == {c: (t, reasons.get(c), n) for c, t, _, n in rows}
+    wh = Warehouse(spark, root)
+    assert sorted(r.charge_id for r in wh.read("account_charges").collect()) == [1, 5]
+    refused = wh.read("account_charges_quarantine")
+    assert refused.columns == [*TABLES["account_charges"].columns, "reason"]
+    assert {r.charge_id: r.reason for r in refused.collect()} == reasons
+
+
 def test_catalogue_publication(spark):
     root = fresh()
     catalog = loads.publish_interest_catalog(spark, TINY, root)
