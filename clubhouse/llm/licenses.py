op12_license_scan: form runs of words without a lambda function

Symptom: finding licenses took 465 CPU seconds per GB of documents, nearly all of it in the JVM.
Evidence: 228 of 242 task seconds lay in the stage that splits texts and joins runs of three words to the notices. Splitting alone took about a quarter of its time; a lambda function, which Spark interprets, built a new string for every word of every document.
Fix: runs are zipped from slices of the words, which compiled code does without copying them, and are joined on their three words.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 529 -> 330 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 35 -> 16 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 3093 -> 1576 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 75 -> 34 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 0.6 GB of input CPU 186 -> 236 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -56,13 +56,20 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(small, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
 
 
+#: The columns that hold a run's words.
+RUN = [f"w{k}" for k in range(GRAM)]
+
+
 def grams(w: Column) -> Column:
-    """The run of GRAM words that starts at each word; shorter at the end, where it matches nothing."""
-    return F.transform(w, lambda x, i: F.concat_ws(" ", x, *[F.get(w, i + k) for k in range(1, GRAM)]))
+    """The run of GRAM words that starts at each word, as RUN; words beyond the end are null and match nothing.
+
+    Zipped slices share the words and run as compiled code; joining them to one string in a lambda function takes twice as long.
+    """
+    return F.arrays_zip(*[F.slice(w, k + 1, F.size(w)).alias(c) for k, c in enumerate(RUN)])
 
 
 def notice_grams(spark: SparkSession, phrases: list[tuple], notices: list[tuple]) -> DataFrame:
-    """(notice, label, exact, length, place, gram) for every full run of words in the phrases and notices."""
+    """(notice, label, exact, length, place, *RUN) for every full run of words in the phrases and notices."""
     known = [(label, True, text) for label, text in phrases] + [(label, False, text) for label, text in notices]
     rows = F.array(*[
         F.struct(F.lit(i).alias("notice"), F.lit(label).alias("label"), F.lit(exact).alias("exact"), F.lit(text).alias("text"))
@@ -72,6 +79,7 @@ def notice_grams(spark: SparkSession, phrases: list[tuple], notices: list[tuple]
     return (
         split.select("notice", "label", "exact", F.size("w").alias("length"), F.posexplode(grams(F.col("w"))).alias("place", "gram"))
         .where(F.col("place") <= F.col("length") - GRAM)
+        .select("notice", "label", "exact", "length", "place", "gram.*")
     )
 
 
@@ -95,7 +103,7 @@ def scan_licenses(docs: DataFrame, phrases: list[tuple] = PHRASES, notices: list
     )
     runs = texts.select("row", "doc_id", F.size("w").cast("long").alias("n_words"), F.posexplode_outer(grams(F.col("w"))).alias("at", "gram"))
     hits = (
-        runs.join(known, "gram", "left")
+        runs.select("row", "doc_id", "n_words", "at", "gram.*").join(known, RUN, "left")
         .where(F.col("notice").isNotNull() | (F.coalesce("at", F.lit(0)) == 0))  # a document's first word stays, hit or not
         .select("row", "doc_id", "n_words", "notice", "label", "exact", "length", "place", (F.col("at") - F.col("place")).alias("diagonal"))
     )

@@ -8,6 +8,7 @@ from collections import Counter
 
 from clubhouse.llm import licenses
 from tests.llm.rows import odd_documents, prose
+from tests.test_plans import plan_text
 
 ODD = [
     "Under the MIT License. under the mit license", "under the under the mit license cc by nc by nc cc-by-nc", "CC BY-NC 4.0",
@@ -57,3 +58,22 @@ def test_notices_are_found_with_words_changed(spark):
     got = {r.doc_id: (r.labels, r.score) for r in licenses.scan_licenses(docs).collect()}
     assert {i: labels for i, (labels, _) in got.items()} == want
     assert all((score >= licenses.COVERED) == bool(labels) for labels, score in got.values())
+
+
+def test_runs_of_words_meet_notices_word_by_word(spark):
+    """No text is built for a run, and no lambda function is called for each word of a document."""
+    docs = spark.createDataFrame([(1, "a b c d")], "doc_id long, text string")
+    text = plan_text(licenses.scan_licenses(docs))
+    assert re.search(r"Left keys \[3\]: \[w0#\d+, w1#\d+, w2#\d+\]", text)
+    assert "concat_ws" not in text
+
+
+def test_texts_shorter_than_a_run(spark):
+    texts = [None, "", " - ", "cc", "cc by", "cc by nc", "by nc", "x cc by nc"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.n_words, r.n_base, r.first_word, r.labels) for r in licenses.scan_licenses(docs).collect()}
+    none = (0, None, "")
+    assert got == {
+        0: (0, *none), 1: (0, *none), 2: (0, *none), 3: (1, *none), 4: (2, *none), 5: (3, 1, 0, "cc-by-nc"), 6: (2, *none),
+        7: (4, 1, 1, "cc-by-nc"),
+    }
