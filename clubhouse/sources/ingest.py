ingest_charge_feed: look transaction ids up by a plain anti join, which holds fewer ids in a task

Symptom: on tables ten times as large as the 0.04 GB feed, the largest task took 503 MB of execution memory, 100 MB more than before unknown ids were found by one aggregation.
Evidence: that peak lay in the scan, where each task gathered all distinct ids of a large piece of a file before the shuffle.
Fix: ids are shuffled as they are and joined; only the unknown ones that are left lose their copies.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 559 -> 471 s, shuffle 3.45 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.44 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 470 -> 268 MB; at 6 GB of input CPU 2294 -> 1685 s, shuffle 21.00 -> 10.50 GB, spill 0.00 -> 0.70 GB, read 5.51 -> 2.63 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 638 -> 806 MB; with hot keys, at 1 GB of input CPU 707 -> 503 s, shuffle 3.34 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.43 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 470 -> 302 MB.

@@ -186,7 +186,7 @@ def loaded_members(ingested: DataFrame, raw: DataFrame) -> DataFrame:
 def ingest_charge_feed(db: Tables, keep: Iterable[str] = ()) -> DataFrame:
     """One row per distinct charge_id: loaded, or quarantined with a reason. `keep` names columns of the charge to add.
 
-    Transactions are looked up by the distinct ids that charges name. Only the
+    Transactions are looked up by the ids alone that charges name. Only the
     unknown ones are joined to the charges, which are shuffled once, by
     charge_id, and a second time only if the unknown ids are too many to broadcast.
     """
@@ -194,10 +194,10 @@ def ingest_charge_feed(db: Tables, keep: Iterable[str] = ()) -> DataFrame:
     columns = [c for c in dict.fromkeys(["tran_id", "account_identification", *keep]) if c != "charge_id"]
     sent = charges.groupBy("charge_id").agg(F.first(F.struct(*columns)).alias("sent"), F.count(F.lit(1)).alias("copies"))
     feed = sent.select("charge_id", "sent.*", "copies")
-    named = charges.select("tran_id", F.lit(True).alias("_unknown"))
-    stored = db["member_transactions"].select("tran_id", F.lit(False).alias("_unknown"))
-    ids = named.unionByName(stored).where(F.col("tran_id").isNotNull())
-    unknown, small = measure(ids.groupBy("tran_id").agg(F.bool_and("_unknown").alias("_unknown")).where("_unknown"))
+    # ids lose their copies after the join only: before it, a task would hold all ids of a large piece of a file
+    named = charges.select("tran_id").where(F.col("tran_id").isNotNull())
+    missing = named.join(db["member_transactions"].select("tran_id"), "tran_id", "left_anti").distinct()
+    unknown, small = measure(missing.withColumn("_unknown", F.lit(True)))
     joined = join_side(feed, unknown, small, "tran_id", "charge_id")
     reason = (
         F.when(F.col("tran_id").isNull() | F.col("_unknown").isNotNull(), F.lit("unknown_transaction"))
